@@ -19,14 +19,17 @@ MONTH_NAMES = [
     "july", "august", "september", "october", "november", "december",
 ]
 
-_MONTH_MAP = F.create_map(
-    *[x for i, name in enumerate(MONTH_NAMES, start=1) for x in (F.lit(name), F.lit(i))]
-)
+
+
+def _month_map() -> Column:
+    return F.create_map(
+        *[x for i, name in enumerate(MONTH_NAMES, start=1) for x in (F.lit(name), F.lit(i))]
+    )
 
 
 def month_name_number(c: Column | str) -> Column:
     """Full English month name in any case, blanks trimmed -> 1..12, else null."""
-    return F.try_element_at(_MONTH_MAP, F.lower(strip_blanks(c)))
+    return F.try_element_at(_month_map(), F.lower(strip_blanks(c)))
 
 
 def month_number(c: Column | str) -> Column:

@@ -20,6 +20,7 @@ import difflib
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dateledger.functions.codes import _col
 
@@ -46,7 +47,7 @@ def py_sequence_ratio(a: str, b: str) -> float:
     return difflib.SequenceMatcher(None, a, b, autojunk=False).ratio()
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _sequence_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(
         [None if x is None or y is None else py_sequence_ratio(x, y) for x, y in zip(a, b)],
@@ -173,7 +174,7 @@ def py_weighted_ratio(s1: str, s2: str) -> float:
     return max(best, partial_token_ratio(s1, s2) * unbase * partial_scale)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _weighted_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(
         [None if x is None or y is None else py_weighted_ratio(x, y) for x, y in zip(a, b)],
