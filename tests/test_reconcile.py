@@ -19,7 +19,7 @@ def ordered(spark, data, schema):
 def setup(spark):
     codes = ordered(spark, [
         ("01", "Alpha", "01", "Mysuru"), ("01", "Alpha", "02", "Chittoor"), ("01", "Alpha", "03", "Anantapur"),
-        ("01", "Alpha", "04", "Kadapa"), ("02", "Beta", "01", "Nellore"), ("02", "Beta", "02", "North Goa")],
+        ("01", "Alpha", "04", "Kadapa"), ("02", "Beta", "01", "Nellore"), ("02", "Beta", "02", "North Goa"), ("03", "Gamma", "01", "Lonely")],
         "state_code string, state_name string, district_code string, district_name string")
     inv = spark.createDataFrame([
         ("muhurat_dates/01/01.csv", 9), ("muhurat_dates/01/Mysore.csv", 9), ("muhurat_dates/01/Mysuru_55.csv", 9), ("muhurat_dates/01/Chitoor_123.csv", 9),
@@ -78,7 +78,8 @@ def test_report_and_rekey(spark):
     assert "mysuru" not in rep and "north goa" not in rep
     assert "chittoor" not in rep
     assert rep["kadapa"]["matched_file"] is not None and rep["kadapa"]["status"] == "missing district"
-    assert rep["nellore"]["matched_file"] is None and rep["nellore"]["similarity"] == 0.0
+    assert rep["nellore"]["matched_file"] == "North_Goa.csv"
+    assert rep["lonely"]["matched_file"] is None and rep["lonely"]["similarity"] == 0.0
     assert rep["anantapur"]["status"] == "missing district"
     plan = R.reconcile_plan(sources, pool, rules, inv)
     import datetime
