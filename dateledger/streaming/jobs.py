@@ -58,11 +58,22 @@ def ingest_dates(spark: SparkSession, rows: DataFrame, store: str, checkpoint: s
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The store as one row per date key with its earliest loading time."""
+    """The store as one row per date key with its earliest loading time.
+
+    A key whose earliest loading time improved in a later batch (a late row)
+    holds one superseded row too; the minimum here hides it and
+    :func:`compact_store` removes it.
+    """
     return spark.read.parquet(store).groupBy(*DATE_KEYS).agg(
         F.min("first_loaded_at").alias("first_loaded_at"))
 
 
+def compact_store(spark: SparkSession, store: str, target: str) -> None:
+    """Write the store to ``target`` with exactly one row per date key."""
+    out = read_store(spark, store).withColumns({"state": path_folder("path"), "district": path_stem("path")})
+    out.repartition("state", "district").write.mode("overwrite").partitionBy("state", "district").parquet(target)
+
+
 # --- running counts per file --------------------------------------------------
 
 def entity_counts(spark: SparkSession, rows: DataFrame, table: str, checkpoint: str) -> None:
