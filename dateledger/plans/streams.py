@@ -6,14 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dateledger import config
-from dateledger.sources.tables import read_table, table_path
+from dateledger.sources.tables import as_session_timestamps, table_path
 from dateledger.streaming import jobs
 from dateledger.streaming.runtime import new_run_dir, table_stream
 
 
 def _stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    schema = read_table(spark, folder, name).schema
-    return table_stream(spark, table_path(folder, name), schema, max_files)
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    return as_session_timestamps(table_stream(spark, path, schema, max_files))
 
 
 def stream_ingest_dates(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 ORDER_FILE = "_src_file"
 ORDER_ROW = "_src_row"
@@ -26,7 +27,20 @@ def read_table(spark: SparkSession, folder: str, name: str, ordered: bool = Fals
     df = spark.read.parquet(table_path(folder, name))
     if ordered:
         df = with_file_order(df)
-    return df
+    return as_session_timestamps(df)
+
+
+def as_session_timestamps(df: DataFrame) -> DataFrame:
+    """Read zone-less timestamps as ``timestamp`` in the session time zone.
+
+    Parquet files written without a zone come back as ``timestamp_ntz``; the
+    jobs compare and report loading times as plain ``timestamp`` values.  The
+    cast is a projection, so column pruning and filter pushdown still apply.
+    """
+    ntz = {f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)}
+    if not ntz:
+        return df
+    return df.select(*[F.col(c).cast("timestamp").alias(c) if c in ntz else F.col(c) for c in df.columns])
 
 
 def with_file_order(df: DataFrame) -> DataFrame:
