@@ -15,9 +15,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters counted as surrounding blanks: space, tab, line feed, vertical tab,
+# form feed, carriage return.
+BLANKS = " \t\n\u000b\f\r"
+
+
 def strip_blanks(c: Column | str) -> Column:
-    """Remove surrounding blanks (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove surrounding blanks (spaces, tabs, line breaks).
+
+    A native trim over a fixed character set: no regular expression per row.
+    """
+    return F.btrim(_col(c), F.lit(BLANKS))
 
 
 def digits_only(c: Column | str) -> Column:
@@ -33,8 +41,11 @@ def pad_code(c: Column | str) -> Column:
     gives null.  Works on the text, so long codes are never cut or overflow.
     """
     t = strip_blanks(c)
-    value = F.regexp_replace(t, "^0+(?=[0-9])", "")
-    return F.when(digits_only(t), F.lpad(value, F.greatest(F.length(value), F.lit(2)), "0"))
+    value = F.ltrim(t, F.lit("0"))
+    return F.when(
+        digits_only(t),
+        F.when(F.length(value) >= 2, value).otherwise(F.lpad(value, 2, "0")),
+    )
 
 
 def zfill2(c: Column | str) -> Column:

@@ -8,7 +8,7 @@ check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dateledger.functions.codes import _col, digits_only, strip_blanks
@@ -51,20 +51,50 @@ def whole_number(c: Column | str) -> Column:
 def iso_from_parts(year: Column | str, month: Column | str, day: Column | str) -> Column:
     """``'YYYY-MM-DD'`` from integer parts; null when any part is null."""
     y, m, d = _col(year), _col(month), _col(day)
-    return F.when(
-        y.isNotNull() & m.isNotNull() & d.isNotNull(),
-        F.format_string("%04d-%02d-%02d", y, m, d),
-    )
+    # zero-padded text built with lpad (a formatter call per row is much slower);
+    # values outside the padded widths keep the formatter's spelling
+    year_text = (F.when(y.between(0, 9999), F.lpad(y.cast("string"), 4, "0"))
+                 .when(y.isNotNull(), F.format_string("%04d", y)))
+
+    def two(c: Column) -> Column:
+        return (F.when(c.between(0, 99), F.lpad(c.cast("string"), 2, "0"))
+                .when(c.isNotNull(), F.format_string("%02d", c)))
+
+    # concat gives null when any part is null
+    return F.concat(year_text, F.lit("-"), two(m), F.lit("-"), two(d))
+
+
+def iso_from_numbers(year: Column | str, month: Column | str, day: Column | str) -> Column:
+    """ISO key from parsed integer parts: month 1..12 and day 1..31, else null.
+
+    No calendar check (``1990-02-31`` stays).
+    """
+    m, d = _col(month), _col(day)
+    return F.when(m.between(1, 12) & d.between(1, 31), iso_from_parts(year, m, d))
 
 
 def iso_date(year: Column | str, month: Column | str, day: Column | str) -> Column:
     """Raw year/month/day text -> ISO key, or null when it does not parse.
 
-    Month must be 1..12 and day 1..31; no calendar check (``1990-02-31`` stays).
+    For whole tables prefer :func:`with_iso_date`, which parses each part once.
+    """
+    return iso_from_numbers(whole_number(year), month_number(month), whole_number(day))
+
+
+def with_iso_date(df: DataFrame, year: str, month: str, day: str, name: str = "iso_date",
+                  parts: tuple[str, str, str] | None = None) -> DataFrame:
+    """Add the ISO key of raw year/month/day text columns as ``name``.
+
+    The parts are parsed in a projection of their own and the key is built from
+    those columns, so every part is parsed once per row (the optimizer keeps the
+    two projections apart instead of repeating the parsing inside the key's
+    conditions).  ``parts`` names columns to keep the parsed year, month and
+    day in; by default they are dropped.
     """
-    y, m, d = whole_number(year), month_number(month), whole_number(day)
-    ok = m.between(1, 12) & d.between(1, 31)
-    return F.when(ok, iso_from_parts(y, m, d))
+    py, pm, pd_ = parts or ("_iso_y", "_iso_m", "_iso_d")
+    staged = df.withColumns({py: whole_number(year), pm: month_number(month), pd_: whole_number(day)})
+    out = staged.withColumn(name, iso_from_numbers(py, pm, pd_))
+    return out if parts else out.drop(py, pm, pd_)
 
 
 def is_calendar_date(iso: Column | str) -> Column:

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from dateledger import config
 from dateledger.functions.codes import pad_code
 from dateledger.functions.dates import (
-    iso_date,
     iso_from_parts,
     is_calendar_date,
     month_name_number,
+    with_iso_date,
     year_of_iso,
 )
 from dateledger.functions.paths import coded_path
@@ -61,11 +61,8 @@ def with_codes(df: DataFrame, state: str = "state", district: str = "district")
 def with_fact_keys(df: DataFrame, cols: dict[str, str] | None = None) -> DataFrame:
     """Add ``state_code``, ``district_code`` and ``iso_date`` to fact rows."""
     c = cols or resolve_fact_columns(df)
-    return df.withColumns({
-        "state_code": pad_code(c["state"]),
-        "district_code": pad_code(c["district"]),
-        "iso_date": iso_date(c["year"], c["month"], c["day"]),
-    })
+    coded = df.withColumns({"state_code": pad_code(c["state"]), "district_code": pad_code(c["district"])})
+    return with_iso_date(coded, c["year"], c["month"], c["day"])
 
 
 def stored_iso(date_rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dateledger.functions.codes import pad_code
-from dateledger.functions.dates import iso_date, month_number, whole_number
+from dateledger.functions.dates import month_number, with_iso_date
 from dateledger.operators import codebook as C
 from dateledger.operators import labeling as L
 from dateledger.sources.tables import read_table
@@ -40,13 +40,8 @@ def code_padding(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_keys(spark: SparkSession, folder: str) -> DataFrame:
     facts = read_table(spark, folder, "fact_rows")
-    return facts.select(
-        "row_id",
-        whole_number("year").alias("year_num"),
-        month_number("month").alias("month_num"),
-        whole_number("day").alias("day_num"),
-        iso_date("year", "month", "day").alias("iso_date"),
-    )
+    keyed = with_iso_date(facts, "year", "month", "day", parts=("year_num", "month_num", "day_num"))
+    return keyed.select("row_id", "year_num", "month_num", "day_num", "iso_date")
 
 
 def month_numbers(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,6 +45,20 @@ def test_iso_date_range_without_calendar(spark):
     assert got == ["1990-05-05", "1990-05-05", "1990-02-31", None, None, None, None, None, None]
 
 
+def test_iso_date_one_part_missing_and_wide_years(spark):
+    from dateledger.functions.dates import with_iso_date
+
+    data = [(None, "02", "01"), ("x", "March", "17"), ("1990", None, "5"), ("1990", "5", None),
+            ("12345", "1", "2"), ("-5", "1", "2"), ("7", "1", "2"), ("2024", "12", "31")]
+    df = spark.createDataFrame(data, "y string, m string, d string")
+    want = [None, None, None, None, "12345-01-02", "-005-01-02", "0007-01-02", "2024-12-31"]
+    assert [r[0] for r in df.select(iso_date("y", "m", "d")).collect()] == want
+    staged = with_iso_date(df, "y", "m", "d", parts=("yn", "mn", "dn"))
+    assert staged.columns == ["y", "m", "d", "yn", "mn", "dn", "iso_date"]
+    assert [r["iso_date"] for r in staged.collect()] == want
+    assert with_iso_date(df, "y", "m", "d").columns == ["y", "m", "d", "iso_date"]
+
+
 def test_calendar_check(spark):
     df = spark.createDataFrame([("1990-02-31",), ("1990-02-28",), (None,)], "d string")
     assert [r[0] for r in df.select(is_calendar_date("d")).collect()] == [False, True, False]
