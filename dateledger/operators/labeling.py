@@ -24,6 +24,7 @@ from dateledger import config
 from dateledger.functions.codes import pad_code
 from dateledger.functions.dates import (
     iso_from_parts,
+    iso_unparsed,
     is_calendar_date,
     month_name_number,
     with_iso_date,
@@ -58,22 +59,38 @@ def with_codes(df: DataFrame, state: str = "state", district: str = "district")
     return df.withColumns({"state_code": pad_code(state), "district_code": pad_code(district)})
 
 
-def with_fact_keys(df: DataFrame, cols: dict[str, str] | None = None) -> DataFrame:
-    """Add ``state_code``, ``district_code`` and ``iso_date`` to fact rows."""
+DATE_PARTS = ("year_num", "month_num", "day_num")
+
+
+def with_fact_keys(df: DataFrame, cols: dict[str, str] | None = None, keep_parts: bool = False) -> DataFrame:
+    """Add ``state_code``, ``district_code`` and ``iso_date`` to fact rows.
+
+    With ``keep_parts`` the parsed ``year_num``, ``month_num`` and ``day_num``
+    are kept too (after ``district_code``).
+    """
     c = cols or resolve_fact_columns(df)
     coded = df.withColumns({"state_code": pad_code(c["state"]), "district_code": pad_code(c["district"])})
-    return with_iso_date(coded, c["year"], c["month"], c["day"])
+    return with_iso_date(coded, c["year"], c["month"], c["day"], parts=DATE_PARTS if keep_parts else None)
 
 
 def stored_iso(date_rows: DataFrame) -> DataFrame:
-    """Date rows with ``month_num`` and ``iso_date`` (no calendar check)."""
-    m = month_name_number("month")
-    return date_rows.withColumns({"month_num": m, "iso_date": iso_from_parts("year", m, "day")})
+    """Date rows with ``month_num`` and ``iso_date`` (no calendar check).
+
+    The month is parsed in a projection of its own, so the key reuses it.
+    """
+    with_month = date_rows.withColumn("month_num", month_name_number("month"))
+    return with_month.withColumn("iso_date", iso_from_parts("year", "month_num", "day"))
 
 
 def listed_dates(date_rows: DataFrame) -> DataFrame:
-    """Distinct ``(path, iso_date)`` of the stored rows, null dates left out."""
-    return stored_iso(date_rows).select("path", "iso_date").filter("iso_date IS NOT NULL").distinct()
+    """Distinct ``(path, iso_date)`` of the stored rows, null dates left out.
+
+    Stored year and day are never null, so the key is null exactly when the
+    month name is not recognised; the filter tests the month only.
+    """
+    d = stored_iso(date_rows)
+    return d.filter(F.col("month_num").isNotNull() & F.col("year").isNotNull() & F.col("day").isNotNull()) \
+        .select("path", "iso_date").distinct()
 
 
 def label_facts(facts: DataFrame, inventory: DataFrame, date_rows: DataFrame,
@@ -210,8 +227,13 @@ def label_domain(labelled: DataFrame) -> DataFrame:
 
 
 def failing_rows(keyed: DataFrame, k: int = 5) -> DataFrame:
-    """First ``k`` rows (by row_id) whose date does not parse, plus their number."""
-    bad = keyed.filter(F.col("iso_date").isNull())
+    """First ``k`` rows (by row_id) whose date does not parse, plus their number.
+
+    ``keyed`` comes from :func:`with_fact_keys` with ``keep_parts=True``; the
+    rows are picked by testing the parsed parts, which equals testing for a
+    null ``iso_date``.
+    """
+    bad = keyed.filter(iso_unparsed(*DATE_PARTS))
     n = bad.agg(F.count(F.lit(1)).alias("n_failing"))
     first = bad.select("row_id", "year", "month", "day").orderBy("row_id").limit(k)
     return first.crossJoin(F.broadcast(n))

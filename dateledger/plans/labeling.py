@@ -73,7 +73,7 @@ def distinct_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def failing_rows(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    return L.failing_rows(_keyed(spark, folder), k)
+    return L.failing_rows(L.with_fact_keys(read_table(spark, folder, "fact_rows"), keep_parts=True), k)
 
 
 def quality_checks(spark: SparkSession, folder: str) -> DataFrame:

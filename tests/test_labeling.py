@@ -63,7 +63,7 @@ def test_diagnostics(spark, store):
     assert rows(L.distinct_entities(L.with_fact_keys(facts))) == [(6,)]
     ranked = L.missing_ranked(miss)
     assert rows(ranked) == [("muhurat_dates/01/03.csv", 2, 1, "40.0%"), ("muhurat_dates/01/100.csv", 1, 2, "20.0%")]
-    assert rows(L.failing_rows(L.with_fact_keys(facts), 2)) == [(5, "1990", "Feb", "1", 3), (6, "NA", "May", "5", 3)]
+    assert rows(L.failing_rows(L.with_fact_keys(facts, keep_parts=True), 2)) == [(5, "1990", "Feb", "1", 3), (6, "NA", "May", "5", 3)]
 
 
 def test_label_independent_of_partitioning(spark, store):
