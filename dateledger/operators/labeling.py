@@ -257,12 +257,16 @@ def spot_check_sample(labelled: DataFrame, date_rows: DataFrame, n: int = 10, se
 
     Rows are ordered by a seeded hash of row_id (the same for any partitioning)
     and the first ``n`` taken; statistics are computed only for their files.
+    The ``n`` chosen rows are cached and filled at once: they are used twice (to
+    pick the files and in the final join), and the labelling behind them should
+    run once.  A lost cache block is recomputed from the lineage.
     """
     hits = labelled.filter(F.col("label") == config.LABEL_HIT).select(
         "row_id", "state_code", "district_code", "iso_date")
     order = F.xxhash64(F.col("row_id"), F.lit(seed))
     sample = hits.withColumn("_h", order).orderBy("_h", "row_id").limit(n).drop("_h")
-    sample = sample.withColumn("path", coded_path(store_prefix, "state_code", "district_code"))
+    sample = sample.withColumn("path", coded_path(store_prefix, "state_code", "district_code")).persist()
+    sample.count()
     paths = F.broadcast(sample.select("path").distinct())
     stats = entity_date_stats(date_rows.join(paths, "path", "left_semi"))
     return sample.join(F.broadcast(stats), "path", "left").select(
