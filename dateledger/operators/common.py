@@ -23,6 +23,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return it read back.
+
+    For small results of expensive work (such as parsed pages) that a plan
+    reads more than once: the work runs once, and the copy survives lost
+    executors.  The folder is the session's ``spark.checkpoint.dir``, which on
+    a cluster must be shared by all executors.
+    """
+    from dateledger.streaming.runtime import scratch_root
+
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(scratch_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Add a 1-based position ``name`` over the whole frame in ``order``.

@@ -9,7 +9,7 @@ from dateledger import config
 from dateledger.functions.codes import strip_blanks
 from dateledger.functions.dates import MONTH_NAMES, month_name_number
 from dateledger.functions.text import collapse_ws, keyword_cnf
-from dateledger.operators.common import bounded_broadcast
+from dateledger.operators.common import bounded_broadcast, materialize
 from dateledger.operators.streaks import streak_scan
 from dateledger.sources.pages import parse_pages
 
@@ -50,9 +50,12 @@ def parsed_pages(pages: DataFrame, *cols: str) -> DataFrame:
 
 def card_records(pages: DataFrame, variant: str = "a", extra: tuple[str, ...] = ()) -> DataFrame:
     """Dated marriage records of every card: response_id, card_pos, year, month, day."""
+    # explode_outer: a plain explode makes the optimizer add a "has cards" filter
+    # below the parse, which would run the parser a second time; pages without
+    # cards give one null card here, which is not a record
     cards = parsed_pages(pages, "response_id", *extra).select(
-        "response_id", *extra, F.explode("p.cards").alias("c"))
-    rec = cards.filter(is_record(F.col("c"), variant))
+        "response_id", *extra, F.explode_outer("p.cards").alias("c"))
+    rec = cards.filter(F.col("c").isNotNull() & is_record(F.col("c"), variant))
     title = F.col("c.title")
     word = F.regexp_extract(title, TITLE_PATTERN, 1)
     month = word if variant == "a" else F.initcap(word)
@@ -137,6 +140,9 @@ def response_streaks(pages: DataFrame, limit: int = config.STREAK_LIMIT,
                      chunk_rows: int = 100_000) -> DataFrame:
     """Bad responses since the last good one, per session in seq order."""
     d = with_outcomes(pages.select("response_id", "session", "seq", "html", "error"))
+    # the scan reads its input twice (rows and per-chunk summaries): keep the
+    # parsed classes, a few bytes per response, instead of parsing twice
+    d = materialize(d.select("response_id", "session", "seq", "class"))
     s = streak_scan(
         d, ["session"], F.floor(F.col("seq") / chunk_rows), [F.col("seq"), F.col("response_id")],
         add=F.col("class") == "bad", reset=F.col("class") == "good",
@@ -160,7 +166,7 @@ def entity_empty_streak(pages: DataFrame, limit: int = config.EMPTY_RUN_LIMIT) -
         F.col("html").isNotNull(),
         F.size(F.filter(parse_pages("html")["cards"], lambda c: is_record(c, "a"))),
     ).otherwise(F.lit(0))
-    d = pages.select("response_id", strip_blanks("gid").alias("gid"), "year", "seq", n_rec.alias("_n"))
+    d = materialize(pages.select("response_id", strip_blanks("gid").alias("gid"), "year", "seq", n_rec.alias("_n")))
     s = streak_scan(
         d, ["gid"], F.col("year"), [F.col("year"), F.col("seq"), F.col("response_id")],
         add=F.col("_n") == 0, reset=F.col("_n") > 0,
@@ -202,5 +208,6 @@ def stream_card_keys(pages: DataFrame) -> DataFrame:
         month_name_number(F.regexp_extract(c["title"], TITLE_PATTERN, 1)).alias("month_num"),
         F.regexp_extract(c["title"], TITLE_PATTERN, 2).cast("int").alias("day"),
     ))
-    return parsed.select("gid", F.explode(F.array_distinct(keys)).alias("k")).select(
-        "gid", "k.year", "k.month_num", "k.day")
+    # explode_outer for the same reason as in card_records
+    return parsed.select("gid", F.explode_outer(F.array_distinct(keys)).alias("k")).filter(
+        F.col("k").isNotNull()).select("gid", "k.year", "k.month_num", "k.day")

@@ -141,7 +141,8 @@ def parse_page(html: str | None) -> dict | None:
             "card_pos": i,
             "title": "".join(s.strip() for s in c.title) if c.has_title else None,
             "status": _spaced(c.status) if c.has_status else None,
-            "card_text": _spaced(c.text),
+            # the whole card's text stands in for a missing status element only
+            "card_text": None if c.has_status else _spaced(c.text),
         })
     return {"has_container": p.has_container, "cards": cards}
 
@@ -157,6 +158,16 @@ def _parse_pages(html: pd.Series) -> pd.DataFrame:
 
 def parse_pages(html: Column | str) -> Column:
     """``struct<has_container, cards array<struct<card_pos, title, status, card_text>>>``;
-    null for null html."""
+    null for null html.  ``card_text`` is set only for cards without a status
+    element.
+
+    A page whose text names no container class (and holds no numeric character
+    reference, which could spell one inside an attribute) has neither a
+    container nor cards; its html is not sent to Python at all.
+    """
     c = F.col(html) if isinstance(html, str) else html
-    return _parse_pages(c)
+    maybe = c.contains(CONTAINER_CLASS) | c.contains("&#")
+    parsed = _parse_pages(F.when(maybe, c))
+    empty = F.struct(F.lit(False).alias("has_container"),
+                     F.array().cast(T.ArrayType(CARD_TYPE)).alias("cards"))
+    return F.when(c.isNull(), F.lit(None).cast(PAGE_TYPE)).when(maybe, parsed).otherwise(empty)

@@ -22,7 +22,7 @@ def scratch_root(spark: SparkSession) -> str:
         return d
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for the streaming jobs")
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     d = tempfile.mkdtemp(prefix="dateledger-")
     spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)

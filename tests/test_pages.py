@@ -32,6 +32,22 @@ def test_parser_cards():
     assert p["cards"][2]["title"] is None
     assert p["cards"][4]["status"] is None and "shubh vivah" in p["cards"][4]["card_text"]
     assert p["cards"][5]["status"] == "Shubh vivah muhurta"
+    assert p["cards"][5]["card_text"] is None
+
+
+def test_pages_without_container_skip_the_parser(spark):
+    from dateledger.sources.pages import parse_pages
+
+    # made-up pages: no container, an entity-spelled container class, none
+    df = spark.createDataFrame(
+        [(1, "<html><body><p>Access Denied</p></body></html>"),
+         (2, '<div class="dp&#77;uhurtaBlock"><div class="dpSingleBlock">x</div></div>'),
+         (3, None)],
+        "id int, html string")
+    got = {r.id: r.p for r in df.select("id", parse_pages("html").alias("p")).collect()}
+    assert got[1].has_container is False and got[1].cards == []
+    assert got[2].has_container is True and len(got[2].cards) == 1
+    assert got[3] is None
 
 
 def test_card_records_variants(spark):
