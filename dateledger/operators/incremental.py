@@ -124,13 +124,20 @@ def with_month_num(date_rows: DataFrame) -> DataFrame:
 
 
 def entity_date_sets(date_rows: DataFrame) -> DataFrame:
-    """Distinct ISO dates of every coded district file."""
+    """Distinct ISO dates of every coded district file.
+
+    The codes come from the distinct paths (one per file, a small table joined
+    back with a size-checked broadcast) rather than from pattern matching on
+    every stored row; the month is parsed once per row before the key is built.
+    """
+    paths = date_rows.select("path").distinct()
     folder, stem = path_folder("path"), path_stem("path")
-    coded = date_rows.filter(is_two_digits(folder) & is_two_digits(stem))
-    m = month_name_number("month")
-    return coded.select(
-        folder.alias("state_code"), stem.alias("district_code"),
-        iso_from_parts("year", m, "day").alias("iso_date"),
+    codes = paths.filter(is_two_digits(folder) & is_two_digits(stem)).select(
+        "path", folder.alias("state_code"), stem.alias("district_code"))
+    coded = date_rows.join(bounded_broadcast(codes), "path")
+    staged = coded.withColumn("_m", month_name_number("month"))
+    return staged.select(
+        "state_code", "district_code", iso_from_parts("year", "_m", "day").alias("iso_date"),
     ).distinct()
 
 
