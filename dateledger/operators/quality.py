@@ -17,23 +17,38 @@ class QualityCheckError(RuntimeError):
     """Raised in strict mode when a label invariant does not hold."""
 
 
-def label_checks(labelled: DataFrame, missing: DataFrame) -> DataFrame:
-    """The four label invariants; ``missing`` is the missing-by-entity table."""
+def label_checks(labelled: DataFrame, missing: DataFrame | None = None) -> DataFrame:
+    """The four label invariants.
+
+    Everything comes from one aggregation of ``labelled`` into row counts per
+    (state_code, district_code, label) - a few rows per district - so the
+    labelled rows are computed once.  The per-district missing counts are the
+    missing-by-entity table itself; pass ``missing`` to check against a table
+    computed elsewhere instead.
+    """
     lab = F.col("label")
     allowed = F.array(*[F.lit(x) for x in config.LABELS])
     outside = F.when(~F.coalesce(F.array_contains(allowed, lab), F.lit(False)), F.coalesce(lab, F.lit("\u0000null")))
-    agg = labelled.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(lab == config.LABEL_HIT).alias("ones"),
-        F.count_if(lab == config.LABEL_NO_HIT).alias("zeros"),
-        F.count_if(lab == config.LABEL_MISSING).alias("miss"),
-        F.count_if(lab.isNull()).alias("nulls"),
+    per = labelled.groupBy("state_code", "district_code", "label").agg(F.count(F.lit(1)).alias("_n"))
+    n = F.col("_n")
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0))
+
+    agg = per.agg(
+        F.coalesce(F.sum(n), F.lit(0)).alias("total"),
+        rows_where(lab == config.LABEL_HIT).alias("ones"),
+        rows_where(lab == config.LABEL_NO_HIT).alias("zeros"),
+        rows_where(lab == config.LABEL_MISSING).alias("miss"),
+        rows_where(lab.isNull()).alias("nulls"),
         F.count_distinct(outside).alias("outside"),
+        rows_where(lab == config.LABEL_MISSING).alias("entity_rows"),
     )
-    per_entity = missing.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("entity_rows"))
-    both = agg.crossJoin(per_entity)
+    if missing is not None:
+        per_entity = missing.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("entity_rows"))
+        agg = agg.drop("entity_rows").crossJoin(F.broadcast(per_entity))
     rest = F.col("total") - F.col("ones") - F.col("zeros") - F.col("miss")
-    return one_row_checks(both, [
+    return one_row_checks(agg, [
         ("label_domain", F.col("outside") == 0, F.col("outside"),
          F.format_string("%d distinct labels outside 0/1/missing", F.col("outside"))),
         ("no_null_labels", F.col("nulls") == 0, F.col("nulls"),

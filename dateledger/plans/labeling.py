@@ -77,8 +77,7 @@ def failing_rows(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 
 def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    labelled = _labelled(spark, folder)
-    return Q.label_checks(labelled, L.missing_by_entity(labelled))
+    return Q.label_checks(_labelled(spark, folder))
 
 
 def run_labelling(spark: SparkSession, folder: str, out_path: str | None = None,
