@@ -109,6 +109,38 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     return with_outcomes(pages).select("response_id", "outcome", "class", "n_bytes", "debug_flag")
 
 
+OUTCOMES = ["cards", "no_cards", "no_container", "small", "challenge", "verification",
+            "network_error", "unexpected_error"]
+
+
+def outcome_rates(pages: DataFrame) -> DataFrame:
+    """Responses per outcome and the share of bad ones, per fetch session and
+    per district (trimmed gid).
+
+    Columns: scope ('session' or 'district'), key, responses, good, neutral,
+    bad, bad_share, then one count per outcome.  Each response is classified
+    once and turned into one row per scope, so a single aggregation (partial
+    counts before the shuffle) serves both scopes.
+    """
+    d = with_outcomes(pages.select("response_id", "session", "gid", "html", "error"))
+    scopes = F.array(
+        F.struct(F.lit("session").alias("scope"), F.col("session").alias("key")),
+        F.struct(F.lit("district").alias("scope"), strip_blanks("gid").alias("key")),
+    )
+    rows = d.select(F.explode_outer(scopes).alias("s"), "outcome", "class").select(
+        "s.scope", "s.key", "outcome", "class")
+    klass, outcome = F.col("class"), F.col("outcome")
+    out = rows.groupBy("scope", "key").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count_if(klass == "good").alias("good"),
+        F.count_if(klass == "neutral").alias("neutral"),
+        F.count_if(klass == "bad").alias("bad"),
+        *[F.count_if(outcome == o).alias(o) for o in OUTCOMES],
+    )
+    share = F.col("bad").cast("double") / F.col("responses").cast("double")
+    return out.select("scope", "key", "responses", "good", "neutral", "bad", share.alias("bad_share"), *OUTCOMES)
+
+
 def page_titles(pages: DataFrame) -> DataFrame:
     has = F.col("html").rlike(TITLE_RE)
     return pages.filter(F.col("html").isNotNull()).select(

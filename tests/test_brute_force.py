@@ -161,3 +161,20 @@ def test_approx_distinct_dates_error_bound(spark, folder):
     assert set(got) == set(exact)
     outside = sum(abs(got[k] - len(v)) > max(1, math.ceil(0.05 * len(v))) for k, v in exact.items())
     assert outside <= 0.05 * len(exact)
+
+
+def test_outcome_rates(spark, folder, responses):
+    outcomes = {r[0]: (r[1], r[2]) for r in pages.page_outcomes(spark, folder).collect()}
+    names = ["cards", "no_cards", "no_container", "small", "challenge", "verification",
+             "network_error", "unexpected_error"]
+    groups = defaultdict(list)
+    for rid, session, gid in zip(responses.response_id, responses.session, responses.gid):
+        groups[("session", session)].append(outcomes[rid])
+        groups[("district", gid.strip())].append(outcomes[rid])
+    want = []
+    for (scope, key), got in groups.items():
+        klass = Counter(c for _, c in got)
+        outs = Counter(o for o, _ in got)
+        want.append((scope, key, len(got), klass["good"], klass["neutral"], klass["bad"],
+                     klass["bad"] / len(got), *[outs[n] for n in names]))
+    same(pages.outcome_rates(spark, folder), want)
