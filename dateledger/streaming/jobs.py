@@ -3,7 +3,7 @@
 * :func:`ingest_dates` - date rows into a de-duplicated store partitioned by
   state and district folder; per key the earliest loading time wins, and a
   batch only writes keys that are new or earlier than stored (so a replayed
-  batch writes nothing).
+  batch writes nothing).  A batch reads only the state folders it touches.
 * :func:`entity_counts` - running row count per date file, republished whole
   after every batch (one row per file).
 * :func:`page_records` - distinct record dates per district from a stream of
@@ -42,21 +42,47 @@ def ingest_dates(spark: SparkSession, rows: DataFrame, store: str, checkpoint: s
         "path", "year", month_name_number("month").alias("month_num"), "day", "loaded_at")
 
     def merge_batch(batch: DataFrame, epoch: int) -> None:
-        new = batch.groupBy(*DATE_KEYS).agg(F.min("loaded_at").alias("first_loaded_at"))
-        if path_exists(spark, store):
-            held = read_store(spark, store).withColumnRenamed("first_loaded_at", "_held")
-            new = new.join(held, DATE_KEYS, "left").filter(
-                F.col("_held").isNull() | (F.col("first_loaded_at") < F.col("_held"))).drop("_held")
-        out = new.withColumns({"state": path_folder("path"), "district": path_stem("path")})
-        # one file per district folder and batch; rows already held were filtered
-        # out above, so a replayed batch appends nothing
-        out.repartition("state", "district").write.mode("append").partitionBy("state", "district").parquet(store)
+        new = batch.groupBy(*DATE_KEYS).agg(F.min("loaded_at").alias("first_loaded_at")).withColumns(
+            {"state": path_folder("path"), "district": path_stem("path")}).persist()
+        try:
+            if path_exists(spark, store):
+                held = held_loading_times(spark, store, new).withColumnRenamed("first_loaded_at", "_held")
+                new_or_earlier = new.join(held, DATE_KEYS, "left").filter(
+                    F.col("_held").isNull() | (F.col("first_loaded_at") < F.col("_held"))).drop("_held")
+            else:
+                new_or_earlier = new
+            # one file per district folder and batch; rows already held were
+            # filtered out above, so a replayed batch appends nothing
+            (new_or_earlier.repartition("state", "district").write.mode("append")
+             .partitionBy("state", "district").parquet(store))
+        finally:
+            new.unpersist()
 
     q = (keyed.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     run_to_end(q)
 
 
+STORE_SCHEMA = ("path string, year int, month_num int, day int, first_loaded_at timestamp, "
+                "state string, district string")
+
+
+def held_loading_times(spark: SparkSession, store: str, keys: DataFrame) -> DataFrame:
+    """Earliest stored loading time of the date keys in ``keys`` (which has the
+    date keys and ``state``), reading only the state folders they fall in.
+
+    The folder list is the batch's distinct state folders (bounded by the number
+    of folders of the store), a static partition filter; the semi join on the
+    full date key decides.  A folder whose name reads back as null (an empty
+    name) is always read, so pruning never hides a stored key.
+    """
+    states = [r[0] for r in keys.select("state").distinct().collect() if r[0]]
+    stored = spark.read.schema(STORE_SCHEMA).parquet(store)
+    stored = stored.filter(F.col("state").isin(states) | F.col("state").isNull())
+    return stored.join(keys.select(*DATE_KEYS), DATE_KEYS, "left_semi").groupBy(*DATE_KEYS).agg(
+        F.min("first_loaded_at").alias("first_loaded_at"))
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The store as one row per date key with its earliest loading time.
 
