@@ -216,8 +216,10 @@ def split_by_load(date_rows: DataFrame, cut: str = config.LOAD_CUT) -> tuple[Dat
 def high_water_filter(date_rows: DataFrame, cut: str = config.LOAD_CUT) -> DataFrame:
     """New rows strictly after their file's greatest stored (year, month, day)."""
     stored, new = split_by_load(with_month_num(date_rows), cut)
+    # one row per file: broadcast (size-checked), so a file holding a large
+    # share of the new rows does not gather them in one shuffle partition
     mark = stored.groupBy("path").agg(_last_struct(stored).alias("_m"))
-    j = new.join(mark, "path", "left")
+    j = new.join(bounded_broadcast(mark), "path", "left")
     after = (
         F.col("_m").isNull()
         | (F.col("year") > F.col("_m.year"))
@@ -287,7 +289,7 @@ def approx_distinct_dates(date_rows: DataFrame, rsd: float = 0.02) -> DataFrame:
 
     An unrecognised month name counts as one value of its own.
     """
-    key = F.coalesce(F.col("month_num"), F.lit(0)) * 100 + F.col("day")
+    key = F.struct("month_num", "day")
     return with_month_num(date_rows).groupBy("path", "year").agg(
         F.approx_count_distinct(key, rsd).alias("n_dates"))
 
