@@ -17,28 +17,37 @@ def _codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def codebook_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Official code book as one row per district entry with valid numeric codes.
+
+    Codes padded to two digits, names trimmed, rows in file order.
+    """
     return C.codebook_clean(_codes(spark, folder))
 
 
 def name_normalise(spark: SparkSession, folder: str) -> DataFrame:
+    """Matching form (letters and digits, lower case) and report form ('&' as 'and') of every code book district name."""
     return C.name_forms(C.codebook_clean(_codes(spark, folder)))
 
 
 def candidate_pools(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state, its code book district names sorted and joined into one text: the pool a spelled name is matched against."""
     return C.candidate_pools(C.codebook_clean(_codes(spark, folder)))
 
 
 def unknown_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Code pairs used by fact rows that the code book does not list, with their row counts, in code order."""
     keyed = L.with_fact_keys(read_table(spark, folder, "fact_rows"))
     return C.unknown_pairs(keyed, read_table(spark, folder, "district_codes"))
 
 
 def code_padding(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed state and district codes of every fact row brought to two-digit text codes (null when not a number)."""
     facts = read_table(spark, folder, "fact_rows")
     return facts.select("row_id", pad_code("state").alias("state_code"), pad_code("district").alias("district_code"))
 
 
 def date_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed year, month and day of every fact row and its ISO date key (null when it does not parse)."""
     facts = read_table(spark, folder, "fact_rows")
     keyed = with_iso_date(facts, "year", "month", "day", parts=("year_num", "month_num", "day_num"))
     return keyed.select("row_id", "year_num", "month_num", "day_num", "iso_date")

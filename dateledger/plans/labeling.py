@@ -28,55 +28,68 @@ def label_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled rows in total and per label value."""
     return L.label_totals(_labelled(spark, folder))
 
 
 def label_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct label values that occur (a correct run gives only 1, 0 and missing)."""
     return L.label_domain(_labelled(spark, folder))
 
 
 def entity_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per district with a date file: labelled rows, hits and hit rate."""
     return L.entity_hit_rate(_labelled(spark, folder))
 
 
 def missing_by_entity(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows labelled missing per code pair, ranked by count, with their share of all missing rows."""
     return L.missing_by_entity(_labelled(spark, folder))
 
 
 def missing_ranked(spark: SparkSession, folder: str) -> DataFrame:
+    """Date files that are absent but needed, ranked by the fact rows waiting for them, with percent text."""
     return L.missing_ranked(L.missing_by_entity(_labelled(spark, folder)))
 
 
 def year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar year of the fact dates: rows, hits and missing rows."""
     return L.year_coverage(_labelled(spark, folder))
 
 
 def lowest_hit_rates(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k districts with the lowest hit rate."""
     return L.lowest_hit_rates(L.entity_hit_rate(_labelled(spark, folder)), k)
 
 
 def highest_hit_rates(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k districts with the highest hit rate."""
     return L.highest_hit_rates(L.entity_hit_rate(_labelled(spark, folder)), k)
 
 
 def low_rate_warnings(spark: SparkSession, folder: str, min_total: int = 100,
                       max_rate: float = 0.02) -> DataFrame:
+    """Districts with many labelled rows but almost no hits: a sign of a wrong or incomplete date file."""
     return L.low_rate_warnings(L.entity_hit_rate(_labelled(spark, folder)), min_total, max_rate)
 
 
 def spot_check_sample(spark: SparkSession, folder: str, n: int = 10, seed: int = 42) -> DataFrame:
+    """A repeatable sample of hit rows with their date file's statistics, for checking labels by hand."""
     return L.spot_check_sample(_labelled(spark, folder), read_table(spark, folder, "date_rows"), n, seed)
 
 
 def distinct_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct district code pairs among the fact rows."""
     return L.distinct_entities(_keyed(spark, folder))
 
 
 def failing_rows(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The first k fact rows whose date does not parse, and how many there are."""
     return L.failing_rows(L.with_fact_keys(read_table(spark, folder, "fact_rows"), keep_parts=True), k)
 
 
 def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass or fail of the label invariants, one row per check."""
     return Q.label_checks(_labelled(spark, folder))
 
 

@@ -12,10 +12,12 @@ _HERE = os.path.dirname(__file__)
 
 
 def sql_dir() -> str:
+    """Folder holding the DuckDB SQL files of the jobs."""
     return os.path.join(_HERE, "sql")
 
 
 def load_all() -> dict[str, str]:
+    """DuckDB SQL of every job that has one, by job name."""
     d = sql_dir()
     out = {}
     if os.path.isdir(d):

@@ -25,11 +25,13 @@ def _rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fuzzy_best_match_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Closest code book district of each spelled-name file of a state, by Ratcliff-Obershelp similarity."""
     _, _, _, pool, sources = _inputs(spark, folder)
     return R.fuzzy_best_match_ratio(sources, pool)
 
 
 def fuzzy_best_match_lev(spark: SparkSession, folder: str) -> DataFrame:
+    """Closest code book district of each spelled-name file of a state, by normalised edit distance."""
     _, _, _, pool, sources = _inputs(spark, folder)
     return R.fuzzy_best_match_lev(sources, pool)
 
@@ -46,19 +48,23 @@ def reconcile_districts(spark: SparkSession, folder: str,
 
 
 def target_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Coded target files that receive more than one source or already exist, so the move must merge."""
     return R.target_collisions(_plan(spark, folder))
 
 
 def plan_op_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of planned reconciliation moves per operation and method."""
     return R.plan_op_counts(_plan(spark, folder))
 
 
 def skip_rule_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Spelled-name files left alone because a skip rule names them."""
     _, _, _, _, sources = _inputs(spark, folder)
     return R.skip_rule_hits(sources, _rules(spark, folder))
 
 
 def alias_overrides(spark: SparkSession, folder: str) -> DataFrame:
+    """Spelled-name files whose target code an alias rule forces, beside what fuzzy matching would have chosen."""
     _, _, _, pool, sources = _inputs(spark, folder)
     return R.alias_overrides(R.fuzzy_best_match_ratio(sources, pool), _rules(spark, folder))
 
@@ -76,9 +82,11 @@ def rekey_entities(spark: SparkSession, folder: str, apply_to: str | None = None
 
 
 def reconcile_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Code book districts without a coded file, each with the closest spelled-name file of its state."""
     clean, forms, inventory, _, _ = _inputs(spark, folder)
     return R.reconcile_report(clean, forms, inventory)
 
 
 def mismatch_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The districts of the reconciliation report that have no close match."""
     return R.mismatch_extract(reconcile_report(spark, folder))

@@ -13,41 +13,51 @@ def _dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
+    """Hand-recovered districts with repeated names reduced to their first row."""
     return _dedup(spark, folder)
 
 
 def recovered_with_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """Each recovered district with its gazetteer district record and the record of its state."""
     return V.recovered_with_dump(_dedup(spark, folder), read_table(spark, folder, "geo_dump"))
 
 
 def existence_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the gazetteer id of each recovered row exists in the dump."""
     return V.existence_marks(read_table(spark, folder, "recovered_names"), read_table(spark, folder, "geo_dump"))
 
 
 def state_prefix_strip(spark: SparkSession, folder: str) -> DataFrame:
+    """Gazetteer state names without their 'State of' or 'Union Territory of' prefix."""
     return V.state_prefix_strip(read_table(spark, folder, "geo_dump"))
 
 
 def was_missing_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each recovered district appears in the list of districts once found missing."""
     return V.was_missing_marks(_dedup(spark, folder), read_table(spark, folder, "name_lists"))
 
 
 def validate_recovered(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact checks of every recovered district against the gazetteer dump and the missing list."""
     return V.validate_recovered(_dedup(spark, folder), read_table(spark, folder, "geo_dump"),
                                 read_table(spark, folder, "name_lists"))
 
 
 def check_percentages(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of recovered rows passing each exact check."""
     return V.check_percentages(validate_recovered(spark, folder))
 
 
 def failed_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Recovered rows that fail at least one exact check."""
     return V.failed_checks(validate_recovered(spark, folder))
 
 
 def second_list_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Fuzzy membership of each recovered district in the second district list of its state (weighted ratio)."""
     return V.second_list_match(_dedup(spark, folder), read_table(spark, folder, "name_lists", ordered=True))
 
 
 def second_list_match_lev(spark: SparkSession, folder: str) -> DataFrame:
+    """Membership of each recovered district in the second list of its state by edit-distance similarity."""
     return V.second_list_match_lev(_dedup(spark, folder), read_table(spark, folder, "name_lists", ordered=True))
