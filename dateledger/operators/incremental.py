@@ -49,6 +49,51 @@ def progress_counts(worklist: DataFrame, ledger: DataFrame) -> DataFrame:
     ).withColumn("active", F.col("all_rows") - F.col("skipped"))
 
 
+def ledger_store_gaps(ledger: DataFrame, worklist: DataFrame, codebook: DataFrame, inventory: DataFrame,
+                      date_rows: DataFrame, store_prefix: str = config.STORE_PREFIX) -> DataFrame:
+    """Completed districts whose date file is not in order.
+
+    For every ledger id: its worklist districts (trimmed id, names trimmed),
+    their code book codes (exact trimmed names) and the coded file
+    ``{store_prefix}/SS/DD.csv``.  ``status`` is the first that applies:
+    ``no_worklist_row``, ``no_code``, ``header_only`` (the coded file is listed
+    but holds no dates), ``spelled_file_only`` (no coded file, but a listed
+    file still named by a spelled name carries the id), ``no_file``.  Districts
+    whose coded file holds dates give no row.
+
+    ``codebook`` is the cleaned code book (state_code, state_name,
+    district_code, district_name).  Every side but the stored rows is one row
+    per district or file; the stored rows only give their distinct paths.
+    """
+    ids = ledger.select("geoname_id")
+    names = _worklist_ids(worklist).select(
+        F.col("_gid").alias("geoname_id"), strip_blanks("state").alias("state"),
+        strip_blanks("district").alias("district")).distinct()
+    codes = codebook.select(
+        F.col("state_name").alias("state"), F.col("district_name").alias("district"),
+        "state_code", "district_code").distinct()
+    districts = ids.join(names, "geoname_id", "left").join(codes, ["state", "district"], "left")
+    coded = F.concat_ws("/", F.lit(store_prefix), F.col("state_code"), F.concat(F.col("district_code"), F.lit(".csv")))
+    districts = districts.withColumn("path", F.when(F.col("district_code").isNotNull(), coded))
+
+    listed = inventory.select("path").distinct().withColumn("_listed", F.lit(True))
+    with_rows = date_rows.select("path").distinct().withColumn("_has_rows", F.lit(True))
+    spelled = path_keys(inventory).filter(~F.col("coded") & F.col("gid").isNotNull()).select(
+        F.col("gid").alias("geoname_id")).distinct().withColumn("_spelled", F.lit(True))
+    j = (districts.join(bounded_broadcast(listed), "path", "left")
+         .join(with_rows, "path", "left")
+         .join(bounded_broadcast(spelled), "geoname_id", "left"))
+    status = (
+        F.when(F.col("state").isNull(), "no_worklist_row")
+        .when(F.col("district_code").isNull(), "no_code")
+        .when(F.col("_listed") & F.col("_has_rows").isNull(), "header_only")
+        .when(F.col("_listed").isNull() & F.col("_spelled").isNotNull(), "spelled_file_only")
+        .when(F.col("_listed").isNull(), "no_file")
+    )
+    return j.select("geoname_id", "state", "district", "state_code", "district_code", "path",
+                    status.alias("status")).filter(F.col("status").isNotNull())
+
+
 def fetch_tasks(active: DataFrame, start_year: int = config.START_YEAR,
                 end_year: int = config.END_YEAR) -> DataFrame:
     """One task per distinct active id and year of the range."""

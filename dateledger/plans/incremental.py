@@ -35,6 +35,19 @@ def progress_counts(spark: SparkSession, folder: str) -> DataFrame:
                              I.ledger_ids(read_table(spark, folder, "ledger_lines")))
 
 
+def ledger_store_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed districts whose date file is missing, header-only or not yet coded."""
+    from dateledger.operators.codebook import codebook_clean
+
+    return I.ledger_store_gaps(
+        I.ledger_ids(read_table(spark, folder, "ledger_lines")),
+        read_table(spark, folder, "worklist"),
+        codebook_clean(read_table(spark, folder, "district_codes", ordered=True)),
+        read_table(spark, folder, "file_inventory"),
+        read_table(spark, folder, "date_rows"),
+    )
+
+
 def fetch_tasks(spark: SparkSession, folder: str, start_year: int = config.START_YEAR,
                 end_year: int = config.END_YEAR) -> DataFrame:
     """One fetch task per active district id and calendar year of the range."""

@@ -178,3 +178,42 @@ def test_outcome_rates(spark, folder, responses):
         want.append((scope, key, len(got), klass["good"], klass["neutral"], klass["bad"],
                      klass["bad"] / len(got), *[outs[n] for n in names]))
     same(pages.outcome_rates(spark, folder), want)
+
+
+def test_ledger_store_gaps(spark, folder):
+    ledger = pd.read_parquet(f"{folder}/ledger_lines.parquet")
+    worklist = pd.read_parquet(f"{folder}/worklist.parquet")
+    inventory = pd.read_parquet(f"{folder}/file_inventory.parquet")
+    stored_paths = set(pd.read_parquet(f"{folder}/date_rows.parquet", columns=["path"]).path)
+    book = codebook.codebook_clean(spark, folder).collect()
+    codes = defaultdict(set)
+    for _, state_code, state_name, district_code, district_name in book:
+        codes[(state_name, district_name)].add((state_code, district_code))
+    names = defaultdict(set)
+    for state, district, gid in zip(worklist.state, worklist.district, worklist.geoname_id):
+        if gid is not None and gid.strip():
+            names[gid.strip()].add((state.strip(), district.strip()))
+    listed = set(inventory.path)
+    spelled_ids = set()
+    for p in listed:
+        m = re.fullmatch(r".*/([^/]*)/([^/]*?)_([0-9]+)\.csv", p)
+        if m and not (re.fullmatch(r"[0-9]{2}", m.group(1)) and re.fullmatch(r"[0-9]{2}", m.group(2))):
+            spelled_ids.add(m.group(3))
+    want = []
+    for gid in {v.strip() for v in ledger.value if v.strip()}:
+        if not names[gid]:
+            want.append((gid, None, None, None, None, None, "no_worklist_row"))
+            continue
+        for state, district in names[gid]:
+            if not codes[(state, district)]:
+                want.append((gid, state, district, None, None, None, "no_code"))
+                continue
+            for sc, dc in codes[(state, district)]:
+                path = f"muhurat_dates/{sc}/{dc}.csv"
+                if path in listed:
+                    status = None if path in stored_paths else "header_only"
+                else:
+                    status = "spelled_file_only" if gid in spelled_ids else "no_file"
+                if status:
+                    want.append((gid, state, district, sc, dc, path, status))
+    same(incremental.ledger_store_gaps(spark, folder), want)
