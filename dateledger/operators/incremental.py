@@ -146,6 +146,44 @@ def summary_key_check(entries: DataFrame, worklist: DataFrame) -> DataFrame:
     return j.select("key", "count", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
+def summary_store_drift(entries: DataFrame, codebook: DataFrame, date_rows: DataFrame,
+                        store_prefix: str = config.STORE_PREFIX) -> DataFrame:
+    """Summary counts beside what the date store holds, per summary key.
+
+    A key's district is found in the cleaned code book by its trimmed state and
+    district names, which gives the coded file ``{store_prefix}/SS/DD.csv``.
+    ``stored_rows`` and ``distinct_dates`` are that file's rows and distinct
+    (year, month, day); ``drift = count - stored_rows``.  ``status``:
+    ``no_code`` (names not in the code book), ``matches``, ``more_in_summary``
+    (rows counted but not stored: lost appends) or ``more_stored`` (rows stored
+    twice or written without counting).  One row per key and code pair.
+
+    The stored rows are reduced to one row per file before the join (partial
+    aggregation, so a file holding a large share of rows is combined map-side).
+    """
+    codes = codebook.select(
+        F.col("state_name").alias("_s"), F.col("district_name").alias("_d"),
+        "state_code", "district_code").distinct()
+    keys = entries.select("key", "count", strip_blanks("state").alias("_s"), strip_blanks("district").alias("_d"))
+    keyed = keys.join(bounded_broadcast(codes), ["_s", "_d"], "left").drop("_s", "_d")
+    coded = F.concat_ws("/", F.lit(store_prefix), F.col("state_code"), F.concat(F.col("district_code"), F.lit(".csv")))
+    keyed = keyed.withColumn("path", F.when(F.col("district_code").isNotNull(), coded))
+    per_file = with_month_num(date_rows).groupBy("path").agg(
+        F.count(F.lit(1)).alias("stored_rows"),
+        F.count_distinct(F.struct("year", "month_num", "day")).alias("distinct_dates"))
+    j = keyed.join(per_file, "path", "left")
+    stored = F.coalesce(F.col("stored_rows"), F.lit(0)).cast("long")
+    drift = F.col("count") - stored
+    status = (F.when(F.col("district_code").isNull(), "no_code")
+              .when(drift == 0, "matches")
+              .when(drift > 0, "more_in_summary")
+              .otherwise("more_stored"))
+    return j.select(
+        "key", "count", "state_code", "district_code", "path", stored.alias("stored_rows"),
+        F.coalesce(F.col("distinct_dates"), F.lit(0)).cast("long").alias("distinct_dates"),
+        F.when(F.col("district_code").isNotNull(), drift).alias("drift"), status.alias("status"))
+
+
 # --- date store keys and resume state -----------------------------------------
 
 def path_keys(inventory: DataFrame) -> DataFrame:

@@ -65,6 +65,17 @@ def summary_key_check(spark: SparkSession, folder: str) -> DataFrame:
                                read_table(spark, folder, "worklist"))
 
 
+def summary_store_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest summary count of every district beside the rows its date file really holds."""
+    from dateledger.operators.codebook import codebook_clean
+
+    return I.summary_store_drift(
+        I.latest_summary(read_table(spark, folder, "summary_docs")),
+        codebook_clean(read_table(spark, folder, "district_codes", ordered=True)),
+        read_table(spark, folder, "date_rows"),
+    )
+
+
 def ingest_page_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Dates found on fetched pages of districts not completed yet."""
     names = I.first_names_per_gid(_active(spark, folder, keep_order=True))

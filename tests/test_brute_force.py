@@ -217,3 +217,32 @@ def test_ledger_store_gaps(spark, folder):
                 if status:
                     want.append((gid, state, district, sc, dc, path, status))
     same(incremental.ledger_store_gaps(spark, folder), want)
+
+
+def test_summary_store_drift(spark, folder):
+    import json
+
+    docs = pd.read_parquet(f"{folder}/summary_docs.parquet")
+    latest = json.loads(docs.loc[docs.snapshot_id.idxmax(), "body"])
+    rows = pd.read_parquet(f"{folder}/date_rows.parquet")
+    stored = Counter(rows.path)
+    distinct = defaultdict(set)
+    for p, y, m, d in zip(rows.path, rows.year, rows.month, rows.day):
+        distinct[p].add((y, month_num(m), d))
+    codes = defaultdict(set)
+    for _, sc, sn, dc, dn in codebook.codebook_clean(spark, folder).collect():
+        codes[(sn, dn)].add((sc, dc))
+    want = []
+    for key, count in latest.items():
+        parts = key.split("/")
+        state = parts[0].strip()
+        district = parts[1].strip() if len(parts) > 1 else None
+        pairs = codes[(state, district)]
+        if not pairs:
+            want.append((key, count, None, None, None, 0, 0, None, "no_code"))
+        for sc, dc in pairs:
+            path = f"muhurat_dates/{sc}/{dc}.csv"
+            drift = count - stored[path]
+            status = "matches" if drift == 0 else "more_in_summary" if drift > 0 else "more_stored"
+            want.append((key, count, sc, dc, path, stored[path], len(distinct[path]), drift, status))
+    same(incremental.summary_store_drift(spark, folder), want)
