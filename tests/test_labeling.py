@@ -109,9 +109,10 @@ def test_unknown_pairs_and_codebook(spark):
         [("1", "Alpha", "1", " Rivo "), ("01", "Alpha", "02", "Y.S.R. Town"), (None, None, None, None),
          ("x", "Beta", "1", "Nope"), ("2", "Beta", "7", "Sea & Sand")],
         "state_code string, state_name string, district_code string, district_name string")
-    path = "/tmp/" + "codebook-test"
-    import uuid
-    path = f"{path}-{uuid.uuid4().hex}"
+    import os
+    import tempfile
+
+    path = os.path.join(tempfile.mkdtemp(prefix="dateledger-test-"), "codes")
     codes.coalesce(1).write.parquet(path)
     ordered = with_file_order(spark.read.parquet(path))
     clean = C.codebook_clean(ordered)

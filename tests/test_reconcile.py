@@ -1,6 +1,7 @@
 """Reconciliation of spelled-name files with a made-up code book."""
 
-import uuid
+import os
+import tempfile
 
 from dateledger.operators import codebook as C
 from dateledger.operators import reconcile as R
@@ -11,7 +12,7 @@ from conftest import rows
 
 
 def ordered(spark, data, schema):
-    path = f"/tmp/dateledger-test-{uuid.uuid4().hex}"
+    path = os.path.join(tempfile.mkdtemp(prefix="dateledger-test-"), "table")
     spark.createDataFrame(data, schema).coalesce(1).write.parquet(path)
     return with_file_order(spark.read.parquet(path))
 
