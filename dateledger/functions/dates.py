@@ -76,9 +76,9 @@ def iso_from_numbers(year: Column | str, month: Column | str, day: Column | str)
 def iso_unparsed(year: Column | str, month: Column | str, day: Column | str) -> Column:
     """True exactly when :func:`iso_from_numbers` of the parsed parts is null.
 
-    Filters on this test of the parts instead of on the key itself: a filter is
-    moved below the projections that compute its input, and the parts test is
-    far smaller than the key expression once inlined there.
+    Filter on this test of the parts rather than on the key itself: the
+    optimizer moves a filter below the projections that compute its input, and
+    this test is far smaller than the key expression once inlined there.
     """
     ok = _col(year).isNotNull() & _col(month).between(1, 12) & _col(day).between(1, 31)
     return ~F.coalesce(ok, F.lit(False))
