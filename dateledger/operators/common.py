@@ -59,6 +59,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     )
     ranged = ranged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # one row per partition of the range split: this window is tiny
     offsets = counts.select(
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),

@@ -240,6 +240,7 @@ def dataset_inventory(inventory: DataFrame, date_rows: DataFrame) -> DataFrame:
         F.count_distinct(parent).alias("folders"),
     )
     rows = date_rows.agg(F.count(F.lit(1)).alias("data_rows"))
+    # both sides are one-row aggregates
     return files.crossJoin(rows).select("files", "bytes", "data_rows", "folders")
 
 

@@ -165,6 +165,7 @@ def missing_by_entity(labelled: DataFrame) -> DataFrame:
         [F.col("rows").desc(), F.col("state_code").asc_nulls_first(),
          F.col("district_code").asc_nulls_first()],
     )
+    # ``total`` is a one-row aggregate: this attaches one value to every row
     return ranked.crossJoin(F.broadcast(total)).select(
         "state_code", "district_code", "rows", "rank",
         (100.0 * F.col("rows") / F.col("_all")).alias("pct"),
@@ -179,6 +180,7 @@ def missing_ranked(missing: DataFrame, store_prefix: str = config.STORE_PREFIX)
     total = missing.agg(F.sum("rows").alias("_all"))
     kept = missing.filter(F.col("state_code").isNotNull() & F.col("district_code").isNotNull())
     ranked = global_rank(kept.drop("rank"), [F.col("rows").desc(), F.col("state_code"), F.col("district_code")])
+    # ``total`` is a one-row aggregate: this attaches one value to every row
     return ranked.crossJoin(F.broadcast(total)).select(
         coded_path(store_prefix, "state_code", "district_code").alias("path"),
         "rows",
@@ -203,6 +205,7 @@ _RATE_COLS = ["state_code", "district_code", "hits", "total", "hit_rate"]
 
 def lowest_hit_rates(rates: DataFrame, k: int = 10) -> DataFrame:
     top = rates.orderBy(F.col("hit_rate").asc(), "state_code", "district_code").limit(k)
+    # the window numbers only the k rows left after the limit
     w = Window.orderBy(F.col("hit_rate").asc(), "state_code", "district_code")
     return top.withColumn("rank", F.row_number().over(w)).select("rank", *_RATE_COLS)
 
@@ -210,6 +213,7 @@ def lowest_hit_rates(rates: DataFrame, k: int = 10) -> DataFrame:
 def highest_hit_rates(rates: DataFrame, k: int = 10) -> DataFrame:
     order = [F.col("hit_rate").desc(), F.col("state_code").desc(), F.col("district_code").desc()]
     top = rates.orderBy(*order).limit(k)
+    # the window numbers only the k rows left after the limit
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select("rank", *_RATE_COLS)
 
 
@@ -236,6 +240,7 @@ def failing_rows(keyed: DataFrame, k: int = 5) -> DataFrame:
     bad = keyed.filter(iso_unparsed(*DATE_PARTS))
     n = bad.agg(F.count(F.lit(1)).alias("n_failing"))
     first = bad.select("row_id", "year", "month", "day").orderBy("row_id").limit(k)
+    # ``n`` is a one-row count attached to the k rows
     return first.crossJoin(F.broadcast(n))
 
 

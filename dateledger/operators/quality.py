@@ -46,6 +46,7 @@ def label_checks(labelled: DataFrame, missing: DataFrame | None = None) -> DataF
     )
     if missing is not None:
         per_entity = missing.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("entity_rows"))
+        # a one-row aggregate beside a one-row aggregate
         agg = agg.drop("entity_rows").crossJoin(F.broadcast(per_entity))
     rest = F.col("total") - F.col("ones") - F.col("zeros") - F.col("miss")
     return one_row_checks(agg, [
