@@ -34,9 +34,10 @@ def same(got_df, want_rows):
     assert got == want
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    """The sf0.01 tables, and their small copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +75,9 @@ def test_outcome_rule_order(spark, folder, responses):
         n_bytes = None if html is None else len(html.encode("utf-8"))
         if err is not None:
             out = "network_error" if any(w in err.lower() for w in words) else "unexpected_error"
+        elif html is None:
+            # no page and no error: nothing to classify, counted as an empty answer
+            out = "no_cards"
         elif n_bytes < 1000:
             out = "small"
         else:
@@ -123,12 +127,15 @@ def test_best_ratio_match_and_plan(spark, folder):
     best = {}
     for p, state, norm, _ in sources:
         last_code = dict(pool[state])
-        top = None
+        top = (None, None)
         for cand, _ in pool[state]:
+            if cand is None:
+                # a code book row without a name is never the closest name
+                continue
             score = 1.0 if norm == cand == "" else difflib.SequenceMatcher(None, norm, cand, autojunk=False).ratio()
-            if top is None or score > top[1]:
+            if top[1] is None or score > top[1]:
                 top = (cand, score)
-        best[p] = (p, state, norm, top[0], last_code[top[0]], top[1])
+        best[p] = (p, state, norm, top[0], last_code.get(top[0]), top[1])
     same(reconcile.fuzzy_best_match_ratio(spark, folder), best.values())
 
     rules = pd.read_parquet(f"{folder}/name_rules.parquet")
@@ -140,7 +147,7 @@ def test_best_ratio_match_and_plan(spark, folder):
             continue
         if (state, norm) in alias:
             plan.append((p, state, norm, alias[(state, norm)], 1.0, "alias", folder_path))
-        elif best[p][5] >= 0.80:
+        elif best[p][5] is not None and best[p][5] >= 0.80:
             plan.append((p, state, norm, best[p][4], best[p][5], "exact" if best[p][5] == 1.0 else "fuzzy",
                          folder_path))
     targets = Counter(f"{fp}/{code}.csv" for _, _, _, code, _, _, fp in plan)
