@@ -244,16 +244,30 @@ def failing_rows(keyed: DataFrame, k: int = 5) -> DataFrame:
     return first.crossJoin(F.broadcast(n))
 
 
-def entity_date_stats(date_rows: DataFrame) -> DataFrame:
-    """Per path: stored rows, distinct dates, year span, five smallest ISO dates."""
+def entity_date_stats(date_rows: DataFrame, first: int = 5) -> DataFrame:
+    """Per path: stored rows, distinct dates, year span, ``first`` smallest ISO dates.
+
+    The smallest dates are ranked per path with ``row_number() <= first``, which
+    Spark limits per group before the shuffle: no path's whole date set is ever
+    gathered, and a file holding a large share of rows sends at most ``first``
+    rows per task.
+    """
     d = stored_iso(date_rows)
-    return d.groupBy("path").agg(
+    stats = d.groupBy("path").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.struct("year", "month_num", "day")).alias("n_dates"),
         F.min("year").alias("min_year"),
         F.max("year").alias("max_year"),
-        F.slice(F.array_sort(F.collect_set("iso_date")), 1, 5).alias("first_dates"),
     )
+    dates = d.filter(F.col("iso_date").isNotNull()).select("path", "iso_date").distinct()
+    w = Window.partitionBy("path").orderBy("iso_date")
+    smallest = dates.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= first)
+    firsts = smallest.groupBy("path").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_rn", "iso_date"))), lambda x: x["iso_date"])
+        .alias("first_dates"))
+    out = stats.join(firsts, "path", "left")
+    return out.select("path", "rows", "n_dates", "min_year", "max_year",
+                      F.coalesce("first_dates", F.array().cast("array<string>")).alias("first_dates"))
 
 
 def spot_check_sample(labelled: DataFrame, date_rows: DataFrame, n: int = 10, seed: int = 42,
