@@ -46,8 +46,18 @@ MAX_FREQUENT = 65_536
 
 
 def group_counts(shingles: np.ndarray) -> np.ndarray:
-    """The point of a set: how many of its shingles fall into each hash group."""
-    return np.bincount((shingles & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS).astype(np.int32)
+    """The point of a set: how many of its shingles fall into each hash group.
+
+    The number of groups, a power of two, grows with the set, so that long
+    unrelated sets stay apart; sets that can link differ by a factor of two at most.
+    """
+    groups = max(GROUPS, 1 << (len(shingles) // 4).bit_length())
+    return np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.int32)
+
+
+def fold(point: np.ndarray, groups: int) -> np.ndarray:
+    """The same point with fewer groups."""
+    return point.reshape(-1, groups).sum(axis=0)
 
 
 def among(values: np.ndarray, pool: np.ndarray) -> np.ndarray:
@@ -87,7 +97,30 @@ class CountTree:
         return self.order[at]
 
 
-def link_groups(points: np.ndarray, percent: int, sets: list[np.ndarray] | None = None,
+class PointIndex:
+    """One R-tree for each number of groups, over the points with that many groups or twice as many."""
+
+    def __init__(self, points: list[np.ndarray], percent: int):
+        self.points = points
+        self.groups = np.array([len(p) for p in points])
+        self.trees = {}
+        for g in np.unique(self.groups).tolist():
+            rows = np.flatnonzero((self.groups == g) | (self.groups == 2 * g))
+            self.trees[g] = rows, CountTree(np.array([fold(points[r], g) for r in rows]), percent)
+
+    def search(self, row: int) -> np.ndarray:
+        """Rows that may link with ``row``."""
+        point, g = self.points[row], len(self.points[row])
+        rows, tree = self.trees[g]
+        near = rows[tree.search(point)]
+        if g // 2 in self.trees:
+            rows, tree = self.trees[g // 2]
+            less = rows[tree.search(fold(point, g // 2))]
+            near = np.concatenate([near, less[self.groups[less] < g]])
+        return near
+
+
+def link_groups(points: list[np.ndarray], percent: int, sets: list[np.ndarray] | None = None,
                 known: np.ndarray | None = None) -> np.ndarray:
     """Label the rows by connected group; the label is the group's first row.
 
@@ -97,7 +130,7 @@ def link_groups(points: np.ndarray, percent: int, sets: list[np.ndarray] | None
     not reached yet, so a dense group costs far fewer comparisons than its pairs.
     """
     n = len(points)
-    tree = CountTree(points, percent)
+    index = PointIndex(points, percent)
     label = np.full(n, -1)
     for first in range(n):
         if label[first] >= 0:
@@ -110,7 +143,7 @@ def link_groups(points: np.ndarray, percent: int, sets: list[np.ndarray] | None
             if known is not None:
                 found.append(np.flatnonzero((known == known[row]) & (label < 0)))
                 label[found[0]] = first
-            near = tree.search(points[row])
+            near = index.search(row)
             near = near[label[near] < 0]
             if sets is not None and len(near):
                 lengths = np.array([len(sets[i]) for i in near])
@@ -211,7 +244,7 @@ def possible_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFram
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in runs(batches, ["shingle"]):
             nodes = block["node"].to_numpy()
-            points = np.array(block["counts"].to_pylist())
+            points = [c.values.to_numpy() for c in block["counts"].combine_chunks()]
             label = link_groups(points, percent)
             yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[label])], ["a", "b"])
 
@@ -227,7 +260,7 @@ def _link_tiles(rows: DataFrame, percent: int) -> DataFrame:
         for tile in runs(batches, ["family", "tile"]):
             nodes, known = tile["node"].to_numpy(), tile["known"].to_numpy()
             sets = [shingle_set(t) for t in tile["text"].to_pylist()]
-            label = link_groups(np.array([group_counts(s) for s in sets]), percent, sets, known)
+            label = link_groups([group_counts(s) for s in sets], percent, sets, known)
             yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[label])], ["node", "root"])
 
     return (rows.select("family", "tile", "node", "known", "text").repartition("family", "tile")
