@@ -224,20 +224,46 @@ def shared_shingles(documents: DataFrame, frequent: np.ndarray, percent: int) ->
             .filter("node <> first and node <> before").drop("before"))
 
 
-def _distinct_blocks(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Blocks of different membership: ``shingle, node`` of small ones and ``shingle, first`` of large ones."""
-    blocks = shared.groupBy("shingle").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor("node").alias("mix"), F.first("first").alias("first"))
-    one = blocks.groupBy("n", "mix", "first").agg(F.min("shingle").alias("shingle"))
-    return one.filter(F.col("n") < BLOCK), one.filter(F.col("n") >= BLOCK)
+def _near_first(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Edges ``a, b`` from sets to the first set of their blocks, where the bound allows a link."""
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            pairs = zip(*([c.values.to_numpy() for c in b.column(k)] for k in (2, 3)))
+            can = [len(PointIndex([x, y], percent).search(0)) > 1 for x, y in pairs]
+            yield b.select([0, 1]).filter(pa.array(can, pa.bool_()))
+
+    points = sets.select("node", "counts")
+    return (shared.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+            .join(points.toDF("a", "counts_a"), "a").join(points.toDF("b", "counts_b"), "b")
+            .select("a", "b", "counts_a", "counts_b").mapInArrow(bounded, "a long, b long"))
+
+
+def _open_blocks(shared: DataFrame, near: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Blocks of different membership that ``near`` (``node, root``) leaves in several parts.
+
+    Returns ``shingle, first`` of small and of large blocks.
+    """
+    part = F.coalesce("root", "node")
+    parts = (shared.select("shingle", "node", "first").union(
+        shared.select("shingle", F.col("first").alias("node"), "first").distinct())
+        .join(near, "node", "left"))
+    blocks = parts.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor("node").alias("mix"), F.min("first").alias("first"),
+        F.min(part).alias("least"), F.max(part).alias("most")).filter("least <> most")
+    one = save_table(blocks.groupBy("n", "mix", "first").agg(F.min("shingle").alias("shingle")), "blocks")
+    return (one.filter(F.col("n") <= BLOCK).select("shingle", "first"),
+            one.filter(F.col("n") > BLOCK).select("shingle", "first"))
 
 
 def possible_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Edges ``a, b`` that connect all sets of a block that can link, by the bound of their points.
 
-    Blocks beyond ``BLOCK`` sets are connected whole, without gathering them.
+    Each set is first tried against the first one of its blocks, which settles
+    most blocks.  The rest are searched as a whole; those beyond ``BLOCK`` sets
+    are connected without gathering them.
     """
-    small, large = (save_table(x, "blocks") for x in _distinct_blocks(shared))
+    direct = save_table(_near_first(shared, sets, percent), "near-first")
+    small, large = _open_blocks(shared, components(direct))
     members = shared.join(small.select("shingle"), "shingle").select("shingle", "node").union(
         small.select("shingle", F.col("first").alias("node")))
 
@@ -251,7 +277,7 @@ def possible_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFram
     near = (members.join(sets.select("node", "counts"), "node").select("shingle", "node", "counts")
             .repartition("shingle").sortWithinPartitions("shingle").mapInArrow(connect, "a long, b long"))
     far = shared.join(large.select("shingle"), "shingle").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    return near.filter("a <> b").union(far).distinct()
+    return near.filter("a <> b").union(far).union(direct).distinct()
 
 
 def _link_tiles(rows: DataFrame, percent: int) -> DataFrame:

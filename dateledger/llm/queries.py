@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dateledger.llm import byte_bpe, decontaminate, line_dedup, ngram_join, quality_rules
+from dateledger.llm import (
+    byte_bpe, decontaminate, importance, line_dedup, ngram_join, quality_rules, surrogates, toxicity, warc)
 from dateledger.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -21,6 +22,31 @@ def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
+#: Key of the surrogates where the environment variable ``SURROGATE_KEY`` names none.
+DEFAULT_KEY = "dateledger"
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw documents by how much they look like those labelled good."""
+    return importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labels outside the held-out fold."""
+    return toxicity.toxicity_report(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def surrogate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with surrogates in place of personal data."""
+    key = os.environ.get("SURROGATE_KEY", DEFAULT_KEY)
+    return surrogates.replace_personal_data(read_table(spark, folder, "documents"), key)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives and read every record back."""
+    return warc.archive_round_trip(read_table(spark, folder, "pages"))
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again; return token counts and digests of ids and bytes."""
     return byte_bpe.round_trip(read_table(spark, folder, "documents"), rank_file()).select(
