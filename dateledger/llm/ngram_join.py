@@ -38,10 +38,10 @@ from dateledger.llm.components import components
 
 GROUPS = 32
 LEAF = 16
-TILE = 128
+TILE = 192
 BLOCK = 256
 VISITORS = 8
-FREQUENT_SHARE = 0.001
+FREQUENT_SHARE = 0.0003
 MAX_FREQUENT = 65_536
 
 
@@ -50,14 +50,18 @@ def group_counts(shingles: np.ndarray) -> np.ndarray:
 
     The number of groups, a power of two, grows with the set, so that long
     unrelated sets stay apart; sets that can link differ by a factor of two at most.
+    A group holds four shingles or fewer on average, so a byte is enough for its count.
     """
     groups = max(GROUPS, 1 << (len(shingles) // 4).bit_length())
-    return np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.int32)
+    counts = np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
+    if counts.max(initial=0) > 255:
+        raise OverflowError("too many shingles share a hash group")
+    return counts.astype(np.uint8)
 
 
 def fold(point: np.ndarray, groups: int) -> np.ndarray:
     """The same point with fewer groups."""
-    return point.reshape(-1, groups).sum(axis=0)
+    return point.reshape(-1, groups).sum(axis=0, dtype=np.int64)
 
 
 def among(values: np.ndarray, pool: np.ndarray) -> np.ndarray:
@@ -166,7 +170,7 @@ def index_sets(documents: DataFrame) -> DataFrame:
 
     ``node`` is the hash of the set (null if empty), ``counts`` its point.
     """
-    schema = "doc_id long, n_shingles long, node long, counts array<int>, shingle long, docs long"
+    schema = "doc_id long, n_shingles long, node long, counts binary, shingle long, docs long"
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -180,7 +184,7 @@ def index_sets(documents: DataFrame) -> DataFrame:
                 pa.concat_arrays([b.column(0).cast(pa.int64()), pa.nulls(m, pa.int64())]),
                 pa.array([*map(len, sets), *[None] * m], pa.int64()),
                 pa.array([*nodes, *[None] * m], pa.int64()),
-                pa.array([*(group_counts(s) for s in sets), *[None] * m], pa.list_(pa.int32())),
+                pa.array([*(group_counts(s).tobytes() for s in sets), *[None] * m], pa.binary()),
                 pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(shingles[often].view(np.int64))]),
                 pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(docs[often])]),
             ]
@@ -194,7 +198,7 @@ def frequent_shingles(indexed: DataFrame) -> np.ndarray:
 
     They only order the shingles; any list gives the same links.
     """
-    least = max(30, int(indexed.filter("shingle is null").count() * FREQUENT_SHARE))
+    least = max(10, int(indexed.filter("shingle is null").count() * FREQUENT_SHARE))
     rows = (indexed.filter("shingle is not null").groupBy("shingle").agg(F.sum("docs").alias("docs"))
             .filter(F.col("docs") >= least).orderBy(F.desc("docs"), "shingle").limit(MAX_FREQUENT).collect())
     return np.sort(np.array([r[0] for r in rows], np.int64).view(np.uint64))
@@ -224,60 +228,34 @@ def shared_shingles(documents: DataFrame, frequent: np.ndarray, percent: int) ->
             .filter("node <> first and node <> before").drop("before"))
 
 
-def _near_first(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Edges ``a, b`` from sets to the first set of their blocks, where the bound allows a link."""
-    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            pairs = zip(*([c.values.to_numpy() for c in b.column(k)] for k in (2, 3)))
-            can = [len(PointIndex([x, y], percent).search(0)) > 1 for x, y in pairs]
-            yield b.select([0, 1]).filter(pa.array(can, pa.bool_()))
-
-    points = sets.select("node", "counts")
-    return (shared.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-            .join(points.toDF("a", "counts_a"), "a").join(points.toDF("b", "counts_b"), "b")
-            .select("a", "b", "counts_a", "counts_b").mapInArrow(bounded, "a long, b long"))
-
-
-def _open_blocks(shared: DataFrame, near: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Blocks of different membership that ``near`` (``node, root``) leaves in several parts.
-
-    Returns ``shingle, first`` of small and of large blocks.
-    """
-    part = F.coalesce("root", "node")
-    parts = (shared.select("shingle", "node", "first").union(
-        shared.select("shingle", F.col("first").alias("node"), "first").distinct())
-        .join(near, "node", "left"))
-    blocks = parts.groupBy("shingle").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor("node").alias("mix"), F.min("first").alias("first"),
-        F.min(part).alias("least"), F.max(part).alias("most")).filter("least <> most")
-    one = save_table(blocks.groupBy("n", "mix", "first").agg(F.min("shingle").alias("shingle")), "blocks")
-    return (one.filter(F.col("n") <= BLOCK).select("shingle", "first"),
-            one.filter(F.col("n") > BLOCK).select("shingle", "first"))
+def _distinct_blocks(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Blocks of different membership: ``shingle, node`` of small ones and ``shingle, first`` of large ones."""
+    blocks = shared.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor("node").alias("mix"), F.first("first").alias("first"))
+    one = blocks.groupBy("n", "mix", "first").agg(F.min("shingle").alias("shingle"))
+    return one.filter(F.col("n") < BLOCK), one.filter(F.col("n") >= BLOCK)
 
 
 def possible_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Edges ``a, b`` that connect all sets of a block that can link, by the bound of their points.
 
-    Each set is first tried against the first one of its blocks, which settles
-    most blocks.  The rest are searched as a whole; those beyond ``BLOCK`` sets
-    are connected without gathering them.
+    Blocks beyond ``BLOCK`` sets are connected whole, without gathering them.
     """
-    direct = save_table(_near_first(shared, sets, percent), "near-first")
-    small, large = _open_blocks(shared, components(direct))
+    small, large = (save_table(x, "blocks") for x in _distinct_blocks(shared))
     members = shared.join(small.select("shingle"), "shingle").select("shingle", "node").union(
         small.select("shingle", F.col("first").alias("node")))
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in runs(batches, ["shingle"]):
             nodes = block["node"].to_numpy()
-            points = [c.values.to_numpy() for c in block["counts"].combine_chunks()]
+            points = [np.frombuffer(c, np.uint8) for c in block["counts"].to_pylist()]
             label = link_groups(points, percent)
             yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[label])], ["a", "b"])
 
     near = (members.join(sets.select("node", "counts"), "node").select("shingle", "node", "counts")
             .repartition("shingle").sortWithinPartitions("shingle").mapInArrow(connect, "a long, b long"))
     far = shared.join(large.select("shingle"), "shingle").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    return near.filter("a <> b").union(far).union(direct).distinct()
+    return near.filter("a <> b").union(far).distinct()
 
 
 def _link_tiles(rows: DataFrame, percent: int) -> DataFrame:

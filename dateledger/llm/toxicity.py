@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TRAINING_ROWS = 5_000
+TRAINING_ROWS = 3_000
 LANDMARKS = 224
 FEATURES = 1 << 12
 LETTERS = 12
@@ -150,7 +150,8 @@ def fit(texts: list[str | None], toxic: list[int]) -> Model:
     root = vectors @ np.diag(1 / np.sqrt(np.maximum(values, 1e-2))) @ vectors.T
 
     row, strong = {w: i for i, w in enumerate(held)}, set(marked)
-    vectors = model.kernel(list(held)) @ root.astype(np.float32)
+    every, narrow = list(held), root.astype(np.float32)
+    vectors = np.concatenate([model.kernel(every[i:i + 4096]) @ narrow for i in range(0, len(every), 4096)])
     value = np.array([max(odds[w], 0) for w in held])
     value[[i for w, i in row.items() if w not in strong]] = 0
     split_rows = [[np.array([row[w] for w in s]) for s in t] or [np.array([], int)] for t in split]
