@@ -36,7 +36,7 @@ _NAMES = "|".join(n for names in FIRST_NAMES for n in names)
 ENTITY = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<secret>\b(?:[0-9a-f]{32,}|[0-9A-F]{32,})\b)"
-    r"|(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]))"
+    r"|(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))"
     r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d))"
     r"|(?P<number>(?<![\w.,-])\d{3}-\d{2}-\d{4}(?![\w-])|(?<![\w.,-])(?:\d[ -]?){12,18}\d(?![\w-]))"
     rf"|(?P<name>\b(?:{_NAMES})(?: [A-ZА-Я][a-zа-я]+)?\b)")
