@@ -42,10 +42,12 @@ def month_number(c: Column | str) -> Column:
 def whole_number(c: Column | str) -> Column:
     """Whole part of a number written as text: ``'1998.0'`` -> 1998, ``'5.9'`` -> 5.
 
-    Text that is not a number, NaN, infinities and values outside int give null.
+    Only plain decimal text is a number: ``'5d'``, ``'0x1p3'`` and ``'NaN'`` give
+    null, as do values outside int.
     """
-    d = strip_blanks(c).try_cast("double")
-    return F.when(~F.isnan(d), d.try_cast("int"))
+    text = strip_blanks(c)
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
+                  text.try_cast("double").try_cast("int"))
 
 
 def iso_from_parts(year: Column | str, month: Column | str, day: Column | str) -> Column:

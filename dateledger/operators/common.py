@@ -46,7 +46,9 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     A window without a partition key would move every row into one task.  Here
     the rows are range-partitioned on the order, sorted inside each partition
     and numbered locally; a tiny table of per-partition counts gives each
-    partition its offset.  ``order`` must be a total order (ties broken by
+    partition its offset.  Range boundaries are sampled anew whenever the split
+    runs, so the split rows are kept in the checkpoint folder and both the rows
+    and the counts come from that one copy.  ``order`` must be a total order (ties broken by
     keys) for the result to be deterministic.
     """
     spark = df.sparkSession
@@ -57,7 +59,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    ranged = ranged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    ranged = materialize(ranged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # one row per partition of the range split: this window is tiny
     offsets = counts.select(

@@ -14,7 +14,6 @@ instead of piling onto the null key's task.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -34,25 +33,16 @@ from dateledger.functions.paths import coded_path
 from dateledger.operators.common import bounded_broadcast, global_rank
 
 
-def find_column(columns: Sequence[str], pattern: str) -> str | None:
-    """First column whose name matches ``pattern`` (case-insensitive search)."""
-    return next((c for c in columns if re.search(pattern, c, re.I)), None)
+#: Columns of a fact table that hold each part of its key.
+FACT_COLUMNS = {"state": "state", "district": "district", "year": "year", "month": "month", "day": "day"}
 
 
-def resolve_fact_columns(df: DataFrame) -> dict[str, str]:
-    """Locate the state, district, year, month and day columns of a fact table."""
-    cols = df.columns
-    state = find_column(cols, r"state")
-    district = find_column(cols, r"district")
-    if not state or not district:
-        raise ValueError("fact table needs a state and a district column")
-    out = {"state": state, "district": district}
-    for part, pattern in (("year", r"year"), ("month", r"month"), ("day", r"(^day$|date_)")):
-        found = find_column(cols, pattern)
-        if not found:
-            raise ValueError(f"fact table has no {part} column")
-        out[part] = found
-    return out
+def fact_columns(df: DataFrame, names: dict[str, str] | None = None) -> dict[str, str]:
+    """``FACT_COLUMNS`` with the given names in place; an error tells which of them the table lacks."""
+    used = FACT_COLUMNS | (names or {})
+    if lacking := sorted(set(used.values()) - set(df.columns)):
+        raise ValueError(f"fact table has no column {', '.join(lacking)}")
+    return used
 
 
 def with_codes(df: DataFrame, state: str = "state", district: str = "district") -> DataFrame:
@@ -68,7 +58,7 @@ def with_fact_keys(df: DataFrame, cols: dict[str, str] | None = None, keep_parts
     With ``keep_parts`` the parsed ``year_num``, ``month_num`` and ``day_num``
     are kept too (after ``district_code``).
     """
-    c = cols or resolve_fact_columns(df)
+    c = fact_columns(df, cols)
     coded = df.withColumns({"state_code": pad_code(c["state"]), "district_code": pad_code(c["district"])})
     return with_iso_date(coded, c["year"], c["month"], c["day"], parts=DATE_PARTS if keep_parts else None)
 
@@ -111,7 +101,7 @@ def label_facts(facts: DataFrame, inventory: DataFrame, date_rows: DataFrame,
     keyed = keyed.withColumn(
         "_k",
         F.when(can_hit, F.concat(F.col("_path"), F.lit("|"), F.col("iso_date")))
-        .otherwise(F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string"))),
+        .otherwise(F.concat(F.lit("\u0000"), F.xxhash64(*facts.columns).cast("string"))),
     )
     dates = listed_dates(date_rows).select(
         F.concat("path", F.lit("|"), "iso_date").alias("_k")

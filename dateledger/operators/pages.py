@@ -14,7 +14,7 @@ from dateledger.operators.streaks import streak_scan
 from dateledger.sources.pages import parse_pages
 
 # Card title: a word, blanks, one or two digits, a comma, optional blanks, four digits.
-TITLE_PATTERN = r"(?U)^(\w+)\s+(\d{1,2}),\s*(\d{4})"
+TITLE_PATTERN = r"(?U)^(\w+)\s+([0-9]{1,2}),\s*([0-9]{4})"
 # Status keywords: every group must contain a match (plain lower-case substrings).
 KEYWORDS_A = [["auspicious", "shubh"], ["marriage", "wedding", "vivah"], ["muhurat", "muhurta"]]
 KEYWORDS_B = [["marriage", "vivah", "wedding"], ["muhurat", "muhurta"]]
@@ -27,7 +27,10 @@ SMALL_PAGE_BYTES = 1000
 DEBUG_PAGE_BYTES = 5000
 
 TITLE_RE = r"(?is)<title(?:\s[^>]*)?>(.*?)</title>"
-LINK_RE = r"(?is)<a\s[^>]*?\bhref\s*=\s*\"([^\"]*)\""
+# An attribute value in double quotes, single quotes or none.
+_VALUE = r"""(?:"[^"]*"|'[^']*'|[^\s"'>]+)"""
+# The href value of an a element, quotes included; other attributes before it are passed over whole.
+LINK_RE = rf"(?is)<a(?:\s+(?!href\s*=)[^\s=>\"']+(?:\s*=\s*{_VALUE})?)*\s+href\s*=\s*({_VALUE})"
 
 
 def _status(card: Column, variant: str) -> Column:
@@ -87,7 +90,7 @@ def with_outcomes(pages: DataFrame) -> DataFrame:
         .when(F.size("_p.cards") > 0, "cards")
         .when(low.contains("cloudflare"), "challenge")
         .when(low.contains("please verify"), "verification")
-        .when(~F.col("_p.has_container"), "no_container")
+        .when(~F.coalesce("_p.has_container", F.lit(False)), "no_container")
         .otherwise("no_cards")
     )
     debug = F.coalesce(
@@ -148,7 +151,8 @@ def page_titles(pages: DataFrame) -> DataFrame:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    links = F.regexp_extract_all("html", F.lit(LINK_RE), 1)
+    quoted = F.regexp_extract_all("html", F.lit(LINK_RE), 1)
+    links = F.transform(quoted, lambda v: F.regexp_replace(v, r"""(?s)^(["'])(.*)\1$""", "$2"))
     return pages.filter(F.col("html").isNotNull()).select(
         "response_id", F.posexplode(links).alias("pos", "href")
     ).select("response_id", (F.col("pos") + 1).cast("int").alias("pos"), "href")
@@ -174,9 +178,13 @@ def response_streaks(pages: DataFrame, limit: int = config.STREAK_LIMIT,
     d = with_outcomes(pages.select("response_id", "session", "seq", "html", "error"))
     # the scan reads its input twice (rows and per-chunk summaries): keep the
     # parsed classes, a few bytes per response, instead of parsing twice
-    d = materialize(d.select("response_id", "session", "seq", "class"))
+    return class_streaks(materialize(d.select("response_id", "session", "seq", "class")), limit, chunk_rows)
+
+
+def class_streaks(classes: DataFrame, limit: int = config.STREAK_LIMIT, chunk_rows: int = 100_000) -> DataFrame:
+    """Streaks from the classes of responses (``response_id, session, seq, class``)."""
     s = streak_scan(
-        d, ["session"], F.floor(F.col("seq") / chunk_rows), [F.col("seq"), F.col("response_id")],
+        classes, ["session"], F.floor(F.col("seq") / chunk_rows), [F.col("seq"), F.col("response_id")],
         add=F.col("class") == "bad", reset=F.col("class") == "good",
     )
     return s.select("response_id", "session", "seq", "streak", (F.col("streak") >= limit).alias("alert"))

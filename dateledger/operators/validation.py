@@ -80,7 +80,7 @@ def check_percentages(checked: DataFrame) -> DataFrame:
     out = agg.select("rows", F.inline(F.array(*structs)))
     return out.select(
         "check", "passing", "rows",
-        (100.0 * F.col("passing").cast("double") / F.col("rows").cast("double")).alias("pct"))
+        F.try_divide(100.0 * F.col("passing").cast("double"), F.col("rows").cast("double")).alias("pct"))
 
 
 def failed_checks(checked: DataFrame) -> DataFrame:

@@ -43,4 +43,4 @@ def stream_streak_alerts(spark: SparkSession, folder: str, run_dir: str | None =
     """Live bad-response streaks per fetch session over a stream of responses; returns every response's streak."""
     run = run_dir or new_run_dir(spark, "streaks")
     jobs.streak_alerts(spark, _stream(spark, folder, "page_responses"), f"{run}/out", f"{run}/checkpoint", limit)
-    return spark.read.parquet(f"{run}/out")
+    return jobs.read_streaks(spark, f"{run}/out", limit)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,10 +89,9 @@ def read_date_store(spark: SparkSession, root: str) -> DataFrame:
         .option("pathGlobFilter", "*.csv")
         .csv(root)
     )
-    base = os.path.dirname(os.path.abspath(root).rstrip("/"))
     # _metadata.file_path is URI-encoded; a literal '+' must survive decoding.
     full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    rel = F.regexp_replace(full, "^.*?" + _re_escape(base) + "/", "")
+    rel = _below_parent(full, root)
     return df.select(
         rel.alias("path"),
         strip_blanks("year").try_cast("int").alias("year"),
@@ -104,7 +103,6 @@ def read_date_store(spark: SparkSession, root: str) -> DataFrame:
 def list_date_store(spark: SparkSession, root: str) -> DataFrame:
     """Listing of every ``*.csv`` file under ``root`` (header-only files included):
     ``path`` relative to the parent of ``root``, ``length``, ``modification_time``."""
-    base = os.path.dirname(os.path.abspath(root).rstrip("/"))
     df = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
@@ -112,13 +110,13 @@ def list_date_store(spark: SparkSession, root: str) -> DataFrame:
         .load(root)
         .select("path", "length", "modificationTime")
     )
-    rel = F.regexp_replace(F.col("path"), "^.*?" + _re_escape(base) + "/", "")
+    rel = _below_parent(F.col("path"), root)
     return df.select(rel.alias("path"), "length", F.col("modificationTime").alias("modification_time"))
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Completion ledger: one id per line -> distinct trimmed non-empty ids."""
-    ids = F.trim(F.col("value"))
+    ids = strip_blanks("value")
     return spark.read.text(path).select(ids.alias("geoname_id")).filter("geoname_id <> ''").distinct()
 
 
@@ -130,6 +128,15 @@ def read_summary_json(spark: SparkSession, path: str) -> DataFrame:
     return doc.select(F.explode(m).alias("key", "count"))
 
 
+def _below_parent(path: Column, root: str) -> Column:
+    """``path`` relative to the parent of ``root``, which may be a plain path or a URI of any scheme."""
+    _, scheme, rest = root.rpartition("://")
+    base = "/" + rest.partition("/")[2] if scheme else root if root.startswith("/") else os.path.abspath(root)
+    if root.startswith("file:/") and not scheme:
+        base = root.removeprefix("file:")
+    return F.regexp_replace(path, "^.*?" + _re_escape(os.path.dirname(os.path.normpath(base)).rstrip("/")) + "/", "")
+
+
 def _re_escape(s: str) -> str:
     out = []
     for ch in s:

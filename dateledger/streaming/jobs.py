@@ -9,25 +9,20 @@
 * :func:`page_records` - distinct record dates per district from a stream of
   fetched pages, with the number of responses that gave them; running counts in
   the stream's state, updated keys logged per batch id.
-* :func:`streak_alerts` - live bad-response streaks per fetch session with
-  ``applyInPandasWithState``: rows that arrive early wait in the session state
-  until the rows before them (by ``seq``) have arrived, so the result equals the
-  batch computation whatever the batching.
+* :func:`streak_alerts` - live bad-response streaks per fetch session: response
+  classes are landed batch by batch and scanned in chunks, so gaps and late rows
+  give the same result as the batch computation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dateledger import config
 from dateledger.functions.dates import month_name_number
 from dateledger.functions.paths import path_folder, path_stem
-from dateledger.operators.pages import stream_card_keys, with_outcomes
+from dateledger.operators.pages import class_streaks, stream_card_keys, with_outcomes
 from dateledger.streaming.runtime import path_exists, run_to_end, table_stream
 
 DATE_KEYS = ["path", "year", "month_num", "day"]
@@ -139,67 +134,29 @@ def read_record_log(spark: SparkSession, log: str) -> DataFrame:
 
 # --- streak detection with session state ----------------------------------------
 
-STREAK_OUT = "response_id long, session string, seq long, streak long, alert boolean"
-STREAK_STATE = ("next_seq long, streak long, "
-                "p_id array<long>, p_seq array<long>, p_class array<string>")
-
-
-def _streak_fn(limit: int):
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (session,) = key
-        if state.exists:
-            next_seq, streak, p_id, p_seq, p_class = state.get
-            pending = pd.DataFrame({"response_id": list(p_id), "seq": list(p_seq), "class": list(p_class)})
-        else:
-            next_seq, streak = 1, 0
-            pending = pd.DataFrame({"response_id": [], "seq": [], "class": []})
-        parts = [pending] + [b[["response_id", "seq", "class"]] for b in batches]
-        rows = pd.concat(parts, ignore_index=True)
-        rows = rows.astype({"response_id": "int64", "seq": "int64"}).sort_values(["seq", "response_id"])
-        out_id, out_seq, out_streak = [], [], []
-        waiting = []
-        for rid, seq, cls in rows.itertuples(index=False):
-            if seq > next_seq:
-                waiting.append((rid, seq, cls))
-                continue
-            if cls == "good":
-                streak = 0
-            elif cls == "bad":
-                streak += 1
-            out_id.append(rid)
-            out_seq.append(seq)
-            out_streak.append(streak)
-            next_seq = max(next_seq, seq + 1)
-            # rows queued earlier may now be next in line
-            while waiting and waiting[0][1] <= next_seq:
-                w_id, w_seq, w_cls = waiting.pop(0)
-                if w_cls == "good":
-                    streak = 0
-                elif w_cls == "bad":
-                    streak += 1
-                out_id.append(w_id)
-                out_seq.append(w_seq)
-                out_streak.append(streak)
-                next_seq = max(next_seq, w_seq + 1)
-        state.update((
-            int(next_seq), int(streak),
-            [int(w[0]) for w in waiting], [int(w[1]) for w in waiting], [str(w[2]) for w in waiting],
-        ))
-        if out_id:
-            yield pd.DataFrame({
-                "response_id": out_id, "session": session, "seq": out_seq, "streak": out_streak,
-                "alert": [s >= limit for s in out_streak],
-            })
-
-    return fn
-
-
 def streak_alerts(spark: SparkSession, pages: DataFrame, out: str, checkpoint: str,
                   limit: int = config.STREAK_LIMIT) -> None:
+    """Land the class of every response in ``out/classes`` and, per batch, the alerts of its sessions in ``out/alerts``.
+
+    Late responses and gaps in ``seq`` need no state: a session's streaks are
+    computed from all of its landed classes.  A batch that runs again replaces
+    what it wrote.
+    """
     classes = with_outcomes(pages.select("response_id", "session", "seq", "html", "error")).select(
         "response_id", "session", "seq", "class")
-    streaks = classes.groupBy("session").applyInPandasWithState(
-        _streak_fn(limit), STREAK_OUT, STREAK_STATE, "append", GroupStateTimeout.NoTimeout)
-    q = (streaks.writeStream.outputMode("append").format("parquet").option("path", out)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+    def land(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/classes/batch={epoch}")
+        landed = spark.read.parquet(f"{out}/classes").drop("batch")
+        touched = spark.read.parquet(f"{out}/classes/batch={epoch}").select("session").distinct()
+        (class_streaks(landed.join(touched, "session", "left_semi"), limit).filter("alert")
+         .write.mode("overwrite").parquet(f"{out}/alerts/batch={epoch}"))
+
+    q = (classes.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
     run_to_end(q)
+
+
+def read_streaks(spark: SparkSession, out: str, limit: int = config.STREAK_LIMIT) -> DataFrame:
+    """The streak of every landed response."""
+    return class_streaks(spark.read.parquet(f"{out}/classes").drop("batch"), limit)

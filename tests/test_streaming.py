@@ -30,7 +30,7 @@ def test_streak_alerts_any_batching(spark, data_dir):
     scatter(spark, pages, f"{run}/in")
     stream = table_stream(spark, f"{run}/in", pages.schema, max_files=1)
     jobs.streak_alerts(spark, stream, f"{run}/out", f"{run}/ckpt", limit=3)
-    got = rows(spark.read.parquet(f"{run}/out"))
+    got = rows(jobs.read_streaks(spark, f"{run}/out", 3))
     want = rows(P.response_streaks(pages, 3))
     assert got == want
 
@@ -48,7 +48,7 @@ def test_page_records_any_batching(spark, data_dir):
 
 
 def test_ingest_dates_restart_and_rerun(spark, data_dir):
-    d = spark.read.parquet(os.path.join(data_dir, "sf0.01", "date_rows.parquet")).limit(3000)
+    d = spark.read.parquet(os.path.join(data_dir, "sf0.01", "date_rows.parquet"))
     d = spark.createDataFrame(d.collect(), d.schema)
     run = new_run_dir(spark, "test-ingest")
     scatter(spark, d, f"{run}/in", parts=3)
