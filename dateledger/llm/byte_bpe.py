@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import base64
 import struct
-from itertools import chain, islice
+from codecs import charmap_decode
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,14 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: One letter for each byte value.
 BYTE_CHARS = [chr(0x100 + b) for b in range(256)]
 
-CACHED_WORDS = 1_000_000
+#: UTF-8 never holds this byte, so it can part the matches; the model has no piece with its letter.
+BREAK = b"\xff"
+MODEL_CHARS = "".join(BYTE_CHARS[:255]) + "\x01"
+
+#: Matches that go to the model in one call.
+TOGETHER = 1000
+
+CACHED_WORDS = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -83,18 +90,32 @@ class Codec:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.matches = regex.compile(pattern).findall
         self.crosses = regex.compile(r"\s (?!\S)").search
-        self.to_chars = dict(enumerate(BYTE_CHARS))
-        to_byte = {c: b for b, c in enumerate(BYTE_CHARS)}
-        self.bytes = [bytes(map(to_byte.__getitem__, self.model.id_to_piece(i)))
-                      for i in range(self.model.get_piece_size() - 1)]
+        tokens = {c: bytes([b]) for b, c in enumerate(BYTE_CHARS)}
+        self.bytes = pa.array([b"".join(map(tokens.__getitem__, self.model.id_to_piece(i)))
+                               for i in range(self.model.get_piece_size() - 1)], pa.binary())
         self.seen: dict[str, bytes] = {}
 
+    def _split(self, part: str) -> list[str]:
+        """The matches of the pattern; a blank and letters are one match."""
+        return [part] if part[1:].isalpha() and part[0] == " " else self.matches(part)
+
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
-        """The ids of each part as 32-bit integers; every match of the pattern is encoded on its own."""
-        found = [self.matches(p) for p in parts]
-        chars = [m.encode().decode("latin-1").translate(self.to_chars) for ms in found for m in ms]
-        ids = iter(self.model.encode(chars, num_threads=1) if chars else [])
-        return [np.array(list(chain.from_iterable(islice(ids, len(ms)))), np.int32).tobytes() for ms in found]
+        """The ids of each part as 32-bit integers; every match of the pattern is encoded on its own.
+
+        Matches go to the model together, parted by a sign that no piece holds,
+        so no merge crosses it; it comes back as the unknown id.
+        """
+        found = [self._split(p) if p else [] for p in parts]
+        matches = [m.encode() for ms in found for m in ms]
+        unknown = self.model.get_piece_size() - 1
+        ids = np.array([i for at in range(0, len(matches), TOGETHER) for i in self.model.encode(
+            charmap_decode(BREAK.join(matches[at:at + TOGETHER]) + BREAK, "strict", MODEL_CHARS)[0])], np.int32)
+        is_break = ids == unknown
+        # where each match ends among the ids proper
+        ends = np.concatenate([[0], np.flatnonzero(is_break) - np.arange(len(matches))])
+        at = (4 * ends[np.cumsum([0, *map(len, found)])]).tolist()
+        whole = ids[~is_break].tobytes()
+        return [whole[a:b] for a, b in zip(at, at[1:])]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -111,8 +132,14 @@ class Codec:
         return [np.frombuffer(head + b"".join(map(self.seen.__getitem__, words)), np.int32)
                 for head, words in zip(self._encode_parts(heads), tails)]
 
-    def decode(self, ids: list[int] | None) -> bytes:
-        return b"".join(map(self.bytes.__getitem__, ids or ()))
+    def decode(self, rows: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that each list of ids stands for."""
+        tokens = self.bytes.take(rows.flatten())
+        starts = np.frombuffer(tokens.buffers()[1], np.int32)[tokens.offset:][:len(tokens) + 1] if len(tokens) else \
+            np.zeros(1, np.int32)
+        lengths = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        offsets = starts[np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)]
+        return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), tokens.buffers()[2]])
 
 
 _codecs: dict[int, Codec] = {}
@@ -152,8 +179,7 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def text(rows: pa.Array) -> pa.Array:
-            codec = _codec(shared)
-            return pa.array([codec.decode(r.as_py()) for r in rows], pa.binary())
+            return _codec(shared).decode(rows)
 
         return text(ids)
 
