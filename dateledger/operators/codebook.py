@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dateledger.functions.codes import digits_only, strip_blanks, zfill2
 from dateledger.functions.text import norm_name, report_name
-from dateledger.operators.common import bounded_broadcast, global_rank
+from dateledger.operators.common import global_rank
 from dateledger.sources.tables import order_cols
 
 
@@ -67,7 +67,7 @@ def unknown_pairs(keyed_facts: DataFrame, codes: DataFrame) -> DataFrame:
         .groupBy("state_code", "district_code")
         .agg(F.count(F.lit(1)).alias("fact_rows"))
     )
-    book = bounded_broadcast(codebook_pairs(codes))
+    book = codebook_pairs(codes)
     unknown = pairs.join(book, ["state_code", "district_code"], "left_anti")
     return global_rank(unknown, [F.col("state_code"), F.col("district_code")]).select(
         "state_code", "district_code", "fact_rows", "rank")

@@ -1,4 +1,4 @@
-"""Shared building blocks: size-checked broadcast and distributed global ranking."""
+"""Shared building blocks: kept copies, distributed global ranking and first rows."""
 
 from __future__ import annotations
 
@@ -7,21 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be sent to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Return ``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df``.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for the small
-    lookup tables it is meant for and stops early on a large one, which is then
-    joined by shuffle (adaptive execution may still pick a broadcast from the
-    measured size).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and return it read back.

@@ -15,7 +15,7 @@ from dateledger import config
 from dateledger.functions.codes import strip_blanks
 from dateledger.functions.dates import iso_from_parts, month_name_number
 from dateledger.functions.paths import is_two_digits, path_file_name, path_folder, path_gid, path_stem
-from dateledger.operators.common import bounded_broadcast, first_per_key
+from dateledger.operators.common import first_per_key
 from dateledger.sources.tables import order_cols
 
 
@@ -33,7 +33,7 @@ def _worklist_ids(worklist: DataFrame) -> DataFrame:
 
 def active_worklist(worklist: DataFrame, ledger: DataFrame, keep_order: bool = False) -> DataFrame:
     """Worklist rows with a non-empty id that the ledger does not hold (repeats kept)."""
-    done = bounded_broadcast(ledger.select(F.col("geoname_id").alias("_gid")))
+    done = ledger.select(F.col("geoname_id").alias("_gid"))
     rows = _worklist_ids(worklist).join(done, "_gid", "left_anti")
     extra = order_cols() if keep_order else []
     return rows.select("state", "district", F.col("_gid").alias("geoname_id"), *extra)
@@ -41,7 +41,7 @@ def active_worklist(worklist: DataFrame, ledger: DataFrame, keep_order: bool = F
 
 def progress_counts(worklist: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row: worklist rows with an id, those already done, those remaining."""
-    done = bounded_broadcast(ledger.select(F.col("geoname_id").alias("_gid")).withColumn("_done", F.lit(True)))
+    done = ledger.select(F.col("geoname_id").alias("_gid")).withColumn("_done", F.lit(True))
     marked = _worklist_ids(worklist).join(done, "_gid", "left")
     return marked.agg(
         F.count(F.lit(1)).alias("all_rows"),
@@ -80,9 +80,9 @@ def ledger_store_gaps(ledger: DataFrame, worklist: DataFrame, codebook: DataFram
     with_rows = date_rows.select("path").distinct().withColumn("_has_rows", F.lit(True))
     spelled = path_keys(inventory).filter(~F.col("coded") & F.col("gid").isNotNull()).select(
         F.col("gid").alias("geoname_id")).distinct().withColumn("_spelled", F.lit(True))
-    j = (districts.join(bounded_broadcast(listed), "path", "left")
+    j = (districts.join(listed, "path", "left")
          .join(with_rows, "path", "left")
-         .join(bounded_broadcast(spelled), "geoname_id", "left"))
+         .join(spelled, "geoname_id", "left"))
     status = (
         F.when(F.col("state").isNull(), "no_worklist_row")
         .when(F.col("district_code").isNull(), "no_code")
@@ -136,7 +136,7 @@ def summary_upsert(old: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 def summary_key_check(entries: DataFrame, worklist: DataFrame) -> DataFrame:
     """Summary keys that do not split into three parts or match no worklist district."""
-    wl = bounded_broadcast(
+    wl = (
         worklist.select("state", "district", strip_blanks("geoname_id").alias("gid")).distinct()
         .withColumn("_wl", F.lit(True))
     )
@@ -165,7 +165,7 @@ def summary_store_drift(entries: DataFrame, codebook: DataFrame, date_rows: Data
         F.col("state_name").alias("_s"), F.col("district_name").alias("_d"),
         "state_code", "district_code").distinct()
     keys = entries.select("key", "count", strip_blanks("state").alias("_s"), strip_blanks("district").alias("_d"))
-    keyed = keys.join(bounded_broadcast(codes), ["_s", "_d"], "left").drop("_s", "_d")
+    keyed = keys.join(codes, ["_s", "_d"], "left").drop("_s", "_d")
     coded = F.concat_ws("/", F.lit(store_prefix), F.col("state_code"), F.concat(F.col("district_code"), F.lit(".csv")))
     keyed = keyed.withColumn("path", F.when(F.col("district_code").isNotNull(), coded))
     per_file = with_month_num(date_rows).groupBy("path").agg(
@@ -210,14 +210,14 @@ def entity_date_sets(date_rows: DataFrame) -> DataFrame:
     """Distinct ISO dates of every coded district file.
 
     The codes come from the distinct paths (one per file, a small table joined
-    back with a size-checked broadcast) rather than from pattern matching on
+    back) rather than from pattern matching on
     every stored row; the month is parsed once per row before the key is built.
     """
     paths = date_rows.select("path").distinct()
     folder, stem = path_folder("path"), path_stem("path")
     codes = paths.filter(is_two_digits(folder) & is_two_digits(stem)).select(
         "path", folder.alias("state_code"), stem.alias("district_code"))
-    coded = date_rows.join(bounded_broadcast(codes), "path")
+    coded = date_rows.join(codes, "path")
     staged = coded.withColumn("_m", month_name_number("month"))
     return staged.select(
         "state_code", "district_code", iso_from_parts("year", "_m", "day").alias("iso_date"),
@@ -300,10 +300,8 @@ def split_by_load(date_rows: DataFrame, cut: str = config.LOAD_CUT) -> tuple[Dat
 def high_water_filter(date_rows: DataFrame, cut: str = config.LOAD_CUT) -> DataFrame:
     """New rows strictly after their file's greatest stored (year, month, day)."""
     stored, new = split_by_load(with_month_num(date_rows), cut)
-    # one row per file: broadcast (size-checked), so a file holding a large
-    # share of the new rows does not gather them in one shuffle partition
     mark = stored.groupBy("path").agg(_last_struct(stored).alias("_m"))
-    j = new.join(bounded_broadcast(mark), "path", "left")
+    j = new.join(mark, "path", "left")
     after = (
         F.col("_m").isNull()
         | (F.col("year") > F.col("_m.year"))
@@ -385,7 +383,7 @@ def first_names_per_gid(active: DataFrame) -> DataFrame:
 
 def rekey_by_plan(date_rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Move rows of planned source files to their target path; distinct rows after."""
-    moves = bounded_broadcast(plan.select(F.col("source_path").alias("path"), "target_path"))
+    moves = plan.select(F.col("source_path").alias("path"), "target_path")
     moved = date_rows.join(moves, "path", "left").select(
         F.coalesce("target_path", "path").alias("path"), "year", "month", "day")
     return moved.distinct()

@@ -6,7 +6,7 @@ Every fact row gets ``label``:
 * ``1``       - the row's ISO date is listed in the district's file;
 * ``0``       - the file exists (even with no rows) but does not list the date.
 
-Plan: facts -> broadcast join to the (small) file listing -> equi-join to the
+Plan: facts -> join to the (small) file listing -> equi-join to the
 distinct listed dates on one (path|date) key.  Rows that cannot match (no file
 or no date) get a unique never-matching key so they spread over all tasks
 instead of piling onto the null key's task.
@@ -30,7 +30,7 @@ from dateledger.functions.dates import (
     year_of_iso,
 )
 from dateledger.functions.paths import coded_path
-from dateledger.operators.common import bounded_broadcast, global_rank
+from dateledger.operators.common import global_rank
 
 
 #: Columns of a fact table that hold each part of its key.
@@ -88,13 +88,15 @@ def label_facts(facts: DataFrame, inventory: DataFrame, date_rows: DataFrame,
                 cols: dict[str, str] | None = None) -> DataFrame:
     """Label every fact row; input columns kept, then state_code, district_code,
     iso_date, label.  The row count is preserved."""
-    keyed = with_fact_keys(facts, cols)
-    out_cols = facts.columns + ["state_code", "district_code", "iso_date", "label"]
-    keyed = keyed.withColumn("_path", coded_path(store_prefix, "state_code", "district_code"))
+    return label_keyed(with_fact_keys(facts, cols), inventory, date_rows, store_prefix)
 
-    files = bounded_broadcast(
-        inventory.select(F.col("path").alias("_path")).distinct().withColumn("_file", F.lit(True))
-    )
+
+def label_keyed(facts: DataFrame, inventory: DataFrame, date_rows: DataFrame,
+                store_prefix: str = config.STORE_PREFIX) -> DataFrame:
+    """Add ``label`` to rows that hold ``state_code``, ``district_code`` and ``iso_date``."""
+    keyed = facts.withColumn("_path", coded_path(store_prefix, "state_code", "district_code"))
+
+    files = inventory.select(F.col("path").alias("_path")).distinct().withColumn("_file", F.lit(True))
     keyed = keyed.join(files, "_path", "left")
 
     can_hit = F.col("_file").isNotNull() & F.col("iso_date").isNotNull()
@@ -112,7 +114,7 @@ def label_facts(facts: DataFrame, inventory: DataFrame, date_rows: DataFrame,
         .when(F.col("_hit").isNotNull(), F.lit(config.LABEL_HIT))
         .otherwise(F.lit(config.LABEL_NO_HIT))
     )
-    return joined.withColumn("label", label).select(*out_cols)
+    return joined.withColumn("label", label).select(*facts.columns, "label")
 
 
 # --- diagnostics over labelled rows -------------------------------------------
@@ -260,6 +262,56 @@ def entity_date_stats(date_rows: DataFrame, first: int = 5) -> DataFrame:
                       F.coalesce("first_dates", F.array().cast("array<string>")).alias("first_dates"))
 
 
+def listed_date_lift(labelled: DataFrame, date_rows: DataFrame,
+                     store_prefix: str = config.STORE_PREFIX) -> DataFrame:
+    """Per district, hits beside the hits that dates drawn by chance would give.
+
+    Each fact row expects the share of its year's days that its district lists.
+    Facts are counted per district and year before they meet the listed dates,
+    and only real calendar days of years 1 to 9999 count on either side.
+    """
+    year = year_of_iso("iso_date")
+    real = is_calendar_date("iso_date") & year.between(1, 9999)
+    leap = (F.col("year") % 4 == 0) & ((F.col("year") % 100 != 0) | (F.col("year") % 400 == 0))
+    per_year = (
+        labelled.filter(F.col("label").isin(config.LABEL_HIT, config.LABEL_NO_HIT) & real)
+        .groupBy("state_code", "district_code", year.alias("year"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == config.LABEL_HIT).alias("hits"))
+        .withColumn("path", coded_path(store_prefix, "state_code", "district_code"))
+    )
+    listed = (listed_dates(date_rows).filter(real).groupBy("path", year.alias("year"))
+              .agg(F.count(F.lit(1)).alias("listed")))
+    share = F.coalesce(F.col("listed"), F.lit(0)) / F.when(leap, 366).otherwise(365)
+    out = per_year.join(listed, ["path", "year"], "left").groupBy("state_code", "district_code").agg(
+        F.sum("rows").alias("rows"), F.sum("hits").alias("hits"), F.sum(F.col("rows") * share).alias("expected"))
+    return out.withColumn("lift", F.try_divide("hits", "expected"))
+
+
+def label_changes(keyed: DataFrame, before: tuple[DataFrame, DataFrame], after: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Districts whose fact labels differ between two date stores.
+
+    ``before`` and ``after`` are each a file listing and date rows.  Facts are
+    counted per district and date first, so each distinct key is labelled once.
+    """
+    counts = keyed.groupBy("state_code", "district_code", "iso_date").agg(F.count(F.lit(1)).alias("n"))
+    old = label_keyed(counts, *before).withColumnRenamed("label", "label_before")
+    both = label_keyed(old, *after).withColumnRenamed("label", "label_after")
+
+    def rows(column: str, label: str):
+        return F.sum(F.when(F.col(column) == label, F.col("n")).otherwise(0))
+
+    return (
+        both.filter("state_code is not null and district_code is not null").groupBy("state_code", "district_code")
+        .agg(F.sum("n").alias("rows"),
+             rows("label_before", config.LABEL_MISSING).alias("missing_before"),
+             rows("label_after", config.LABEL_MISSING).alias("missing_after"),
+             rows("label_before", config.LABEL_HIT).alias("hits_before"),
+             rows("label_after", config.LABEL_HIT).alias("hits_after"),
+             F.bool_or(F.col("label_before") != F.col("label_after")).alias("_differs"))
+        .filter("_differs").drop("_differs")
+    )
+
+
 def spot_check_sample(labelled: DataFrame, date_rows: DataFrame, n: int = 10, seed: int = 42,
                       store_prefix: str = config.STORE_PREFIX) -> DataFrame:
     """A repeatable sample of ``n`` hit rows with their file's date statistics.

@@ -9,7 +9,7 @@ from dateledger import config
 from dateledger.functions.codes import strip_blanks
 from dateledger.functions.dates import MONTH_NAMES, month_name_number
 from dateledger.functions.text import collapse_ws, keyword_cnf
-from dateledger.operators.common import bounded_broadcast, materialize
+from dateledger.operators.common import materialize
 from dateledger.operators.streaks import streak_scan
 from dateledger.sources.pages import parse_pages
 
@@ -224,13 +224,12 @@ def ingest_page_dates(pages: DataFrame, active_names: DataFrame) -> DataFrame:
 
     ``active_names`` holds one row per active id (geoname_id, state, district).
     """
-    act = bounded_broadcast(active_names)
     p = pages.withColumn("geoname_id", strip_blanks("gid")).join(
-        act.select("geoname_id"), "geoname_id", "left_semi")
+        active_names.select("geoname_id"), "geoname_id", "left_semi")
     rec = card_records(p, "a", extra=("geoname_id",))
     m = month_name_number("month")
     dates = rec.select("geoname_id", "year", m.alias("month_num"), "day").distinct()
-    return dates.join(act, "geoname_id").select(
+    return dates.join(active_names, "geoname_id").select(
         "geoname_id", "state", "district", "year", "month_num", title_month(F.col("month_num")).alias("month"), "day")
 
 

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dateledger import config
-from dateledger.functions.similarity import lev_similarity, ratio_upper_bound, sequence_ratio
-from dateledger.functions.text import norm_name
-from dateledger.operators.common import bounded_broadcast, first_per_key
+from dateledger.functions.similarity import lev_similarity, py_sequence_ratio, ratio_upper_bound, sequence_ratio
+from dateledger.functions.text import norm_name, report_name
+from dateledger.operators.common import first_per_key
 from dateledger.operators.incremental import path_keys
 from dateledger.sources.tables import order_cols
 
@@ -31,7 +32,7 @@ def spelled_sources(inventory: DataFrame, pool_states: DataFrame) -> DataFrame:
     """
     keys = path_keys(inventory).filter(~F.col("file_name").rlike(r"^[0-9]{2}\.csv$"))
     states = pool_states.select(F.col("state_code").alias("folder")).distinct()
-    src = keys.join(F.broadcast(states), "folder", "left_semi")
+    src = keys.join(states, "folder", "left_semi")
     return src.select(
         F.col("path").alias("source_path"),
         F.col("folder").alias("state_code"),
@@ -64,7 +65,9 @@ def best_matches(sources: DataFrame, pool: DataFrame, scorer: Scorer = sequence_
     if native:
         scored = pairs.withColumn("score", scorer(F.col("src_norm"), F.col("norm_name")))
     else:
-        names = pairs.select("src_norm", "norm_name").distinct()
+        # few bytes but much work: a fixed number of parts keeps all cores busy
+        parts = sources.sparkSession.sparkContext.defaultParallelism
+        names = pairs.select("src_norm", "norm_name").repartition(parts, "src_norm", "norm_name").distinct()
         names = names.withColumn("score", scorer(F.col("src_norm"), F.col("norm_name")))
         scored = pairs.join(names, ["src_norm", "norm_name"])
     w = Window.partitionBy("source_path").orderBy(F.col("score").desc(), F.col("first_pos"))
@@ -101,14 +104,14 @@ def alias_rules(rules: DataFrame) -> DataFrame:
 
 
 def skip_rule_hits(sources: DataFrame, rules: DataFrame) -> DataFrame:
-    return sources.join(F.broadcast(skip_rules(rules)), ["state_code", "src_norm"], "left_semi").select(
+    return sources.join(skip_rules(rules), ["state_code", "src_norm"], "left_semi").select(
         "source_path", "state_code", "src_norm")
 
 
 def alias_overrides(best: DataFrame, rules: DataFrame) -> DataFrame:
     """Sources forced by an alias rule, beside what fuzzy matching would pick."""
-    kept = best.join(F.broadcast(skip_rules(rules)), ["state_code", "src_norm"], "left_anti")
-    j = kept.join(F.broadcast(alias_rules(rules)), ["state_code", "src_norm"])
+    kept = best.join(skip_rules(rules), ["state_code", "src_norm"], "left_anti")
+    j = kept.join(alias_rules(rules), ["state_code", "src_norm"])
     return j.select(
         "source_path", "alias_code",
         F.col("best_code").alias("fuzzy_code"), F.col("score").alias("fuzzy_score"),
@@ -121,8 +124,8 @@ def reconcile_plan(sources: DataFrame, pool: DataFrame, rules: DataFrame, invent
     """One planned action per source: skip -> none; alias -> forced code; else
     the fuzzy best match at or above ``threshold``.  ``op`` is ``merge`` when the
     target exists or receives several sources, else ``rename``."""
-    src = sources.join(F.broadcast(skip_rules(rules)), ["state_code", "src_norm"], "left_anti")
-    aliased = src.join(F.broadcast(alias_rules(rules)), ["state_code", "src_norm"], "left")
+    src = sources.join(skip_rules(rules), ["state_code", "src_norm"], "left_anti")
+    aliased = src.join(alias_rules(rules), ["state_code", "src_norm"], "left")
     forced = aliased.filter(F.col("alias_code").isNotNull()).select(
         "source_path", "state_code", "folder_path", "src_norm",
         F.col("alias_code").alias("target_code"), F.lit(1.0).alias("score"), F.lit("alias").alias("method"))
@@ -134,7 +137,7 @@ def reconcile_plan(sources: DataFrame, pool: DataFrame, rules: DataFrame, invent
         F.when(F.col("score") == 1.0, "exact").otherwise("fuzzy").alias("method"))
     plan = forced.unionByName(fuzzy).withColumn(
         "target_path", F.concat("folder_path", F.lit("/"), "target_code", F.lit(".csv")))
-    listed = bounded_broadcast(inventory.select(F.col("path").alias("target_path")).distinct()
+    listed = (inventory.select(F.col("path").alias("target_path")).distinct()
                                .withColumn("_exists", F.lit(True)))
     plan = plan.join(listed, "target_path", "left")
     many = F.count(F.lit(1)).over(Window.partitionBy("target_path")) > 1
@@ -158,31 +161,36 @@ def plan_op_counts(plan: DataFrame) -> DataFrame:
     return plan.groupBy("op", "method").agg(F.count(F.lit(1)).alias("n"))
 
 
-def reconcile_report(clean: DataFrame, forms: DataFrame, inventory: DataFrame,
-                     store_prefix: str = config.STORE_PREFIX,
+def reconcile_report(clean: DataFrame, inventory: DataFrame, store_prefix: str = config.STORE_PREFIX,
                      close: float = config.REPORT_CLOSE) -> DataFrame:
     """Code book districts without a coded file, with the closest spelled-name
-    file of their state (score reported even when low)."""
-    expected = clean.join(forms.select("pos", "report_name"), "pos").withColumn(
-        "_path", F.concat(F.lit(store_prefix + "/"), "state_code", F.lit("/"), "district_code", F.lit(".csv")))
-    listed = bounded_broadcast(inventory.select(F.col("path").alias("_path")).distinct())
+    file of their state (score reported even when low).
+
+    One row per state and district name; of repeated code book rows the first
+    stays.  Null names count as empty.
+    """
+    named = clean.fillna("", ["state_name", "district_name"])
+    expected = named.withColumns({
+        "_path": F.concat(F.lit(store_prefix + "/"), "state_code", F.lit("/"), "district_code", F.lit(".csv")),
+        "report_name": report_name("district_name")})
+    listed = inventory.select(F.col("path").alias("_path")).distinct()
     expected = expected.join(listed, "_path", "left_anti")
     keys = path_keys(inventory).filter(~F.col("file_name").rlike(r"^[0-9]{2}\.csv$"))
     cands = keys.select(
         F.col("folder").alias("state_code"), F.col("path").alias("_cpath"), "file_name",
         F.lower(F.replace(F.col("stem"), F.lit("_"), F.lit(" "))).alias("cand_name"))
     exact = cands.select("state_code", F.col("cand_name").alias("report_name")).distinct()
-    expected = expected.join(exact, ["state_code", "report_name"], "left_anti")
+    expected = first_per_key(expected.join(exact, ["state_code", "report_name"], "left_anti"),
+                             ["state_name", "district_name"], [F.col("pos")])
     pairs = expected.join(cands, "state_code", "left")
     names = pairs.select("report_name", "cand_name").filter(F.col("cand_name").isNotNull()).distinct()
     names = names.withColumn("score", sequence_ratio(F.col("report_name"), F.col("cand_name")))
     scored = pairs.join(names, ["report_name", "cand_name"], "left")
-    w = Window.partitionBy("pos").orderBy(F.col("score").desc_nulls_last(), F.col("_cpath"))
-    top = scored.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
+    top = first_per_key(scored, ["pos"], [F.col("score").desc_nulls_last(), F.col("_cpath")])
     score = F.coalesce(F.col("score"), F.lit(0.0))
     return top.select(
         F.col("state_name").alias("state"),
-        F.col("report_name").alias("district_expected"),
+        F.col("district_name").alias("district_expected"),
         F.when(score >= close, "close match").otherwise("missing district").alias("status"),
         F.col("file_name").alias("matched_file"),
         F.bround(score, 2).alias("similarity"),
@@ -191,3 +199,46 @@ def reconcile_report(clean: DataFrame, forms: DataFrame, inventory: DataFrame,
 
 def mismatch_extract(report: DataFrame) -> DataFrame:
     return report.filter(F.col("status") == "missing district")
+
+
+def best_states(names: DataFrame, clean: DataFrame) -> DataFrame:
+    """``state_name, best_state, state_code, score``: the closest code book state of each distinct name.
+
+    Every name is compared with every state, as nothing narrows the choice.  The
+    states of the code book are a closed list, one entry per distinct name, and
+    are sent to the tasks.
+    """
+    pool = first_per_key(
+        clean.filter("state_name is not null").withColumn("norm", norm_name("state_name")).filter("norm <> ''"),
+        ["norm"], [F.col("pos")])
+    states = [(r.norm, r.state_name, r.state_code) for r in pool.orderBy("pos").collect()]
+
+    @F.pandas_udf("best_state string, state_code string, score double")
+    def best(norms: pd.Series) -> pd.DataFrame:
+        found = []
+        for n in norms:
+            score, at = max(((py_sequence_ratio(n, s[0]), -i) for i, s in enumerate(states)), default=(0.0, 0))
+            found.append((*states[-at][1:], score) if n and score > 0 else (None, None, 0.0))
+        return pd.DataFrame(found, columns=["best_state", "state_code", "score"])
+
+    distinct = names.select("state_name").filter("state_name is not null").distinct()
+    forms = distinct.withColumn("norm", norm_name("state_name"))
+    matched = forms.select("norm").distinct().withColumn("b", best("norm"))
+    return forms.join(matched, "norm").select("state_name", "b.*")
+
+
+def named_codes(facts: DataFrame, clean: DataFrame, pool: DataFrame,
+                threshold: float = config.FUZZY_THRESHOLD) -> DataFrame:
+    """``state_name, district_name, state_code, district_code`` of each distinct pair of names in ``facts``.
+
+    The state is matched first, then the district among those of the state; a
+    code is null where the best match is below ``threshold``.
+    """
+    states = best_states(facts, clean).filter(F.col("score") >= threshold).select("state_name", "state_code")
+    names = facts.select("state_name", "district_name").distinct().join(states, "state_name")
+    names = names.withColumn("src_norm", norm_name("district_name"))
+    sources = names.filter("src_norm <> ''").select("state_code", "src_norm").distinct().withColumns({
+        "source_path": F.concat_ws("/", "state_code", "src_norm"), "folder_path": F.lit("")})
+    best = best_matches(sources, pool, threshold=threshold).filter(F.col("score") >= threshold)
+    return names.join(best.select("state_code", "src_norm", F.col("best_code").alias("district_code")),
+                      ["state_code", "src_norm"], "left").drop("src_norm")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dateledger import config
 from dateledger.functions.similarity import lev_similarity, weighted_ratio
 from dateledger.functions.text import strip_state_prefix
-from dateledger.operators.common import bounded_broadcast, first_per_key
+from dateledger.operators.common import first_per_key
 from dateledger.sources.tables import order_cols
 
 RECOVERED_COLS = ["state_name", "district_name", "matched_district", "geoname_id"]
@@ -32,7 +34,7 @@ def recovered_with_dump(rows: DataFrame, geo: DataFrame) -> DataFrame:
 
 
 def _id_mark(geo: DataFrame, name: str) -> DataFrame:
-    return bounded_broadcast(geo.select(F.col("geonameid").alias("geoname_id")).distinct()
+    return (geo.select(F.col("geonameid").alias("geoname_id")).distinct()
                              .withColumn(name, F.lit(True)))
 
 
@@ -47,7 +49,7 @@ def state_prefix_strip(geo: DataFrame) -> DataFrame:
 
 
 def _missing_pairs(name_lists: DataFrame) -> DataFrame:
-    return bounded_broadcast(
+    return (
         name_lists.filter(F.col("list_name") == "missing").select("state_name", "district_name").distinct()
         .withColumn("_m", F.lit(True)))
 
@@ -57,26 +59,46 @@ def was_missing_marks(rows: DataFrame, name_lists: DataFrame) -> DataFrame:
     return j.select("state_name", "district_name", F.col("_m").isNotNull().alias("was_missing"))
 
 
-def validate_recovered(rows: DataFrame, geo: DataFrame, name_lists: DataFrame) -> DataFrame:
-    """The exact checks of every (deduplicated) recovered row, dump fan-out kept."""
-    j = recovered_with_dump(rows, geo)
+def _checked(rows: DataFrame, geo: DataFrame, name_lists: DataFrame) -> DataFrame:
+    j = recovered_with_dump(rows, geo).withColumn("official_state", strip_state_prefix("official_state"))
     j = j.join(_id_mark(geo, "_e"), "geoname_id", "left").join(
         _missing_pairs(name_lists), ["state_name", "district_name"], "left")
-    state_match = F.coalesce(strip_state_prefix("official_state") == F.col("state_name"), F.lit(False))
     return j.select(
         *RECOVERED_COLS,
         F.col("_e").isNotNull().alias("exists_in_dump"),
-        state_match.alias("state_match"),
+        "official_state",
+        F.coalesce(F.col("official_state") == F.col("state_name"), F.lit(False)).alias("state_match"),
         F.col("_m").isNotNull().alias("was_missing"),
     )
 
 
+def validate_recovered(rows: DataFrame, geo: DataFrame, name_lists: DataFrame) -> DataFrame:
+    """The exact checks of every (deduplicated) recovered row, dump fan-out kept."""
+    return _checked(rows, geo, name_lists).drop("official_state")
+
+
+def recovery_report(rows: DataFrame, geo: DataFrame, name_lists: DataFrame,
+                    threshold: float = config.MEMBERSHIP_THRESHOLD) -> DataFrame:
+    """All four checks of every recovered row; the fourth is the likeness (0-100) of
+    ``matched_district`` to the closest name of its state's second list."""
+    second = name_lists.filter("list_name = 'second'").select("state_name", F.col("district_name").alias("cand"))
+    scores = (rows.select("state_name", "matched_district").join(second, "state_name").distinct()
+              .withColumn("score", weighted_ratio("matched_district", "cand"))
+              .groupBy("state_name", "matched_district").agg(F.max("score").alias("second_score")))
+    out = _checked(rows, geo, name_lists).join(scores, ["state_name", "matched_district"], "left")
+    out = out.fillna(0.0, ["second_score"]).withColumn("in_second_list", F.col("second_score") >= threshold)
+    return out.select(
+        *RECOVERED_COLS, "exists_in_dump", "official_state", "state_match", "was_missing", "in_second_list",
+        "second_score", (F.col("exists_in_dump") & F.col("state_match") & F.col("was_missing")
+                         & F.col("in_second_list")).alias("passed"))
+
+
 CHECKS = ["exists_in_dump", "state_match", "was_missing"]
 
 
-def check_percentages(checked: DataFrame) -> DataFrame:
-    agg = checked.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(c) for c in CHECKS])
-    structs = [F.struct(F.lit(c).alias("check"), F.col(c).alias("passing")) for c in CHECKS]
+def check_percentages(checked: DataFrame, checks: Sequence[str] = CHECKS) -> DataFrame:
+    agg = checked.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(c) for c in checks])
+    structs = [F.struct(F.lit(c).alias("check"), F.col(c).alias("passing")) for c in checks]
     out = agg.select("rows", F.inline(F.array(*structs)))
     return out.select(
         "check", "passing", "rows",

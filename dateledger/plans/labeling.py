@@ -78,6 +78,11 @@ def spot_check_sample(spark: SparkSession, folder: str, n: int = 10, seed: int =
     return L.spot_check_sample(_labelled(spark, folder), read_table(spark, folder, "date_rows"), n, seed)
 
 
+def listed_date_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per district, whether facts fall on listed dates more often than chance would have it."""
+    return L.listed_date_lift(_labelled(spark, folder), read_table(spark, folder, "date_rows"))
+
+
 def distinct_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Number of distinct district code pairs among the fact rows."""
     return L.distinct_entities(_keyed(spark, folder))

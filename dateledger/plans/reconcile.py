@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dateledger import config
+from dateledger.functions.codes import strip_blanks
+from dateledger.functions.dates import is_calendar_date
 from dateledger.operators import codebook as C
 from dateledger.operators import incremental as I
 from dateledger.operators import reconcile as R
-from dateledger.sources.tables import read_table
+from dateledger.operators.common import materialize
+from dateledger.operators.labeling import label_changes, label_keyed, with_fact_keys
+from dateledger.sources.tables import read_table, table_path
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -69,22 +76,64 @@ def alias_overrides(spark: SparkSession, folder: str) -> DataFrame:
     return R.alias_overrides(R.fuzzy_best_match_ratio(sources, pool), _rules(spark, folder))
 
 
-def rekey_entities(spark: SparkSession, folder: str, apply_to: str | None = None) -> DataFrame:
-    """Dates of the store after the planned moves, one row per distinct date row.
+def rekey_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates of the store after the planned moves, one row per distinct date row (a dry run: nothing is written)."""
+    return I.rekey_by_plan(read_table(spark, folder, "date_rows"), _plan(spark, folder))
+
+
+def _rekeyed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """File listing and date rows after the planned moves."""
+    plan = materialize(_plan(spark, folder))
+    moves = plan.select(F.col("source_path").alias("path"), "target_path")
+    inventory = read_table(spark, folder, "file_inventory")
+    files = (inventory.join(moves, "path", "left").withColumn("path", F.coalesce("target_path", "path"))
+             .groupBy("path").agg(F.sum("length").alias("length"), F.max("modification_time").alias("modification_time")))
+    return files, I.rekey_by_plan(read_table(spark, folder, "date_rows"), plan)
+
+
+def apply_reconciliation(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the re-keyed store and the report as tables of the new folder ``out``.
 
-    With ``apply_to`` the re-keyed store is also written there (partitioned by
-    path); without it nothing is written.
+    ``date_rows`` and ``file_inventory`` have the layout that the labelling jobs
+    read; ``reconcile_report`` lies beside them.  The stored files stay as they
+    are, and a table that exists already stops the run.
     """
-    out = I.rekey_by_plan(read_table(spark, folder, "date_rows"), _plan(spark, folder))
-    if apply_to:
-        out.write.mode("overwrite").partitionBy("path").parquet(apply_to)
-    return out
+    files, dates = _rekeyed(spark, folder)
+    for name, table in (("date_rows", dates), ("file_inventory", files),
+                        ("reconcile_report", reconcile_report(spark, folder))):
+        table.write.parquet(table_path(out, name))
+
+
+def reconcile_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """Districts whose fact labels change once the spelled-name files are reconciled."""
+    before = read_table(spark, folder, "file_inventory"), read_table(spark, folder, "date_rows")
+    return label_changes(with_fact_keys(read_table(spark, folder, "fact_rows")), before, _rekeyed(spark, folder))
+
+
+def state_name_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Closest code book state of every state name in the name lists, the recovered list and the named facts."""
+    tables = [read_table(spark, folder, t).select("state_name") for t in ("name_lists", "recovered_names", "named_facts")]
+    return R.best_states(reduce(DataFrame.union, tables), _inputs(spark, folder)[0])
+
+
+def label_named_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Label facts that name their state and district in words and hold one date column."""
+    clean, _, inventory, pool, _ = _inputs(spark, folder)
+    facts = read_table(spark, folder, "named_facts")
+    text = strip_blanks("event_date")
+    dated = facts.withColumn("iso_date", F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & is_calendar_date(text), text))
+    codes = R.named_codes(facts, clean, pool).withColumnsRenamed({"state_name": "_state", "district_name": "_district"})
+    # a fact without a district name still has a state
+    keyed = dated.join(codes, (F.col("state_name") == F.col("_state"))
+                       & F.col("district_name").eqNullSafe(F.col("_district")), "left")
+    return label_keyed(keyed.select(*facts.columns, "state_code", "district_code", "iso_date"),
+                       inventory, read_table(spark, folder, "date_rows"))
 
 
 def reconcile_report(spark: SparkSession, folder: str) -> DataFrame:
     """Code book districts without a coded file, each with the closest spelled-name file of its state."""
-    clean, forms, inventory, _, _ = _inputs(spark, folder)
-    return R.reconcile_report(clean, forms, inventory)
+    clean, _, inventory, _, _ = _inputs(spark, folder)
+    return R.reconcile_report(clean, inventory)
 
 
 def mismatch_extract(spark: SparkSession, folder: str) -> DataFrame:

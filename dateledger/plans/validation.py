@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dateledger.operators import validation as V
+from dateledger.operators.common import materialize
 from dateledger.sources.tables import read_table
 
 
@@ -61,3 +62,19 @@ def second_list_match(spark: SparkSession, folder: str) -> DataFrame:
 def second_list_match_lev(spark: SparkSession, folder: str) -> DataFrame:
     """Membership of each recovered district in the second list of its state by edit-distance similarity."""
     return V.second_list_match_lev(_dedup(spark, folder), read_table(spark, folder, "name_lists", ordered=True))
+
+
+def recovery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All four checks of every recovered district side by side."""
+    return V.recovery_report(_dedup(spark, folder), read_table(spark, folder, "geo_dump"),
+                             read_table(spark, folder, "name_lists"))
+
+
+def print_recovery(spark: SparkSession, folder: str, out=print) -> DataFrame:
+    """Print the pass rate of each check and every failing row; return the report."""
+    report = materialize(recovery_report(spark, folder))
+    for r in V.check_percentages(report, [*V.CHECKS, "in_second_list"]).collect():
+        out(f"{r['check']}: {r['passing']} of {r['rows']}" + ("" if r["pct"] is None else f" ({r['pct']:.1f}%)"))
+    for r in report.filter("not passed").toLocalIterator():
+        out(f"failed: {r['state_name']} / {r['district_name']} -> {r['matched_district']} ({r['geoname_id']})")
+    return report

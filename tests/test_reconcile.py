@@ -74,14 +74,14 @@ def test_pruning_is_lossless(spark):
 
 def test_report_and_rekey(spark):
     clean, forms, inv, rules, pool, sources = setup(spark)
-    rep = {r["district_expected"]: r for r in R.reconcile_report(clean, forms, inv).collect()}
+    rep = {r["district_expected"]: r for r in R.reconcile_report(clean, inv).collect()}
     # 01/01 has a coded file; North Goa equals a candidate name exactly
-    assert "mysuru" not in rep and "north goa" not in rep
-    assert "chittoor" not in rep
-    assert rep["kadapa"]["matched_file"] is not None and rep["kadapa"]["status"] == "missing district"
-    assert rep["nellore"]["matched_file"] == "North_Goa.csv"
-    assert rep["lonely"]["matched_file"] is None and rep["lonely"]["similarity"] == 0.0
-    assert rep["anantapur"]["status"] == "missing district"
+    assert "Mysuru" not in rep and "North Goa" not in rep
+    assert "Chittoor" not in rep
+    assert rep["Kadapa"]["matched_file"] is not None and rep["Kadapa"]["status"] == "missing district"
+    assert rep["Nellore"]["matched_file"] == "North_Goa.csv"
+    assert rep["Lonely"]["matched_file"] is None and rep["Lonely"]["similarity"] == 0.0
+    assert rep["Anantapur"]["status"] == "missing district"
     plan = R.reconcile_plan(sources, pool, rules, inv)
     import datetime
     t = datetime.datetime(2024, 1, 1)
