@@ -13,9 +13,11 @@ percentage of the union.  No link is lost, and nothing is estimated:
    all: the sum of the coordinate minima bounds the overlap from above.
 4. What may link is gathered in families.  A family is cut into tiles of
    bounded size, where an R-tree search and the exact overlap decide.  Some sets
-   of a family visit all of its tiles, so that the tiles' results meet; a second
+   of a family visit all of its tiles, so that the tiles' results meet.  A second
    pass compares those sets that did not join the family's main group with the
-   rest.  No task holds a whole large family, and no step lists all its pairs.
+   rest: their points look for sets of similar size that they can link with, and
+   only where there are some do the texts follow.  No task holds a whole large
+   family, and no step lists all its pairs.
 
 Defined results: null and blank texts have an empty set and link with nothing.
 Texts of fewer than five words have one shingle, their whole word sequence.
@@ -25,6 +27,7 @@ by 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,6 +46,8 @@ BLOCK = 256
 VISITORS = 8
 FREQUENT_SHARE = 0.0003
 MAX_FREQUENT = 65_536
+SAMPLE = 16
+MAX_PASSAGES = 1 << 22
 
 
 def group_counts(shingles: np.ndarray) -> np.ndarray:
@@ -204,6 +209,32 @@ def frequent_shingles(indexed: DataFrame) -> np.ndarray:
     return np.sort(np.array([r[0] for r in rows], np.int64).view(np.uint64))
 
 
+def passage_shingles(documents: DataFrame) -> np.ndarray:
+    """Sorted hashes of shingles that about ``BLOCK`` documents or more hold, found in one of ``SAMPLE`` documents.
+
+    Such passages are too rare to show in a single batch, yet would join unrelated
+    documents in large blocks.  Beyond ``MAX_PASSAGES`` the most frequent count.
+    """
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            sets = {s.tobytes(): s for s in map(shingle_set, b.column(0).to_pylist())}.values()
+            shingles, docs = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(docs)], ["shingle", "docs"])
+
+    some = documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).select("text")
+    often = save_table(some.mapInArrow(held, "shingle long, docs long").groupBy("shingle").agg(F.sum("docs").alias("docs"))
+                       .filter(F.col("docs") >= max(2, BLOCK // SAMPLE // 2)), "passages")
+    least, total = None, 0
+    for docs, n in often.groupBy("docs").count().orderBy(F.desc("docs")).collect():
+        total += n
+        if total > MAX_PASSAGES:
+            break
+        least = docs
+    if least is None:
+        return np.empty(0, np.uint64)
+    return np.sort(often.filter(F.col("docs") >= least).select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
+
+
 def shared_shingles(documents: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
     """``shingle, node, first``: sets that share one of their first shingles with set ``first``, the block's least."""
     late = documents.sparkSession.sparkContext.broadcast(frequent)
@@ -277,13 +308,58 @@ def _everywhere(visits: Column) -> Column:
     return F.when(visits, F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array(own))
 
 
+def _meetings(members: DataFrame, percent: int) -> DataFrame:
+    """``family, tile, node, known``: where sets outside their family's main group meet sets they can link with.
+
+    ``members`` has ``family, node, known, seeks, counts, n_shingles``.  Sets that
+    link are of the same or the next size class.  Each class of a family is dealt
+    into tiles, and the sets that seek there into pieces, so a task holds few of
+    both.  Only points travel; the bound decides who stays.
+    """
+    # a little wider than the ratio of linked sizes, so that rounding cannot put two classes between them
+    width = 1.001 * math.log(100 / min(percent, 99))
+    members = members.withColumn("class", F.floor(F.log("n_shingles") / width).cast("int"))
+    near = F.explode(F.sequence(F.col("class") - 1, F.col("class") + 1))
+    seekers = members.filter("seeks").withColumn("class", near)
+    share = lambda n: F.ceil(F.col(n) / TILE).cast("int")
+    dealt = save_table(
+        members.groupBy("family", "class").agg(F.count(F.lit(1)).alias("n"))
+        .join(seekers.groupBy("family", "class").agg(F.count(F.lit(1)).alias("m")), ["family", "class"])
+        .select("family", "class", share("n").alias("tiles"), share("m").alias("pieces")), "size-classes")
+    deal = lambda salt, n: F.pmod(F.xxhash64("node", F.lit(salt)), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    at_home = (members.join(dealt, ["family", "class"])
+               .withColumns({"t": deal(2, "tiles"), "p": every("pieces"), "home": F.lit(True)}))
+    visiting = (seekers.join(dealt, ["family", "class"])
+                .withColumns({"t": every("tiles"), "p": deal(3, "pieces"), "home": F.lit(False)}))
+    rows = at_home.union(visiting).select(
+        "family", F.xxhash64("class", "t", "p").alias("tile"), "node", "known", "home", "counts")
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in runs(batches, ["family", "tile"]):
+            known, home = tile["known"].to_numpy(), tile["home"].to_numpy()
+            index = PointIndex([np.frombuffer(c, np.uint8) for c in tile["counts"].to_pylist()], percent)
+            stays = np.zeros(len(home), bool)
+            for row in np.flatnonzero(~home):
+                found = index.search(row)
+                found = found[home[found] & (known[found] != known[row])]
+                stays[found] = True
+                stays[row] |= len(found) > 0
+            yield from tile.select(["family", "tile", "node", "known"]).filter(pa.array(stays)).to_batches()
+
+    return (rows.repartition("family", "tile").sortWithinPartitions("family", "tile")
+            .mapInArrow(meet, "family long, tile long, node long, known long").distinct())
+
+
 def linked_sets(documents: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFrame]:
     """The index of all documents, and ``node, root`` for the sets that link with another one."""
     indexed = save_table(index_sets(documents), "sets")
     docs = indexed.filter("shingle is null").select("doc_id", "n_shingles", "node", "counts")
     sets = save_table(docs.filter("node is not null").groupBy("node")
-                      .agg(F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts")), "distinct-sets")
-    shared = save_table(shared_shingles(documents, frequent_shingles(indexed), percent), "shared")
+                      .agg(F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts"),
+                           F.first("n_shingles").alias("n_shingles")), "distinct-sets")
+    late = np.union1d(frequent_shingles(indexed), passage_shingles(documents))
+    shared = save_table(shared_shingles(documents, late, percent), "shared")
     family = save_table(components(possible_links(shared, sets, percent)), "families")
     sizes = save_table(family.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles")),
                        "family-sizes")
@@ -304,9 +380,10 @@ def linked_sets(documents: DataFrame, percent: int = 80) -> tuple[DataFrame, Dat
         .select("node", "family", F.coalesce("root", "node").alias("known")), "tile-groups")
     largest = (so_far.groupBy("family", "known").count().groupBy("family")
                .agg(F.max_by("known", F.struct("count", "known")).alias("main")))
-    again = (split.join(so_far.select("node", "known"), "node").join(largest, "family")
-             .withColumn("tile", F.explode(_everywhere(F.col("known") != F.col("main")))))
-    second = _link_tiles(again, percent)
+    members = (so_far.join(largest, "family").withColumn("seeks", F.col("known") != F.col("main"))
+               .join(sets.select("node", "counts", "n_shingles"), "node"))
+    meetings = save_table(_meetings(members, percent), "meetings")
+    second = _link_tiles(meetings.join(split.select("node", "text"), "node"), percent)
     every = first.union(second).union(so_far.select("node", F.col("known").alias("root")))
     return docs, save_table(components(every.select(F.col("node").alias("a"), F.col("root").alias("b"))), "links")
 
