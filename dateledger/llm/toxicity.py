@@ -37,8 +37,8 @@ GAPS = [(1, 2), (1, 3), (2, 3), (2, 4)]
 DISCOUNT = 0.6
 SHARPNESS = 4
 
-SENTENCE = re.compile(r"[.!?\n]+")
-WORD = re.compile(r"[^\W_]+(?:[^\w\s]+[^\W_]+)*")
+SENTENCE = re.compile(r"[.!?]+[\"'”’»)\]]*(?=\s|$)|\n+")
+WORD = re.compile(r"[^\W_]+(?:(?:[^\w\s]|_)+[^\W_]+)*")
 SPACED = re.compile(r"\b\w(?: \w\b){2,}")
 
 
