@@ -2,7 +2,9 @@
 
 The kernel compares words by their character subsequences of length three,
 gaps allowed and discounted, so an insult with characters put between its
-letters stays close to the plain one.  Nyström landmarks, words that mark
+letters stays close to the plain one.  Signs inside a word are left out before.
+A word joined from others by signs, or longer than ``LETTERS``, is also read in
+parts, and its worst part counts for it.  Nyström landmarks, words that mark
 labelled toxic texts and some ordinary ones, turn the kernel into a short
 vector.  The vector of a sentence is the sum over its words.  A linear support
 vector machine is trained on labelled sentences: of a toxic text the sentence
@@ -37,8 +39,12 @@ GAPS = [(1, 2), (1, 3), (2, 3), (2, 4)]
 DISCOUNT = 0.6
 SHARPNESS = 4
 
+#: Length and step of the overlapping parts of a long word; short ones show short insults undiluted.
+PARTS = [(LETTERS, 4), (6, 2)]
+
 SENTENCE = re.compile(r"[.!?]+[\"'”’»)\]]*(?=\s|$)|\n+")
 WORD = re.compile(r"[^\W_]+(?:(?:[^\w\s]|_)+[^\W_]+)*")
+LETTER_RUN = re.compile(r"[^\W_]+")
 SPACED = re.compile(r"\b\w(?: \w\b){2,}")
 
 
@@ -49,11 +55,41 @@ def sentences(text: str | None) -> list[list[str]]:
     return [w for s in SENTENCE.split(text) if (w := WORD.findall(s))]
 
 
+def parts(word: str) -> list[str]:
+    """What the kernel reads of a word: its letters, those of each word joined in it, long ones in pieces."""
+    if len(word) <= LETTERS and word.isalnum():
+        return [word]
+    runs = LETTER_RUN.findall(word)
+    out = []
+    for w in ["".join(runs), *(r for r in runs if 2 < len(r) and len(runs) > 1)]:
+        if len(w) <= LETTERS:
+            out.append(w)
+        else:
+            out += [w[min(at, len(w) - n):][:n] for n, step in PARTS for at in range(0, len(w) - n + step, step)]
+    return list(dict.fromkeys(out))
+
+
+class Parts:
+    """The parts of many words, each distinct one once."""
+
+    def __init__(self, words: list[str]):
+        each = [parts(w) for w in words]
+        self.row: dict[str, int] = {}
+        self.flat = np.array([self.row.setdefault(p, len(self.row)) for ps in each for p in ps], int)
+        lengths = np.array([len(ps) for ps in each], int)
+        self.owner = np.repeat(np.arange(len(each)), lengths)
+        self.starts = np.cumsum(lengths) - lengths
+
+    def worst(self, value: np.ndarray) -> np.ndarray:
+        """For each word the row of its part with the highest value."""
+        return self.flat[np.lexsort((-value[self.flat], self.owner))[self.starts]]
+
+
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed gapped subsequences of each word and their weights, scaled to length one."""
+    """Hashed gapped subsequences of each word of up to ``LETTERS`` letters, and their weights, scaled to length one."""
     chars = np.zeros((len(words), LETTERS + 4), np.int64)
     for i, w in enumerate(words):
-        codes = [ord(c) for c in w[:LETTERS]]
+        codes = [ord(c) for c in w]
         chars[i, :len(codes)] = codes
     ids, weights = [], []
     for second, third in GAPS:
@@ -92,7 +128,9 @@ class Model:
         if len(self.seen) + len(new) > CACHED_WORDS:
             self.seen.clear()
             new = list(words)
-        self.seen.update(zip(new, (self.kernel(new) @ self.share).tolist()))
+        read = Parts(new)
+        value = self.kernel(list(read.row)) @ self.share
+        self.seen.update(zip(new, value[read.worst(value)].tolist()))
 
     def worst(self, texts: list[list[list[str]]]) -> np.ndarray:
         """The two highest sentence values of each text."""
@@ -133,7 +171,7 @@ def fit(texts: list[str | None], toxic: list[int]) -> Model:
     split = [sentences(t) for t in texts]
     held: dict[str, list[int]] = {}
     for t, label in zip(split, y):
-        for w in {w for s in t for w in s}:
+        for w in {parts(w)[0] for s in t for w in s}:
             held.setdefault(w, [0, 0])[int(label > 0)] += 1
     n_bad, n_good = (y > 0).sum(), (y < 0).sum()
     odds = {w: np.log((b + 0.1) / (n_bad + 1)) - np.log((g + 0.5) / (n_good + 1)) for w, (g, b) in held.items()}
@@ -149,17 +187,19 @@ def fit(texts: list[str | None], toxic: list[int]) -> Model:
     values, vectors = np.linalg.eigh(model.kernel(words).astype(np.float64))
     root = vectors @ np.diag(1 / np.sqrt(np.maximum(values, 1e-2))) @ vectors.T
 
-    row, strong = {w: i for i, w in enumerate(held)}, set(marked)
-    every, narrow = list(held), root.astype(np.float32)
+    every_word = list(dict.fromkeys(w for t in split for s in t for w in s))
+    number, read, strong = {w: i for i, w in enumerate(every_word)}, Parts(every_word), set(marked)
+    every, narrow = list(read.row), root.astype(np.float32)
     vectors = np.concatenate([model.kernel(every[i:i + 4096]) @ narrow for i in range(0, len(every), 4096)])
-    value = np.array([max(odds[w], 0) for w in held])
-    value[[i for w, i in row.items() if w not in strong]] = 0
-    split_rows = [[np.array([row[w] for w in s]) for s in t] or [np.array([], int)] for t in split]
+    value = np.array([max(odds[w], 0) if w in strong else 0.0 for w in every])
+    split_rows = [[np.array([number[w] for w in s]) for s in t] or [np.array([], int)] for t in split]
     for _ in range(3):
-        x = np.array([vectors[max(t, key=lambda s: value[s].sum())].sum(axis=0) for t in split_rows])
+        worst = read.worst(value)
+        of_word = value[worst]
+        x = np.array([vectors[worst[max(t, key=lambda s: of_word[s].sum())]].sum(axis=0) for t in split_rows])
         w = _fit_linear(x, y, hinge=True, ridge=1e-3)
         value = vectors @ w[:-1]
-    model.share, model.bias, model.seen = root @ w[:-1], w[-1], dict(zip(held, value.tolist()))
+    model.share, model.bias, model.seen = root @ w[:-1], w[-1], dict(zip(every_word, value[read.worst(value)].tolist()))
     model.scale = _fit_linear(np.clip(model.worst(split), -5, 5), y, hinge=False, ridge=1e-4, rounds=2000)
     model.seen = {}
     return model
