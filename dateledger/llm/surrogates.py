@@ -5,7 +5,9 @@ of its class (digits, hexadecimal letters, vowels and consonants of a script in
 either case), everything else is template.  A keyed permutation of all numbers
 of that template gives the surrogate.  So equal entities get equal surrogates
 everywhere, different ones get different ones, and none keeps its value.  First
-names are permuted inside the list of their script and gender.
+names are permuted inside the list of their script and gender.  Other names are
+found by what stands around them: a title, a phrase of introduction or greeting,
+a verb of speech, or an address.
 
 Defined results: a null text stays null; texts without entities are unchanged.
 A template that allows one value only, such as a single sign, keeps it.
@@ -29,17 +31,41 @@ FIRST_NAMES = (
     "Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей".split(),
 )
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
-             "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ")
+             "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
+             "äöüáéíóúàèìòùâêîôûåæøœãõëï", "çñšžčćřłśźżğ", "ÄÖÜÁÉÍÓÚÀÈÌÒÙÂÊÎÔÛÅÆØŒÃÕËÏ", "ÇÑŠŽČĆŘŁŚŹŻĞ",
+             "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ")
 HEX = ("0123456789abcdef", "0123456789ABCDEF")
+MIXED_HEX = ("0123456789", "abcdef", "ABCDEF")
+KEY_SIGNS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 _NAMES = "|".join(n for names in FIRST_NAMES for n in names)
+_LISTED = {n for names in FIRST_NAMES for n in names}
+_UPPER = "[" + "".join(c for c in map(chr, range(0x530)) if c.isupper()) + "]"
+_WORD = rf"{_UPPER}(?:[^\W\d_]|['’-](?=[^\W\d_]))++"
+_LAST = rf"(?: {_UPPER}\.)?(?: (?:van|von|der|den|de|del|la|da|di|bin|al))* {_WORD}"
+_TITLES = (r"(?:Mrs?|Ms|Dr|Prof|Sra?|Mme)\b\.?|Miss|Herrn?|Frau|Monsieur|Madame|Señora?|Господин|Госпожа|Dear|Sincerely,"
+           r"|[Rr]egards,|[Mm]y name is|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Мм]еня зовут|(?:[Nn]ame|Author|Contact):")
+_SPEECH = r"(?= (?:said|says|wrote|writes|told|asked|replied|called|sagte|schrieb|a dit|dijo|сказала?)\b| ?[<(][\w.+-]+@)"
+#: Beginnings by which the issuers of keys mark them; surrogates keep them.
+_KEY_START = (r"AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abeprs]-|(?:sk|pk|rk)_(?:live|test)_|sk-(?:proj-|ant-)?"
+              r"|hf_|npm_|eyJ")
+KEY_START = re.compile(_KEY_START)
 ENTITY = re.compile(
-    r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
-    r"|(?P<secret>\b(?:[0-9a-f]{32,}|[0-9A-F]{32,})\b)"
-    r"|(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))"
+    # all but plain IPv4 addresses start where no letter stands before them, which spares most places the search
+    r"(?<![^\W\d_])(?:(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
+    r"|(?P<secret>\b[0-9a-fA-F]{32,}\b"
+    rf"|\b(?:{_KEY_START})[\w-]{{16,}}(?:\.[\w-]+)*"
+    r"|(?<![\w+/.:-])(?=[A-Za-z+/]*\d)(?=[A-Z\d+/]*[a-z])(?=[a-z\d+/]*[A-Z])[A-Za-z\d+/]{32,}={0,2}(?![\w+/=]))"
+    r"|(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b)"
+    r"|(?P<ipv6>(?<![\w:.])(?=[a-fA-F:]*\d)(?:(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}"
+    r"|(?=[\da-fA-F:]*::)(?:[\da-fA-F]{0,4}:){2,7}[\da-fA-F]{0,4})(?![\w:]))"
     r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d))"
-    r"|(?P<number>(?<![\w.,-])\d{3}-\d{2}-\d{4}(?![\w-])|(?<![\w.,-])(?:\d[ -]?){12,18}\d(?![\w-]))"
-    rf"|(?P<name>\b(?:{_NAMES})(?: [A-ZА-Я][a-zа-я]+)?\b)")
+    r"|(?P<number>(?<![\w.,-])\d{3}-\d{2}-\d{4}(?![\w-])|(?<![\w.,-])(?:\d[ -]?){12,18}\d(?![\w-])"
+    r"|(?<![\w.,/-])(?:\(\d{2,5}\) ?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\d{3}[ .-]\d{3}[ .-]\d{4}"
+    r"|(?!\d\d?[./-]\d\d?[./-](?:19|20)\d\d)0\d{1,4}[ /.-]\d{2,4}(?:[ .-]?\d{2,4}){2,3}|0\d{2,4}[ /-]\d{5,8})(?![\w-]))"
+    rf"|(?P<name>\b(?:{_NAMES})\b(?:{_LAST})?|{_WORD}{_LAST}{_SPEECH})"
+    rf"|(?:{_TITLES})\s(?:(?:{_TITLES})\s)?(?P<named>{_WORD}(?:{_LAST})?))"
+    r"|(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))")
 
 
 class Surrogates:
@@ -85,12 +111,16 @@ class Surrogates:
 
     def _name(self, text: str) -> str:
         first, blank, last = text.partition(" ")
-        names = next(n for n in FIRST_NAMES if first in n)
-        first = names[self.move(names.index(first), len(names), names[0])]
+        if first in _LISTED:
+            names = next(n for n in FIRST_NAMES if first in n)
+            first = names[self.move(names.index(first), len(names), names[0])]
+        else:
+            while (first := self.reshape(first)) in _LISTED:
+                pass
         return first + blank + (self.reshape(last) if last else "")
 
     def _replace(self, kind: str, text: str) -> str:
-        if kind == "name":
+        if kind in ("name", "named"):
             return self._name(text)
         if kind == "email":
             local, _, host = text.partition("@")
@@ -103,15 +133,21 @@ class Surrogates:
         if kind == "phone":
             country = re.match(r"\+\d{1,3}(?=\D)|\+\d", text)[0]
             return country + self.reshape(text[len(country):])
+        if kind == "iban":
+            return text[:2] + self.reshape(text[2:], KEY_SIGNS)
+        if kind == "ipv6" or kind == "secret" and not text.strip("0123456789abcdefABCDEF"):
+            return self.reshape(text, HEX if text.lower() == text else HEX[::-1] if text.upper() == text else MIXED_HEX)
         if kind == "secret":
-            return self.reshape(text, HEX if text.lower() == text else HEX[::-1])
+            start = m[0] if (m := KEY_START.match(text)) else ""
+            return start + self.reshape(text[len(start):], KEY_SIGNS)
         return self.reshape(text)
 
     def apply(self, text: str | None) -> tuple[str | None, int]:
         """The text with surrogates, and how many entities it had."""
         if text is None:
             return None, 0
-        return ENTITY.subn(lambda m: self.replace(m.lastgroup, m[0]), text)
+        return ENTITY.subn(
+            lambda m: m.string[m.start():m.start(m.lastgroup)] + self.replace(m.lastgroup, m[m.lastgroup]), text)
 
 
 def surrogate_text(text: Column, key: str) -> Column:
