@@ -16,6 +16,7 @@ Records with a null id are written; they refer to, or are referred to by, nothin
 from __future__ import annotations
 
 import base64
+import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
@@ -56,13 +57,18 @@ def _headers(data: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def parse(data: bytes) -> dict:
-    """The fields of ``RECORD`` and the payload (null for a revisit) of one WARC record."""
+    """The fields of ``RECORD`` and the payload (null for a revisit) of one WARC record.
+
+    Length and digest of a response are those of the payload itself, whatever its headers say.
+    """
     warc, block = _headers(data)
     http, payload = _headers(block[:int(warc["Content-Length"])])
     number = lambda key: int(n) if (n := warc.get(key, "").removeprefix("<urn:page:").rstrip(">")) else None
     revisit = warc["WARC-Type"] == "revisit"
-    return {"page_id": number("WARC-Record-ID"), "payload_bytes": int(http["Content-Length"]),
-            "payload_digest": warc["WARC-Payload-Digest"].removeprefix("sha1:"), "record_type": warc["WARC-Type"],
+    size, digest = (int(http["Content-Length"]), warc["WARC-Payload-Digest"].removeprefix("sha1:")) if revisit else (
+        len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
+    return {"page_id": number("WARC-Record-ID"), "payload_bytes": size, "payload_digest": digest,
+            "record_type": warc["WARC-Type"],
             "refers_to": number("WARC-Refers-To"), "payload": None if revisit else payload}
 
 
@@ -152,7 +158,11 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """The records that ``index`` lists, read back from their archives, without the payloads."""
+    """The records that ``index`` lists, read back from their archives, without the payloads.
+
+    A revisit has the length and digest of the response it refers to, or null if
+    that page has no response with the payload that the revisit names.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                             ("record_type", pa.string()), ("refers_to", pa.int64())])
@@ -161,8 +171,18 @@ def read_records(index: DataFrame) -> DataFrame:
             found = [parse(data[o:o + n]) for o, n in zip(group["offset"].to_pylist(), group["length"].to_pylist())]
             yield pa.RecordBatch.from_pylist([{k: r[k] for k in schema.names} for r in found], schema)
 
-    return (index.repartition("file", "frame").sortWithinPartitions("file", "frame", "offset")
-            .mapInArrow(read, RECORD))
+    found = save_table(index.repartition("file", "frame").sortWithinPartitions("file", "frame", "offset")
+                       .mapInArrow(read, RECORD), "records")
+    revisits = found.filter("record_type = 'revisit'")
+    held = save_table(
+        found.filter("record_type = 'response'").join(revisits.select(F.col("refers_to").alias("page_id")), "page_id", "semi")
+        .select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("bytes"),
+                F.col("payload_digest").alias("digest")).distinct(), "revisited")
+    same = (revisits["refers_to"] == held["refers_to"]) & (revisits["payload_digest"] == held["digest"])
+    return found.filter("record_type = 'response'").union(
+        revisits.join(held, same, "left").select(
+            "page_id", F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type",
+            revisits["refers_to"]))
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
