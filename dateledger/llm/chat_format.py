@@ -2,7 +2,8 @@
 
 A record is JSON.  The sorted paths of its fields are hashed, and the hash
 selects a declarative mapping from fields to turns; no code looks at a record
-to guess what it is.  Turns are written between control strings.  Control
+to guess what it is.  Fields beside the turns, such as an id or a source, do not
+count.  Lists beside them do, as they may hold further turns.  Turns are written between control strings.  Control
 strings inside a text are escaped, reversibly: a backslash more after each
 ``<`` that starts one.
 
@@ -56,20 +57,32 @@ def fingerprint(paths) -> int:
 
 
 MAPPINGS = {fingerprint(layout): layout for layout in LAYOUTS}
+TURN_FIELDS = {path for layout in LAYOUTS for path in layout}
+MESSAGE_LISTS = {path.partition("[].")[0] for path in TURN_FIELDS if "[]." in path}
+
+
+def may_hold_turns(path: str) -> bool:
+    """Whether a field is one of turns, lies inside one, or in a list other than that of the messages."""
+    if path in TURN_FIELDS or path.startswith(tuple(f"{f}{sign}" for f in TURN_FIELDS for sign in ".[")):
+        return True
+    of, _, rest = path.partition("[].")
+    return "[]" in (rest if of in MESSAGE_LISTS else path)
 
 
 def canonical_turns(record) -> list[tuple[str, str]] | None:
     """``(role, text)`` of each turn, or null if no mapping has the record's fingerprint."""
-    if isinstance(record, dict) and list(record.values()) == [[]]:
+    paths = {p for p in field_paths(record) if may_hold_turns(p)}
+    if isinstance(record, dict) and not paths and (
+            list(record.values()) == [[]] or any(record.get(m) == [] for m in MESSAGE_LISTS)):
         return []
-    layout = MAPPINGS.get(fingerprint(field_paths(record)))
+    layout = MAPPINGS.get(fingerprint(paths))
     if layout is None:
         return None
     first = next(iter(layout))
     if "[]." not in first:
         return [(role, record[field] or "") for field, role in layout.items()]
     role, text = (path.partition("[].")[2] for path in layout)
-    return [(ROLES.get(m[role], m[role]) or "", m[text] or "") for m in record[first.partition("[].")[0]]]
+    return [(ROLES.get(m.get(role), m.get(role)) or "", m.get(text) or "") for m in record[first.partition("[].")[0]]]
 
 
 def escape(text: str) -> str:
@@ -115,6 +128,12 @@ def format_record(record: Column) -> Column:
     return convert(record)
 
 
+def layout_report(records: DataFrame) -> DataFrame:
+    """``n_records, n_unknown``: how many JSON records column ``record`` holds, and how many have an unknown layout."""
+    known = records.filter("record is not null").select(format_record(F.col("record"))["formatted"].alias("formatted"))
+    return known.agg(F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("formatted").isNull()).alias("n_unknown"))
+
+
 def message_records(turns: DataFrame) -> DataFrame:
     """``conv_id, record``: one JSON record of messages per conversation, from rows ``conv_id, turn, role, text``."""
     message = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
