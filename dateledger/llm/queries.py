@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dateledger.llm import (
-    byte_bpe, decontaminate, importance, line_dedup, ngram_join, quality_rules, surrogates, toxicity, warc)
+    byte_bpe, decontaminate, filter_audit, importance, line_dedup, ngram_join, phrases, quality_rules, surrogates,
+    token_counts, toxicity, warc)
 from dateledger.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k.json"
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -76,3 +78,19 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Base figures and the verdict of the quality rules for every document."""
     return quality_rules.quality_report(read_table(spark, folder, "documents"))
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together most often for their own frequency."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
+    return token_counts.token_report(
+        read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order in which they can run."""
+    return filter_audit.audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

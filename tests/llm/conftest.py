@@ -1,0 +1,7 @@
+import pytest
+
+
+@pytest.fixture(scope="session")
+def small(spark, data_dir):
+    """Reads a table of the smallest data folder by name."""
+    return lambda name: spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
