@@ -25,6 +25,7 @@ go to the more frequent phrase, then to the phrase that comes first in byte orde
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -43,22 +44,30 @@ NO_LANGUAGE = "und"
 BITS = 21
 LONGEST = 63 // BITS
 
-#: Bytes of text that are split at once, words counted at once, and phrases that end a shard.
-SLICE = 1 << 22
-WINDOW = 1 << 20
-SHARD = 1 << 22
+#: Bytes of text that are split at once, words counted at once, and the words and phrases that end a shard.
+SLICE = 1 << 21
+WINDOW = 1 << 18
+SHARD_WORDS = 1 << 18
+SHARD = 1 << 21
+
+#: Documents that a task reads at once.
+DOCUMENTS = 500
 
 BITMAP = 1 << 27
 SALTS = 8
 
+#: A hash holds the language's own hash above this many bits, so what a shard may hide is summed per language.
+#: Languages that share a value only get more candidates.
+LANGUAGE_AT = 52
+
 #: Stands for a sign between two pieces; UTF-8 never holds it.
 BREAK = b"\xff"
 SIGNS = bytes(0xFF if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c for c in range(256)).lower()
 
 
-def pieces(texts: list[str]) -> Iterator[list[bytes]]:
+def pieces(texts: list[bytes]) -> Iterator[list[bytes]]:
     """The words of all texts in order, with ``BREAK`` between pieces, some megabytes at a time."""
-    whole = BREAK.join(t.encode() for t in texts).translate(SIGNS)
+    whole = BREAK.join(texts).translate(SIGNS)
     at = 0
     while at < len(whole):
         end = len(whole)
@@ -75,6 +84,18 @@ def _mix(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+class Numbers(dict):
+    """Numbers words in the order in which they come."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def _language(name: str) -> int:
+    return xxhash.xxh64_intdigest(name.encode()) >> LANGUAGE_AT << LANGUAGE_AT
+
+
 class Candidates:
     """A bitmap of phrase hashes."""
 
@@ -96,28 +117,32 @@ class Shard:
 
     def __init__(self, longest: int, candidates: Candidates | None = None):
         self.longest, self.candidates = longest, candidates
-        self.number: dict[bytes, int] = {BREAK: 0}
+        self.clear()
+
+    def clear(self) -> None:
+        self.number = Numbers({BREAK: 0})
         self.hashes = np.zeros(1, np.uint64)
         self.found: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
         self.documents: dict[str, int] = {}
         self.size = 0
 
     def full(self) -> bool:
-        return self.size > SHARD or len(self.number) + WINDOW + LONGEST > 1 << BITS
+        return self.size > SHARD or len(self.number) > SHARD_WORDS
 
     def _numbers(self, words: list[bytes]) -> np.ndarray:
         known = len(self.number)
-        ids = np.fromiter((self.number.setdefault(w, len(self.number)) for w in words), np.int64, len(words))
+        ids = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
         if len(self.number) > known:
-            new = list(self.number)[known:]
+            new = list(islice(self.number, known, None))
             self.hashes = np.concatenate([self.hashes, np.fromiter(map(xxhash.xxh64_intdigest, new), np.uint64, len(new))])
         return ids
 
     def hash(self, lang: str, keys: np.ndarray) -> np.ndarray:
-        """Hashes of words and pairs, the same in every shard."""
+        """Hashes of words and pairs, the same in every shard; none has only the language's bits."""
         low = np.int64((1 << BITS) - 1)
-        own = np.uint64(xxhash.xxh64_intdigest(lang.encode()))
-        return _mix(_mix(own, self.hashes[keys >> BITS & low]), self.hashes[keys & low])
+        own = np.array([_language(lang)], np.uint64)
+        mixed = _mix(_mix(own, self.hashes[keys >> BITS & low]), self.hashes[keys & low])
+        return np.maximum(mixed >> np.uint64(64 - LANGUAGE_AT), np.uint64(1)) | own
 
     def add(self, lang: str, words: list[bytes], starts: int) -> None:
         """Count the phrases that start at the first ``starts`` words."""
@@ -161,20 +186,20 @@ def _sum(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.nda
 
 
 def shards(batches: Iterator[pa.RecordBatch], longest: int, candidates: Candidates | None = None) -> Iterator[Shard]:
-    """Gather batches with columns ``lang, text`` into shards."""
+    """Gather batches with columns ``lang, text`` into shards; each is emptied for the next one."""
     shard = Shard(longest, candidates)
-    for b in batches:
-        by_lang: dict[str, list[str]] = {}
-        for lang, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+    for b in (whole.slice(at, DOCUMENTS) for whole in batches for at in range(0, whole.num_rows, DOCUMENTS)):
+        by_lang: dict[str, list[bytes]] = {}
+        for lang, text in zip(b.column(0).to_pylist(), b.column(1).cast(pa.binary()).to_pylist()):
             by_lang.setdefault(lang, []).append(text)
         for lang, texts in by_lang.items():
+            # the documents count for the shard in which their first words are
             share = len(texts)
             for words in pieces(texts):
                 for at in range(0, len(words), WINDOW):
                     if shard.full():
                         yield shard
-                        shard = Shard(longest, candidates)
-                    # the documents count for the shard in which their first words are
+                        shard.clear()
                     shard.documents[lang] = shard.documents.get(lang, 0) + share
                     share = 0
                     shard.add(lang, words[at:at + WINDOW + longest - 1], WINDOW)
@@ -202,25 +227,31 @@ def find_candidates(documents: DataFrame, support: int = SUPPORT) -> Candidates:
                 keys, counts = _sum(parts)
                 less = local_support(shard.documents.get(lang, 0), totals.value[lang], support) - 1
                 often = counts > less
-                hashes = shard.hash(lang, keys[often]).view(np.int64)
-                # the row without a hash tells how much a phrase may have here without being reported
+                # the row with the language's bits alone tells how much a phrase may have here without being reported
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * (len(hashes) + 1)), pa.array([None, *hashes.tolist()], pa.int64()),
-                     pa.array(np.r_[less, counts[often] - less])], ["lang", "hash", "beyond"])
-
-    union = save_table(texts.mapInArrow(mine, "lang string, hash long, beyond long")
-                       .groupBy("lang", "hash").agg(F.sum("beyond").alias("beyond")), "local-phrases")
-    unseen = union.filter("hash is null").select("lang", F.col("beyond").alias("unseen"))
-    at = F.col("hash").bitwiseAND(BITMAP - 1)
-    marks = (union.filter("hash is not null").join(F.broadcast(unseen), "lang")
+                    [pa.array(np.array([_language(lang)], np.uint64).view(np.int64)), pa.array([less])], ["hash", "beyond"])
+                hashes, beyond = shard.hash(lang, keys[often]).view(np.int64), counts[often] - less
+                for at in range(0, len(hashes), WINDOW):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(hashes[at:at + WINDOW]), pa.array(beyond[at:at + WINDOW])], ["hash", "beyond"])
+
+    union = save_table(texts.mapInArrow(mine, "hash long, beyond long")
+                       .groupBy("hash").agg(F.sum("beyond").alias("beyond")), "local-phrases")
+    own = f"shiftright(hash, {LANGUAGE_AT})"
+    is_language = F.expr(f"shiftleft({own}, {LANGUAGE_AT}) = hash")
+    unseen = union.filter(is_language).select(F.expr(own).alias("language"), F.col("beyond").alias("unseen"))
+    marks = (union.filter(~is_language).withColumn("language", F.expr(own)).join(F.broadcast(unseen), "language")
              .filter(F.col("beyond") + F.col("unseen") >= support)
-             .groupBy(F.shiftright(at, 6).alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toArrow())
+             .groupBy(F.shiftright(F.col("hash").bitwiseAND(BITMAP - 1), 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toArrow())
     return Candidates(marks["word"].to_numpy(), marks["bits"].to_numpy())
 
 
 def count_phrases(documents: DataFrame, support: int = SUPPORT, longest: int = LONGEST) -> DataFrame:
-    """``lang, phrase, n`` for all words and phrases that occur ``support`` times or more."""
+    """``lang, phrase, n`` for all words and phrases that occur ``support`` times or more.
+
+    The row without a phrase counts all words of the language.
+    """
     if not 2 <= longest <= LONGEST:
         raise ValueError(f"phrases have 2 to {LONGEST} words")
     candidates = documents.sparkSession.sparkContext.broadcast(find_candidates(documents, support))
@@ -229,15 +260,20 @@ def count_phrases(documents: DataFrame, support: int = SUPPORT, longest: int = L
         for shard in shards(batches, longest, candidates.value):
             for lang, parts in shard.found.items():
                 keys, counts = _sum(parts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang]), pa.array([None], pa.string()), pa.array([counts[keys >> BITS == 0].sum()])],
+                    ["lang", "phrase", "n"])
                 likely = (keys >> BITS > 0) | candidates.value.holds(shard.hash(lang, keys))
-                for at in range(0, int(likely.sum()), WINDOW):
-                    some = np.flatnonzero(likely)[at:at + WINDOW]
+                keys, counts = keys[likely], counts[likely]
+                for at in range(0, len(keys), WINDOW):
+                    some = keys[at:at + WINDOW]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(some)), shard.texts(keys[some]), pa.array(counts[some])],
+                        [pa.repeat(lang, len(some)), shard.texts(some), pa.array(counts[at:at + WINDOW])],
                         ["lang", "phrase", "n"])
 
     return (_texts(documents).mapInArrow(count, "lang string, phrase string, n long")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= support))
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+            .filter((F.col("n") >= support) | F.col("phrase").isNull()))
 
 
 def _attach(rows: DataFrame, counts: DataFrame, part: str, name: str) -> DataFrame:
@@ -284,11 +320,5 @@ def collocations(documents: DataFrame, top: int = 2000, support: int = SUPPORT,
 
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = left.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
-    return (ranked.join(F.broadcast(count_words(documents)), "lang")
+    return (ranked.join(F.broadcast(counts.filter("phrase is null").select("lang", "n")), "lang")
             .select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"))
-
-
-def count_words(documents: DataFrame) -> DataFrame:
-    """``lang, n``: all word occurrences of each language."""
-    n = F.regexp_count("text", F.lit(r"[^ \t.,;:!?\n\x0B\f\r]+"))
-    return _texts(documents).groupBy("lang").agg(F.sum(n.cast("long")).alias("n"))

@@ -68,7 +68,7 @@ def test_whole_table_with_small_shards(spark, small, monkeypatch):
     shard = phrases.Shard(3)
     monkeypatch.setattr(phrases, "SLICE", 50)
     monkeypatch.setattr(phrases, "WINDOW", 7)
-    for words in phrases.pieces([t for _, t in rows[:40] if t]):
+    for words in phrases.pieces([t.encode() for _, t in rows[:40] if t]):
         for at in range(0, len(words), 7):
             shard.add("en", words[at:at + 9], 7)
     keys, counts = phrases._sum(shard.found["en"])
