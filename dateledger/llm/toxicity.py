@@ -14,13 +14,18 @@ worst sentences of a text give its score.
 Because the machine is linear, every word has a fixed share in the result, which
 each worker computes once and keeps in a bounded cache.
 
+Training reads a bounded sample in one task, so the driver only gets the model.
+
 Defined results: null and empty texts get the score of a text without any
-suspicious sentence.  If the labels hold one class only, that share is the score.
+suspicious sentence.  If the labels hold one class only, or no labelled text has a
+word, the share of toxic ones is the score.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,7 +33,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Training stops at this many labelled texts, and at this many characters.
 TRAINING_ROWS = 3_000
+TRAINING_CHARS = 20_000_000
 LANDMARKS = 224
 FEATURES = 1 << 12
 LETTERS = 12
@@ -164,11 +171,11 @@ def _fit_linear(x: np.ndarray, y: np.ndarray, hinge: bool, ridge: float, rounds:
 def fit(texts: list[str | None], toxic: list[int]) -> Model:
     """Train on labelled texts held in memory."""
     y = np.where(np.array(toxic) == 1, 1.0, -1.0)
-    if len(set(y)) < 2:
+    split = [sentences(t) for t in texts]
+    if len(set(y)) < 2 or not any(split):
         share = float((y > 0).mean()) if len(y) else 0.5
         odds = np.log((share + 1e-3) / (1 - share + 1e-3))
         return Model(np.zeros((FEATURES, 1), np.float32), np.zeros(1), scale=np.array([0, 0, odds]))
-    split = [sentences(t) for t in texts]
     held: dict[str, list[int]] = {}
     for t, label in zip(split, y):
         for w in {parts(w)[0] for s in t for w in s}:
@@ -190,7 +197,9 @@ def fit(texts: list[str | None], toxic: list[int]) -> Model:
     every_word = list(dict.fromkeys(w for t in split for s in t for w in s))
     number, read, strong = {w: i for i, w in enumerate(every_word)}, Parts(every_word), set(marked)
     every, narrow = list(read.row), root.astype(np.float32)
-    vectors = np.concatenate([model.kernel(every[i:i + 4096]) @ narrow for i in range(0, len(every), 4096)])
+    vectors = np.empty((len(every), len(words)), np.float32)
+    for i in range(0, len(every), 4096):
+        vectors[i:i + 4096] = model.kernel(every[i:i + 4096]) @ narrow
     value = np.array([max(odds[w], 0) if w in strong else 0.0 for w in every])
     split_rows = [[np.array([number[w] for w in s]) for s in t] or [np.array([], int)] for t in split]
     for _ in range(3):
@@ -205,12 +214,26 @@ def fit(texts: list[str | None], toxic: list[int]) -> Model:
     return model
 
 
-def train(documents: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
-    """Fit a model on at most ``max_rows`` labelled documents, chosen by a hash of their ids."""
-    some = (labels.select("doc_id", "toxic").filter("toxic is not null")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    rows = documents.select("doc_id", "text").join(F.broadcast(some), "doc_id").orderBy("doc_id").toPandas()
-    return fit(rows["text"].tolist(), rows["toxic"].tolist())
+def train(documents: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS,
+          max_chars: int = TRAINING_CHARS) -> Model:
+    """Fit a model on labelled documents in the order of a hash of their ids, up to the given bounds."""
+    by_hash = [F.xxhash64("doc_id"), "doc_id"]
+    some = labels.select("doc_id", "toxic").filter("toxic is not null").orderBy(*by_hash).limit(max_rows)
+    rows = (documents.select("doc_id", "text").join(F.broadcast(some), "doc_id")
+            .repartition(1).sortWithinPartitions(*by_hash).select("text", "toxic"))
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic, chars = [], [], 0
+        for b in batches:
+            for text, label in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                chars += len(text or "")
+                if chars <= max_chars:
+                    texts.append(text)
+                    toxic.append(label)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(texts, toxic))])], ["model"])
+
+    fitted = rows.mapInArrow(fit_all, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else fit([], [])
 
 
 def toxicity(text: Column, model: Model, df: DataFrame) -> Column:
