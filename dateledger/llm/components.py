@@ -7,23 +7,38 @@ from pyspark.sql import functions as F
 
 from dateledger.llm.common import save_table
 
-SALTS = 8
+SALTS = 32
 
+#: A node is a hub if it has more than this many edges, and more than one of ``HUBS`` parts of all edges.
+HUB = 10_000
+HUBS = 1_000
 
-def _star(edges: DataFrame, large: bool) -> DataFrame:
+
+def _star(edges: DataFrame, large: bool, total: int) -> DataFrame:
     """Link each node's neighbours to the least node around it.
 
     The large star moves the greater neighbours, the small star the lesser
-    ones and the node itself.  A hub's edges are spread over salted keys.
+    ones and the node itself.  The edges of hubs are spread over salted keys;
+    there are at most ``2 * HUBS`` hubs, so their list can be sent to every task.
     """
     up = edges.select("a", "b") if not large else edges.select("a", "b").union(edges.select("b", "a"))
-    least = (up.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-             .select("a", "root", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
-    around = up.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(SALTS)).cast("int")).join(least, ["a", "salt"])
+    least = up.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"), F.count(F.lit(1)).alias("n"))
+    if total > HUB:
+        least = save_table(least, "least")
+        is_hub = F.col("n") > max(HUB, total // HUBS)
+        hubs = F.broadcast(least.filter(is_hub).select("a", F.lit(True).alias("hub")))
+        salt = F.when(F.col("hub"), F.pmod(F.xxhash64("b"), F.lit(SALTS)).cast("int")).otherwise(0)
+        up = up.join(hubs, "a", "left").withColumn("salt", salt)
+        others = F.explode(F.sequence(F.lit(1), F.lit(SALTS - 1))).alias("salt")
+        least = least.select("a", "root", F.lit(0).alias("salt")).union(
+            least.filter(is_hub).select("a", "root", others))
+        around = up.join(least, ["a", "salt"])
+    else:
+        around = up.join(least, "a")
     if large:
         moved = around.filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
     else:
-        moved = around.select(F.explode(F.array("a", "b")).alias("a"), F.col("root").alias("b"))
+        moved = around.select("b", "root").union(around.select("a", "root")).toDF("a", "b")
     return moved.filter("a > b").distinct()
 
 
@@ -31,7 +46,9 @@ def components(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``edges`` (columns ``a, b``); the root is the component's least node.
 
     Alternates large and small stars until nothing moves, which takes a number
-    of rounds that grows with the logarithm of the longest chain.
+    of rounds that grows with the logarithm of the longest chain.  Repeated edges
+    and edges from a node to itself change nothing; a node without another has no
+    row, and a table without edges gives none.
     """
     edges = save_table(
         edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
@@ -42,7 +59,7 @@ def components(edges: DataFrame) -> DataFrame:
         if now == mark:
             break
         mark = now
-        edges = save_table(_star(_star(edges, large=True), large=False), "edges")
+        edges = save_table(_star(_star(edges, True, now[0]), False, now[0]), "edges")
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         roots.select("node", F.col("node").alias("root")))

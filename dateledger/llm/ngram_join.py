@@ -6,8 +6,9 @@ percentage of the union.  No link is lost, and nothing is estimated:
 1. Documents with equal sets are taken together; the join runs on distinct sets.
 2. A set of ``n`` shingles meets another one only if they share one of its
    ``n - ceil(n * percent) + 1`` first shingles in a common order.  Shingles of
-   many documents come last in that order.  Sets that share such a shingle form
-   a block.
+   many documents come last in that order, the most common ones at the very end.
+   Sets that share such a shingle form a block.  Where a block is large all the
+   same, its sets are dealt into blocks anew, by equal parts of several shingles.
 3. The shingles of a set are hashed into groups, and the group counts are a
    point.  An R-tree over the points of a block finds which sets can link at
    all: the sum of the coordinate minima bounds the overlap from above.
@@ -28,7 +29,7 @@ by 64-bit hashes.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -198,19 +199,26 @@ def index_sets(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(index, schema)
 
 
-def frequent_shingles(indexed: DataFrame) -> np.ndarray:
-    """Sorted hashes of shingles held by a notable share of all documents, at most ``MAX_FREQUENT``.
+def _by_shingle(rows: pa.Table, scale: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes, and how common each is: the binary logarithm of its number of documents."""
+    hashes = rows["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], np.log2(rows["docs"].to_numpy()[order] * scale + 1).astype(np.uint8)
+
+
+def frequent_shingles(indexed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles held by a notable share of all documents, at most ``MAX_FREQUENT``, and how common they are.
 
     They only order the shingles; any list gives the same links.
     """
     least = max(10, int(indexed.filter("shingle is null").count() * FREQUENT_SHARE))
-    rows = (indexed.filter("shingle is not null").groupBy("shingle").agg(F.sum("docs").alias("docs"))
-            .filter(F.col("docs") >= least).orderBy(F.desc("docs"), "shingle").limit(MAX_FREQUENT).collect())
-    return np.sort(np.array([r[0] for r in rows], np.int64).view(np.uint64))
+    return _by_shingle(
+        indexed.filter("shingle is not null").groupBy("shingle").agg(F.sum("docs").alias("docs"))
+        .filter(F.col("docs") >= least).orderBy(F.desc("docs"), "shingle").limit(MAX_FREQUENT).toArrow(), 1)
 
 
-def passage_shingles(documents: DataFrame) -> np.ndarray:
-    """Sorted hashes of shingles that about ``BLOCK`` documents or more hold, found in one of ``SAMPLE`` documents.
+def passage_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that about ``BLOCK`` documents or more hold, found in one of ``SAMPLE`` documents, and how common they are.
 
     Such passages are too rare to show in a single batch, yet would join unrelated
     documents in large blocks.  Beyond ``MAX_PASSAGES`` the most frequent count.
@@ -224,41 +232,90 @@ def passage_shingles(documents: DataFrame) -> np.ndarray:
     some = documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).select("text")
     often = save_table(some.mapInArrow(held, "shingle long, docs long").groupBy("shingle").agg(F.sum("docs").alias("docs"))
                        .filter(F.col("docs") >= max(2, BLOCK // SAMPLE // 2)), "passages")
-    least, total = None, 0
+    least, total = 1 << 62, 0
     for docs, n in often.groupBy("docs").count().orderBy(F.desc("docs")).collect():
         total += n
         if total > MAX_PASSAGES:
             break
         least = docs
-    if least is None:
-        return np.empty(0, np.uint64)
-    return np.sort(often.filter(F.col("docs") >= least).select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
+    return _by_shingle(often.filter(F.col("docs") >= least).toArrow(), SAMPLE)
+
+
+def common_shingles(documents: DataFrame, indexed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All shingles that come late in the common order, sorted, and how common each is."""
+    lists = frequent_shingles(indexed), passage_shingles(documents)
+    every = np.union1d(lists[0][0], lists[1][0])
+    level = np.zeros(len(every), np.uint8)
+    for hashes, levels in lists:
+        at = np.searchsorted(every, hashes)
+        level[at] = np.maximum(level[at], levels)
+    return every, level
+
+
+def in_common_order(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The shingles of a set, rare ones first, the most common ones last."""
+    late = among(shingles, common[0])
+    last = shingles[late]
+    level = common[1][np.searchsorted(common[0], last)]
+    return np.concatenate([shingles[~late], last[np.argsort(level, kind="stable")]])
 
 
-def shared_shingles(documents: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
-    """``shingle, node, first``: sets that share one of their first shingles with set ``first``, the block's least."""
-    late = documents.sparkSession.sparkContext.broadcast(frequent)
+def equal_parts(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of parts of a set, one of which every set that links with it has too.
 
-    def first_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Linked sets differ in a bounded number ``d`` of shingles.  Dealt by hash into
+    more than ``d`` parts, all but ``d`` of them are equal, so two sets share one of
+    their ``d + 1`` first parts in a common order: those of most shingles, which few
+    sets share by chance, come first.  The number of parts must be the same for both
+    sets.  It depends on the size class, and sets of neighbouring classes meet in the
+    upper one.
+    """
+    ratio = 100 / min(percent, 99)
+    own = math.floor(math.log(len(shingles)) / math.log(1.001 * ratio))
+    out = []
+    for size in (own, own + 1):
+        largest = (1.001 * ratio) ** (size + 1)
+        apart = math.floor(2 * largest * (100 - percent) / (100 + percent))
+        parts = np.uint64(3 * (apart + 1) // 2)
+        part = (shingles >> np.uint64(20)) % parts
+        order = np.argsort(part, kind="stable")
+        starts = np.flatnonzero(np.diff(part[order].astype(np.int64), prepend=-1))
+        lengths = np.diff(np.r_[starts, len(order)])
+        mixed = np.add.reduceat(shingles[order] * np.uint64(0x9E3779B97F4A7C15) ^ shingles[order] >> np.uint64(31), starts)
+        key = mixed * np.uint64(0xC2B2AE3D27D4EB4F) + part[order][starts] * np.uint64(0x165667B19E3779F9) + np.uint64(size)
+        if len(key) <= apart:
+            # so many parts are empty that both sets may share only those
+            key, lengths = np.r_[key, np.uint64(size)], np.r_[lengths, 0]
+        out.append(key[np.lexsort((key, -lengths))][:apart + 1])
+    return np.unique(np.concatenate(out))
+
+
+def shared_keys(texts: DataFrame, keys: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``shingle, node, first``: sets that share a key with set ``first``, the least one of the key's block."""
+    def of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            nodes, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+            nodes, every = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
             for s in {x.tobytes(): x for x in map(shingle_set, b.column(0).to_pylist())}.values():
-                if not len(s):
-                    continue
-                n = len(s) + len(s) * -percent // 100 + 1
-                is_late = among(s, late.value)
-                keys.append(np.concatenate([s[~is_late], s[is_late]])[:n])
-                nodes.append(np.full(len(keys[-1]), _signed(xxhash.xxh64_intdigest(s.tobytes()))))
+                if len(s):
+                    every.append(keys(s))
+                    nodes.append(np.full(len(every[-1]), _signed(xxhash.xxh64_intdigest(s.tobytes()))))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], ["shingle", "node"])
+                [pa.array(np.concatenate(every).view(np.int64)), pa.array(np.concatenate(nodes))], ["shingle", "node"])
 
     block = Window.partitionBy("shingle").orderBy("node")
-    rows = documents.select("text").mapInArrow(first_ones, "shingle long, node long")
+    rows = texts.select("text").mapInArrow(of_each, "shingle long, node long")
     return (rows.withColumns({"first": F.first("node").over(block.rowsBetween(Window.unboundedPreceding, 0)),
                                "before": F.lag("node").over(block)})
             .filter("node <> first and node <> before").drop("before"))
 
 
+def shared_shingles(documents: DataFrame, common: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
+    """Sets that share one of their first shingles."""
+    order = documents.sparkSession.sparkContext.broadcast(common)
+    return shared_keys(
+        documents, lambda s: in_common_order(s, order.value)[:len(s) + len(s) * -percent // 100 + 1])
+
+
 def _distinct_blocks(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Blocks of different membership: ``shingle, node`` of small ones and ``shingle, first`` of large ones."""
     blocks = shared.groupBy("shingle").agg(
@@ -267,12 +324,8 @@ def _distinct_blocks(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
     return one.filter(F.col("n") < BLOCK), one.filter(F.col("n") >= BLOCK)
 
 
-def possible_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Edges ``a, b`` that connect all sets of a block that can link, by the bound of their points.
-
-    Blocks beyond ``BLOCK`` sets are connected whole, without gathering them.
-    """
-    small, large = (save_table(x, "blocks") for x in _distinct_blocks(shared))
+def _near_links(shared: DataFrame, small: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Edges ``a, b`` within blocks of bounded size, where the points allow a link."""
     members = shared.join(small.select("shingle"), "shingle").select("shingle", "node").union(
         small.select("shingle", F.col("first").alias("node")))
 
@@ -285,8 +338,25 @@ def possible_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
     near = (members.join(sets.select("node", "counts"), "node").select("shingle", "node", "counts")
             .repartition("shingle").sortWithinPartitions("shingle").mapInArrow(connect, "a long, b long"))
-    far = shared.join(large.select("shingle"), "shingle").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    return near.filter("a <> b").union(far).distinct()
+    return near.filter("a <> b")
+
+
+def possible_links(shared: DataFrame, sets: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Edges ``a, b`` that connect all sets of a block that can link, by the bound of their points.
+
+    The sets of blocks beyond ``BLOCK`` are dealt into blocks by equal parts of several
+    shingles.  What is still large then shares so much that it is connected whole.
+    """
+    small, large = (save_table(x, "blocks") for x in _distinct_blocks(shared))
+    near = _near_links(shared, small, sets, percent)
+    if large.isEmpty():
+        return near.distinct()
+    crowded = (shared.join(large.select("shingle"), "shingle").select("node").union(large.select(F.col("first")))
+               .distinct().join(sets.select("node", "doc_id"), "node").select("doc_id"))
+    alike = save_table(shared_keys(documents.join(crowded, "doc_id"), lambda s: equal_parts(s, percent)), "equal-parts")
+    small, large = (save_table(x, "blocks") for x in _distinct_blocks(alike))
+    whole = alike.join(large.select("shingle"), "shingle").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    return near.union(_near_links(alike, small, sets, percent)).union(whole).distinct()
 
 
 def _link_tiles(rows: DataFrame, percent: int) -> DataFrame:
@@ -358,22 +428,23 @@ def linked_sets(documents: DataFrame, percent: int = 80) -> tuple[DataFrame, Dat
     sets = save_table(docs.filter("node is not null").groupBy("node")
                       .agg(F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts"),
                            F.first("n_shingles").alias("n_shingles")), "distinct-sets")
-    late = np.union1d(frequent_shingles(indexed), passage_shingles(documents))
-    shared = save_table(shared_shingles(documents, late, percent), "shared")
-    family = save_table(components(possible_links(shared, sets, percent)), "families")
+    shared = save_table(shared_shingles(documents, common_shingles(documents, indexed), percent), "shared")
+    family = save_table(components(possible_links(shared, sets, documents, percent)), "families")
     sizes = save_table(family.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles")),
                        "family-sizes")
     wanted = (family.join(sizes, "root").join(sets.select("node", "doc_id"), "node")
               .select("doc_id", "node", F.col("root").alias("family"), "tiles"))
-    texts = save_table(documents.select("doc_id", "text").join(wanted, "doc_id"), "family-texts")
+    texts = save_table(documents.select("doc_id", "text").join(wanted, "doc_id").withColumn("known", F.col("node")),
+                       "family-texts")
+    links = save_table(_link_tiles(texts.filter("tiles = 1").withColumn("tile", F.lit(0)), percent), "links")
+    split = texts.filter("tiles > 1")
+    return docs, links if split.isEmpty() else links.union(_link_split(split, sets, percent))
 
+
+def _link_split(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``node, root`` for the sets of families that are cut into several tiles."""
     visitor = F.pmod(F.xxhash64("node", F.lit(1)), F.col("tiles") * TILE) < VISITORS
-    first = save_table(
-        _link_tiles(texts.withColumns({"tile": F.explode(_everywhere(visitor)), "known": F.col("node")}), percent),
-        "tile-links")
-    split = texts.filter("tiles > 1")
-    if split.isEmpty():
-        return docs, first
+    first = save_table(_link_tiles(split.withColumn("tile", F.explode(_everywhere(visitor))), percent), "tile-links")
     so_far = save_table(
         split.select("node", "family").join(components(first.select(F.col("node").alias("a"), F.col("root").alias("b"))),
                                             "node", "left")
@@ -385,7 +456,7 @@ def linked_sets(documents: DataFrame, percent: int = 80) -> tuple[DataFrame, Dat
     meetings = save_table(_meetings(members, percent), "meetings")
     second = _link_tiles(meetings.join(split.select("node", "text"), "node"), percent)
     every = first.union(second).union(so_far.select("node", F.col("known").alias("root")))
-    return docs, save_table(components(every.select(F.col("node").alias("a"), F.col("root").alias("b"))), "links")
+    return save_table(components(every.select(F.col("node").alias("a"), F.col("root").alias("b"))), "links")
 
 
 def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
