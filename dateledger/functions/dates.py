@@ -115,6 +115,13 @@ def is_calendar_date(iso: Column | str) -> Column:
     return F.try_to_date(_col(iso), "yyyy-MM-dd").isNotNull()
 
 
+def whole_date(c: Column | str) -> Column:
+    """Text that reads exactly ``YYYY-MM-DD``, blanks trimmed, and names a calendar day; else null."""
+    text = strip_blanks(c)
+    real = text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & ~text.startswith("0000") & is_calendar_date(text)
+    return F.when(real, text)
+
+
 def year_of_iso(iso: Column | str) -> Column:
     """Year prefix of an ISO key as int."""
     return F.substring(_col(iso), 1, 4).try_cast("int")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dateledger import config
@@ -26,6 +26,7 @@ from dateledger.functions.dates import (
     iso_unparsed,
     is_calendar_date,
     month_name_number,
+    whole_date,
     with_iso_date,
     year_of_iso,
 )
@@ -33,16 +34,33 @@ from dateledger.functions.paths import coded_path
 from dateledger.operators.common import global_rank
 
 
-#: Columns of a fact table that hold each part of its key.
-FACT_COLUMNS = {"state": "state", "district": "district", "year": "year", "month": "month", "day": "day"}
+#: Word that the name of each part's column contains, in any case.
+FACT_PARTS = ("state", "district", "year", "month")
 
 
 def fact_columns(df: DataFrame, names: dict[str, str] | None = None) -> dict[str, str]:
-    """``FACT_COLUMNS`` with the given names in place; an error tells which of them the table lacks."""
-    used = FACT_COLUMNS | (names or {})
-    if lacking := sorted(set(used.values()) - set(df.columns)):
-        raise ValueError(f"fact table has no column {', '.join(lacking)}")
-    return used
+    """The columns of a fact table that hold ``state``, ``district`` and the date, found by their names.
+
+    The first column in order that fits counts, in any case: the part's word stands in
+    the name; the day's column is called ``day`` or has ``date_`` in its name.  Without
+    a column for each of year, month and day, ``date`` names the one column that holds
+    the whole date: the first with ``date`` in its name, else the first of all.
+    ``names`` sets columns by hand.  An error tells which columns can't be found.
+    """
+    names = names or {}
+    if absent := sorted(set(names.values()) - set(df.columns)):
+        raise ValueError(f"fact table has no column {', '.join(absent)}")
+    lower = [(c.lower(), c) for c in df.columns]
+    found = {part: next((c for low, c in lower if part in low), None) for part in FACT_PARTS}
+    found["day"] = next((c for low, c in lower if low == "day" or "date_" in low), None)
+    found |= names
+    if lacking := [part for part in ("state", "district") if not found[part]]:
+        raise ValueError(f"fact table has no column for {' and '.join(lacking)}")
+    parts = ("year", "month", "day")
+    if "date" not in names and all(found[part] for part in parts):
+        return found
+    found.setdefault("date", next((c for low, c in lower if "date" in low), df.columns[0]))
+    return {part: c for part, c in found.items() if part not in parts}
 
 
 def with_codes(df: DataFrame, state: str = "state", district: str = "district") -> DataFrame:
@@ -60,7 +78,11 @@ def with_fact_keys(df: DataFrame, cols: dict[str, str] | None = None, keep_parts
     """
     c = fact_columns(df, cols)
     coded = df.withColumns({"state_code": pad_code(c["state"]), "district_code": pad_code(c["district"])})
-    return with_iso_date(coded, c["year"], c["month"], c["day"], parts=DATE_PARTS if keep_parts else None)
+    if "date" not in c:
+        return with_iso_date(coded, c["year"], c["month"], c["day"], parts=DATE_PARTS if keep_parts else None)
+    date = F.try_to_date(whole_date(c["date"]), "yyyy-MM-dd")
+    parts = dict(zip(DATE_PARTS, (F.year(date), F.month(date), F.day(date)))) if keep_parts else {}
+    return coded.withColumns(parts | {"iso_date": whole_date(c["date"])})
 
 
 def stored_iso(date_rows: DataFrame) -> DataFrame:
@@ -99,16 +121,7 @@ def label_keyed(facts: DataFrame, inventory: DataFrame, date_rows: DataFrame,
     files = inventory.select(F.col("path").alias("_path")).distinct().withColumn("_file", F.lit(True))
     keyed = keyed.join(files, "_path", "left")
 
-    can_hit = F.col("_file").isNotNull() & F.col("iso_date").isNotNull()
-    keyed = keyed.withColumn(
-        "_k",
-        F.when(can_hit, F.concat(F.col("_path"), F.lit("|"), F.col("iso_date")))
-        .otherwise(F.concat(F.lit("\u0000"), F.xxhash64(*facts.columns).cast("string"))),
-    )
-    dates = listed_dates(date_rows).select(
-        F.concat("path", F.lit("|"), "iso_date").alias("_k")
-    ).distinct().withColumn("_hit", F.lit(True))
-    joined = keyed.join(dates, "_k", "left")
+    joined = with_hits(keyed, F.when(F.col("_file").isNotNull(), F.col("_path")), date_rows)
     label = (
         F.when(F.col("_file").isNull(), F.lit(config.LABEL_MISSING))
         .when(F.col("_hit").isNotNull(), F.lit(config.LABEL_HIT))
@@ -117,6 +130,41 @@ def label_keyed(facts: DataFrame, inventory: DataFrame, date_rows: DataFrame,
     return joined.withColumn("label", label).select(*facts.columns, "label")
 
 
+def with_hits(rows: DataFrame, path: Column, date_rows: DataFrame) -> DataFrame:
+    """Add ``_hit``: true where the file ``path`` lists the row's ``iso_date``, else null.
+
+    Rows without a path or a date get keys of their own, so they don't meet in one task.
+    """
+    keyed = rows.withColumn(
+        "_k",
+        F.when(path.isNotNull() & F.col("iso_date").isNotNull(), F.concat(path, F.lit("|"), F.col("iso_date")))
+        .otherwise(F.concat(F.lit("\u0000"), F.xxhash64(*rows.columns).cast("string"))),
+    )
+    dates = listed_dates(date_rows).select(
+        F.concat("path", F.lit("|"), "iso_date").alias("_k")
+    ).distinct().withColumn("_hit", F.lit(True))
+    return keyed.join(dates, "_k", "left").drop("_k")
+
+
+def label_by_standin(labelled: DataFrame, nearest: DataFrame, date_rows: DataFrame) -> DataFrame:
+    """Label ``missing`` rows by the dates of the nearest dated district.
+
+    ``nearest`` comes from :func:`~dateledger.operators.nearest.nearest_dated`.  Of
+    several places with one code pair the closest to its stand-in counts.  Adds
+    ``standin_path`` and ``distance_km``, null where the own file decides or none is near.
+    """
+    standins = (nearest.filter(F.col("nearest_path").isNotNull()).groupBy("state_code", "district_code")
+                .agg(F.min(F.struct("distance_km", "gid", "nearest_path")).alias("_near")))
+    missing = F.col("label") == config.LABEL_MISSING
+    rows = labelled.join(standins, ["state_code", "district_code"], "left").withColumns({
+        "standin_path": F.when(missing, F.col("_near.nearest_path")),
+        "distance_km": F.when(missing, F.col("_near.distance_km"))}).drop("_near")
+    by_standin = F.when(F.col("_hit").isNotNull(), config.LABEL_HIT).otherwise(config.LABEL_NO_HIT)
+    return (with_hits(rows, F.col("standin_path"), date_rows)
+            .withColumn("label", F.when(F.col("standin_path").isNotNull(), by_standin).otherwise(F.col("label")))
+            .select(*labelled.columns, "standin_path", "distance_km"))
+
+
 # --- diagnostics over labelled rows -------------------------------------------
 
 def label_totals(labelled: DataFrame) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dateledger import config
 from dateledger.operators import labeling as L
+from dateledger.operators import nearest as N
 from dateledger.operators import quality as Q
 from dateledger.sources.tables import read_table
 
@@ -27,6 +32,28 @@ def label_facts(spark: SparkSession, folder: str) -> DataFrame:
     return _labelled(spark, folder)
 
 
+def nearest_dated_district(spark: SparkSession, folder: str) -> DataFrame:
+    """For every district without stored dates, the nearest district that has some."""
+    places = N.located(read_table(spark, folder, "fetch_targets"), read_table(spark, folder, "geo_dump"))
+    return N.nearest_dated(places, read_table(spark, folder, "date_rows"), config.STORE_PREFIX)
+
+
+def label_by_nearest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact row labelled; where its district has no date file, by the dates of the nearest dated district."""
+    labelled = L.label_by_standin(
+        _labelled(spark, folder), nearest_dated_district(spark, folder), read_table(spark, folder, "date_rows"))
+    return labelled.select("row_id", "state_code", "district_code", "iso_date", "label", "standin_path", "distance_km")
+
+
+def label_files(files: dict[str, DataFrame], inventory: DataFrame, date_rows: DataFrame) -> DataFrame:
+    """``file, row_id, state_code, district_code, iso_date, label`` of fact files whose columns have names of their own."""
+    labelled = [
+        L.label_facts(facts, inventory, date_rows)
+        .select(F.lit(name).alias("file"), "row_id", "state_code", "district_code", "iso_date", "label")
+        for name, facts in files.items()]
+    return reduce(DataFrame.union, labelled)
+
+
 def label_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled rows in total and per label value."""
     return L.label_totals(_labelled(spark, folder))
@@ -99,23 +126,30 @@ def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_labelling(spark: SparkSession, folder: str, out_path: str | None = None,
-                  strict: bool = False, warn=print) -> DataFrame:
+                  strict: bool = False, warn=print, facts: DataFrame | None = None) -> DataFrame:
     """The whole labelling run: label, check, warn on unknown pairs, write.
 
     The labelled rows are computed once (persisted) and reused by the totals,
     the checks and the write.  In strict mode a failed check stops the run
-    before anything is written.
+    before anything is written.  ``facts`` takes the place of the folder's fact
+    table; its columns are found by their names and all written.  Without a
+    usable code book the run goes on and says that pairs were not checked.
     """
     from dateledger.operators import codebook as C
     from dateledger.sinks.files import write_csv
 
-    labelled = _labelled(spark, folder).persist()
+    labelled = (_labelled(spark, folder) if facts is None else L.label_facts(
+        facts, read_table(spark, folder, "file_inventory"), read_table(spark, folder, "date_rows"))).persist()
     totals = L.label_totals(labelled).first()
     warn(f"rows {totals['total']}: 1={totals['ones']} 0={totals['zeros']} missing={totals['missing']}")
     checks = Q.label_checks(labelled, L.missing_by_entity(labelled))
     Q.enforce(checks, strict=strict)
-    unknown = C.unknown_pairs(labelled, read_table(spark, folder, "district_codes"))
-    text = C.warn_unknown_pairs(unknown)
+    try:
+        book = read_table(spark, folder, "district_codes").select("state_code", "district_code")
+    except AnalysisException:
+        text = "code pairs not checked: the code book is absent or lacks its code columns"
+    else:
+        text = C.warn_unknown_pairs(C.unknown_pairs(labelled, book))
     if text:
         warn(text)
     if out_path:

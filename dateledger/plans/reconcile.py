@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dateledger import config
-from dateledger.functions.codes import strip_blanks
-from dateledger.functions.dates import is_calendar_date
+from dateledger.functions.dates import whole_date
 from dateledger.operators import codebook as C
 from dateledger.operators import incremental as I
 from dateledger.operators import reconcile as R
 from dateledger.operators.common import materialize
 from dateledger.operators.labeling import label_changes, label_keyed, with_fact_keys
+from dateledger.sinks.store import write_date_store
+from dateledger.sources.files import list_date_store, read_date_store
 from dateledger.sources.tables import read_table, table_path
+from dateledger.streaming.runtime import new_run_dir
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -95,15 +97,32 @@ def apply_reconciliation(spark: SparkSession, folder: str, out: str) -> None:
     """Write the re-keyed store and the report as tables of the new folder ``out``.
 
     ``date_rows`` and ``file_inventory`` have the layout that the labelling jobs
-    read; ``reconcile_report`` lies beside them.  The stored files stay as they
-    are, and a table that exists already stops the run.
+    read; ``reconcile_report`` lies beside them, and ``store`` holds the re-keyed
+    store as one CSV file per district.  The stored files stay as they are, and a
+    table that exists already stops the run.
     """
-    files, dates = _rekeyed(spark, folder)
+    files, dates = (materialize(table) for table in _rekeyed(spark, folder))
+    write_date_store(dates, files, f"{out.rstrip('/')}/store")
     for name, table in (("date_rows", dates), ("file_inventory", files),
                         ("reconcile_report", reconcile_report(spark, folder))):
         table.write.parquet(table_path(out, name))
 
 
+def publish_store(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the reconciled date store as one CSV file per district; list its files with their dates and bytes.
+
+    ``out`` is the new store's folder, by default one under the checkpoint folder.
+    The list comes from the files written.
+    """
+    out = (out or new_run_dir(spark, "date-store")).rstrip("/")
+    files, dates = _rekeyed(spark, folder)
+    write_date_store(materialize(dates), files, out)
+    below = F.substring("path", len(out.rpartition("/")[2]) + 2, 1 << 30).alias("path")
+    stored = read_date_store(spark, out).select(below).groupBy("path").agg(F.count(F.lit(1)).alias("dates"))
+    return (list_date_store(spark, out).select(below, F.col("length").alias("bytes")).join(stored, "path", "left")
+            .select("path", F.coalesce("dates", F.lit(0)).cast("long").alias("dates"), "bytes"))
+
+
 def reconcile_gain(spark: SparkSession, folder: str) -> DataFrame:
     """Districts whose fact labels change once the spelled-name files are reconciled."""
     before = read_table(spark, folder, "file_inventory"), read_table(spark, folder, "date_rows")
@@ -120,8 +139,7 @@ def label_named_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Label facts that name their state and district in words and hold one date column."""
     clean, _, inventory, pool, _ = _inputs(spark, folder)
     facts = read_table(spark, folder, "named_facts")
-    text = strip_blanks("event_date")
-    dated = facts.withColumn("iso_date", F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & is_calendar_date(text), text))
+    dated = facts.withColumn("iso_date", whole_date("event_date"))
     codes = R.named_codes(facts, clean, pool).withColumnsRenamed({"state_name": "_state", "district_name": "_district"})
     # a fact without a district name still has a state
     keyed = dated.join(codes, (F.col("state_name") == F.col("_state"))

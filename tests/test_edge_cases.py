@@ -65,6 +65,8 @@ def test_percentages_of_an_empty_table_are_null(spark):
 
 
 def test_fact_columns_are_checked(spark):
-    df = spark.createDataFrame([("9", "1")], "state string, district string")
-    with pytest.raises(ValueError, match="day, month, year"):
+    df = spark.createDataFrame([("9", "1")], "id string, stat string")
+    with pytest.raises(ValueError, match="state and district"):
         labeling.fact_columns(df)
+    with pytest.raises(ValueError, match="no column Region"):
+        labeling.fact_columns(df, {"state": "Region"})
