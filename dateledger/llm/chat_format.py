@@ -70,7 +70,7 @@ def may_hold_turns(path: str) -> bool:
 
 
 def canonical_turns(record) -> list[tuple[str, str]] | None:
-    """``(role, text)`` of each turn, or null if no mapping has the record's fingerprint."""
+    """``(role, text)`` of each turn; null if no mapping has the record's fingerprint, or a role or text isn't text."""
     paths = {p for p in field_paths(record) if may_hold_turns(p)}
     if isinstance(record, dict) and not paths and (
             list(record.values()) == [[]] or any(record.get(m) == [] for m in MESSAGE_LISTS)):
@@ -80,9 +80,24 @@ def canonical_turns(record) -> list[tuple[str, str]] | None:
         return None
     first = next(iter(layout))
     if "[]." not in first:
-        return [(role, record[field] or "") for field, role in layout.items()]
-    role, text = (path.partition("[].")[2] for path in layout)
-    return [(ROLES.get(m.get(role), m.get(role)) or "", m.get(text) or "") for m in record[first.partition("[].")[0]]]
+        turns = [(role, record[field]) for field, role in layout.items()]
+    else:
+        role, text = (path.partition("[].")[2] for path in layout)
+        # only the layout that names speakers has names of its own for the roles
+        names = ROLES if role == "from" else {}
+        turns = [(m.get(role), m.get(text)) for m in record[first.partition("[].")[0]]]
+        turns = [(names.get(r, r) if isinstance(r, str) else r, t) for r, t in turns]
+    if not all(part is None or isinstance(part, str) for turn in turns for part in turn):
+        return None
+    return [(r or "", t or "") for r, t in turns]
+
+
+def read_record(record: str | None):
+    """The value of a JSON text, or null if it is none."""
+    try:
+        return None if record is None else json.loads(record)
+    except ValueError:
+        return None
 
 
 def escape(text: str) -> str:
@@ -120,7 +135,7 @@ def format_record(record: Column) -> Column:
     def convert(records: pa.Array) -> pa.Array:
         rows = []
         for r in records.to_pylist():
-            turns = None if r is None else canonical_turns(json.loads(r))
+            turns = canonical_turns(read_record(r))
             text, spans = (None, None) if turns is None else format_turns(turns)
             rows.append({"formatted": text, "mask": spans and [{"start": a, "end": b} for a, b in spans] or []})
         return pa.array(rows, kind)

@@ -6,6 +6,7 @@ Each job takes the session and the folder that holds ``<table>.parquet``.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,6 @@ def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
-#: Key of the surrogates where the environment variable ``SURROGATE_KEY`` names none.
-DEFAULT_KEY = "dateledger"
-
-
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Draw documents by how much they look like those labelled good."""
     return importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
@@ -39,8 +36,12 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with surrogates in place of personal data."""
-    key = os.environ.get("SURROGATE_KEY", DEFAULT_KEY)
+    """Documents with surrogates in place of personal data.
+
+    The key is the environment variable ``SURROGATE_KEY``.  Without it each run draws
+    its own, so nobody can lead the surrogates back, and two runs don't match.
+    """
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
     return surrogates.replace_personal_data(read_table(spark, folder, "documents"), key)
 
 
