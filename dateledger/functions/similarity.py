@@ -166,9 +166,10 @@ def py_weighted_ratio(s1: str, s2: str) -> float:
     unbase = 0.95
     l1, l2 = len(s1), len(s2)
     len_ratio = max(l1, l2) / min(l1, l2)
-    best = indel_ratio(s1, s2)
+    # the same words in another order count in full, however much blank lies between them
+    best = max(indel_ratio(s1, s2), token_sort_ratio(s1, s2) * unbase)
     if len_ratio < 1.5:
-        return max(best, max(token_sort_ratio(s1, s2), token_set_ratio(s1, s2)) * unbase)
+        return max(best, token_set_ratio(s1, s2) * unbase)
     partial_scale = 0.9 if len_ratio < 8.0 else 0.6
     best = max(best, partial_ratio(s1, s2) * partial_scale)
     return max(best, partial_token_ratio(s1, s2) * unbase * partial_scale)

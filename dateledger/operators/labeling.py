@@ -31,7 +31,7 @@ from dateledger.functions.dates import (
     year_of_iso,
 )
 from dateledger.functions.paths import coded_path
-from dateledger.operators.common import global_rank
+from dateledger.operators.common import global_rank, materialize
 
 
 #: Word that the name of each part's column contains, in any case.
@@ -146,6 +146,32 @@ def with_hits(rows: DataFrame, path: Column, date_rows: DataFrame) -> DataFrame:
     return keyed.join(dates, "_k", "left").drop("_k")
 
 
+def listed_distance(labelled: DataFrame, date_rows: DataFrame, store_prefix: str = config.STORE_PREFIX) -> DataFrame:
+    """The nearest listed dates on or before and on or after the date of each fact whose district has a file.
+
+    Adds ``previous_date``, ``next_date`` and ``days_away``.  Facts without a calendar
+    date or a date file have no row.  The search runs on the distinct dates of each
+    district, at most one per calendar day, so districts with many facts cost no more.
+    """
+    is_real = whole_date("iso_date").isNotNull()
+    facts = (labelled.filter(F.col("label") != config.LABEL_MISSING)
+             .withColumn("_path", coded_path(store_prefix, "state_code", "district_code")))
+    asked = materialize(facts.select("_path", "iso_date").distinct()).filter(is_real)
+    listed = listed_dates(date_rows).withColumnRenamed("path", "_path").filter(is_real)
+    days = (asked.withColumn("listed", F.lit(None).cast("string"))
+            .union(listed.select("_path", "iso_date", F.col("iso_date").alias("listed")))
+            .groupBy("_path", "iso_date").agg(F.max("listed").alias("listed")))
+    by_day = Window.partitionBy("_path").orderBy("iso_date")
+    near = days.select(
+        "_path", "iso_date",
+        F.last("listed", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("previous_date"),
+        F.first("listed", ignorenulls=True).over(by_day.rowsBetween(0, Window.unboundedFollowing)).alias("next_date"))
+    away = lambda a, b: F.datediff(F.to_date(a), F.to_date(b))
+    return (facts.join(near, ["_path", "iso_date"])
+            .withColumn("days_away", F.least(away("iso_date", "previous_date"), away("next_date", "iso_date")))
+            .select(*labelled.columns, "previous_date", "next_date", "days_away"))
+
+
 def label_by_standin(labelled: DataFrame, nearest: DataFrame, date_rows: DataFrame) -> DataFrame:
     """Label ``missing`` rows by the dates of the nearest dated district.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dateledger import config
 from dateledger.functions.codes import strip_blanks
 from dateledger.functions.dates import MONTH_NAMES, month_name_number
+from dateledger.functions.paths import coded_path
 from dateledger.functions.text import collapse_ws, keyword_cnf
 from dateledger.operators.common import materialize
 from dateledger.operators.streaks import streak_scan
@@ -250,3 +251,30 @@ def stream_card_keys(pages: DataFrame) -> DataFrame:
     # explode_outer for the same reason as in card_records
     return parsed.select("gid", F.explode_outer(F.array_distinct(keys)).alias("k")).filter(
         F.col("k").isNotNull()).select("gid", "k.year", "k.month_num", "k.day")
+
+
+def page_store_check(pages: DataFrame, targets: DataFrame, date_rows: DataFrame,
+                     store_prefix: str = config.STORE_PREFIX) -> DataFrame:
+    """Per date file and year asked for: dates that its pages show against those the store holds.
+
+    Only pages that came as asked count (outcome ``cards`` or ``no_cards``).  Districts
+    that share a file are checked together.
+    """
+    key = ["path", "year", "month_num", "day"]
+    pages = pages.withColumnRenamed("year", "asked")
+    paths = targets.select("gid", coded_path(store_prefix, "state_code", "district_code").alias("path"))
+    good = materialize(
+        with_outcomes(pages.select("response_id", "gid", "asked", "html", "error"))
+        .filter(F.col("outcome").isin("cards", "no_cards")).select("response_id", "asked", strip_blanks("gid").alias("gid"))
+        .join(paths, "gid").select("response_id", "path", "asked"))
+    dates = lambda rows, name: (rows.withColumn("month_num", month_name_number("month")).filter("month_num is not null")
+                                .select(*key).distinct().withColumn("side", F.lit(name)))
+    shown = dates(card_records(pages, "a").join(good, "response_id").filter("year = asked"), "page")
+    sides = shown.union(dates(date_rows, "store")).groupBy(*key).agg(
+        F.max(F.col("side") == "page").alias("is_shown"), F.max(F.col("side") == "store").alias("is_stored"))
+    counts = sides.groupBy("path", "year").agg(
+        F.count_if("is_shown").alias("shown"), F.count_if("is_stored").alias("stored"),
+        F.count_if(F.col("is_shown") & ~F.col("is_stored")).alias("not_stored"),
+        F.count_if(F.col("is_stored") & ~F.col("is_shown")).alias("not_shown"))
+    return (good.groupBy("path", F.col("asked").alias("year")).agg(F.count(F.lit(1)).alias("pages"))
+            .join(counts, ["path", "year"], "left").fillna(0, ["shown", "stored", "not_stored", "not_shown"]))

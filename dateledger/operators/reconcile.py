@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from dateledger import config
 from dateledger.functions.similarity import lev_similarity, py_sequence_ratio, ratio_upper_bound, sequence_ratio
-from dateledger.functions.text import norm_name, report_name
-from dateledger.operators.common import first_per_key
+from dateledger.functions.text import norm_name, report_name, strip_state_prefix
+from dateledger.operators.common import first_per_key, materialize
 from dateledger.operators.incremental import path_keys
 from dateledger.sources.tables import order_cols
 
@@ -221,7 +221,7 @@ def best_states(names: DataFrame, clean: DataFrame) -> DataFrame:
             found.append((*states[-at][1:], score) if n and score > 0 else (None, None, 0.0))
         return pd.DataFrame(found, columns=["best_state", "state_code", "score"])
 
-    distinct = names.select("state_name").filter("state_name is not null").distinct()
+    distinct = materialize(names.select("state_name").filter("state_name is not null").distinct())
     forms = distinct.withColumn("norm", norm_name("state_name"))
     matched = forms.select("norm").distinct().withColumn("b", best("norm"))
     return forms.join(matched, "norm").select("state_name", "b.*")
@@ -234,11 +234,42 @@ def named_codes(facts: DataFrame, clean: DataFrame, pool: DataFrame,
     The state is matched first, then the district among those of the state; a
     code is null where the best match is below ``threshold``.
     """
-    states = best_states(facts, clean).filter(F.col("score") >= threshold).select("state_name", "state_code")
+    # kept before the scores are filtered: the optimizer would move the filter, and the matcher
+    # in it, below the distinct names to the facts themselves
+    states = materialize(best_states(facts, clean)).filter(F.col("score") >= threshold).select("state_name", "state_code")
     names = facts.select("state_name", "district_name").distinct().join(states, "state_name")
     names = names.withColumn("src_norm", norm_name("district_name"))
     sources = names.filter("src_norm <> ''").select("state_code", "src_norm").distinct().withColumns({
         "source_path": F.concat_ws("/", "state_code", "src_norm"), "folder_path": F.lit("")})
-    best = best_matches(sources, pool, threshold=threshold).filter(F.col("score") >= threshold)
+    best = materialize(best_matches(materialize(sources), pool, threshold=threshold)).filter(F.col("score") >= threshold)
     return names.join(best.select("state_code", "src_norm", F.col("best_code").alias("district_code")),
                       ["state_code", "src_norm"], "left").drop("src_norm")
+
+
+def recover_missing(name_lists: DataFrame, geo: DataFrame, threshold: float = config.FUZZY_THRESHOLD) -> DataFrame:
+    """``state_name, district_name, matched_district, geoname_id, score`` of each district on the missing list.
+
+    A district is looked for among the gazetteer's districts of its state, under all
+    the names they have there.  Equal scores go to the least id.  Below ``threshold``
+    the match is left out and only its score given, 0 where nothing can be compared.
+    """
+    form = lambda c: F.regexp_replace(norm_name(c), "district$", "")
+    missing = materialize(name_lists.filter("list_name = 'missing'").select("state_name", "district_name").distinct())
+    states = (geo.filter("feature_code = 'ADM1'").select(form(strip_state_prefix("name")).alias("state"), "admin1")
+              .filter("state <> ''").distinct())
+    places = geo.filter("feature_code = 'ADM2'")
+    names = F.explode(F.array_union(F.array("name", "asciiname"), F.split("alternatenames", ",")))
+    pool = (places.select(F.col("admin1").alias("state_code"), "geonameid", names.alias("one"))
+            .select("state_code", "geonameid", form("one").alias("norm_name")).filter("norm_name <> ''")
+            .groupBy("state_code", "norm_name").agg(F.min("geonameid").alias("first_pos"))
+            .withColumn("code", F.col("first_pos")))
+    sources = (missing.withColumns({"state": form("state_name"), "src_norm": form("district_name")}).filter("src_norm <> ''")
+               .join(states, "state").select(F.to_json(F.struct("state_name", "district_name")).alias("source_path"),
+                                             F.col("admin1").alias("state_code"), F.lit("").alias("folder_path"), "src_norm"))
+    best = materialize(best_matches(materialize(sources), pool)).select(
+        "source_path", "score", F.when(F.col("score") >= threshold, F.col("best_code")).alias("geoname_id"))
+    official = places.select(F.col("geonameid").alias("geoname_id"), F.col("name").alias("matched_district"))
+    return (missing.withColumn("source_path", F.to_json(F.struct("state_name", "district_name")))
+            .join(best, "source_path", "left").join(official, "geoname_id", "left")
+            .select("state_name", "district_name", "matched_district", "geoname_id",
+                    F.coalesce("score", F.lit(0.0)).alias("score")))

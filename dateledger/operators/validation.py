@@ -61,7 +61,7 @@ def was_missing_marks(rows: DataFrame, name_lists: DataFrame) -> DataFrame:
 
 def _checked(rows: DataFrame, geo: DataFrame, name_lists: DataFrame) -> DataFrame:
     j = recovered_with_dump(rows, geo).withColumn("official_state", strip_state_prefix("official_state"))
-    j = j.join(_id_mark(geo, "_e"), "geoname_id", "left").join(
+    j = j.join(_id_mark(geo.filter("geonameid <> ''"), "_e"), "geoname_id", "left").join(
         _missing_pairs(name_lists), ["state_name", "district_name"], "left")
     return j.select(
         *RECOVERED_COLS,

@@ -27,10 +27,20 @@ HEADER_BYTES = 16
 
 
 def _write_once(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` unless an earlier attempt finished it, and read it back."""
+    """Write ``df`` unless an earlier attempt finished it, and read it back.
+
+    An attempt writes to a folder of its own, which takes its final name at the end,
+    so what a stopped attempt left is never read.
+    """
     spark = df.sparkSession
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode("append").parquet(path)
+        attempt = f"{path.rsplit('/', 2)[0]}/_attempt-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(attempt)
+        Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        files = Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files.mkdirs(Path(path).getParent())
+        if not files.rename(Path(attempt), Path(path)):
+            raise OSError(f"cannot write {path}")
     return spark.read.schema(df.schema).parquet(path)
 
 

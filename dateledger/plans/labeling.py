@@ -45,6 +45,12 @@ def label_by_nearest(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.select("row_id", "state_code", "district_code", "iso_date", "label", "standin_path", "distance_km")
 
 
+def listed_date_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fact of a district with a date file, the nearest listed dates before and after it."""
+    return L.listed_distance(_labelled(spark, folder), read_table(spark, folder, "date_rows")).select(
+        "row_id", "state_code", "district_code", "iso_date", "previous_date", "next_date", "days_away")
+
+
 def label_files(files: dict[str, DataFrame], inventory: DataFrame, date_rows: DataFrame) -> DataFrame:
     """``file, row_id, state_code, district_code, iso_date, label`` of fact files whose columns have names of their own."""
     labelled = [

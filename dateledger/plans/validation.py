@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from dateledger.operators import reconcile as R
 from dateledger.operators import validation as V
 from dateledger.operators.common import materialize
 from dateledger.sources.tables import read_table
@@ -78,3 +80,24 @@ def print_recovery(spark: SparkSession, folder: str, out=print) -> DataFrame:
     for r in report.filter("not passed").toLocalIterator():
         out(f"failed: {r['state_name']} / {r['district_name']} -> {r['matched_district']} ({r['geoname_id']})")
     return report
+
+
+def recover_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """The gazetteer id of every district on the missing list, found by name within its state."""
+    return R.recover_missing(read_table(spark, folder, "name_lists"), read_table(spark, folder, "geo_dump"))
+
+
+def write_recovered(spark: SparkSession, folder: str, out: str, warn=print) -> None:
+    """Write the districts found to the new table ``out``, in the form of ``recovered_names``.
+
+    Without a gazetteer dump it warns and writes nothing.
+    """
+    try:
+        found = recover_missing(spark, folder)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        warn("districts not recovered: the gazetteer dump is absent")
+        return
+    (found.filter("geoname_id is not null").select("state_name", "district_name", "matched_district", "geoname_id")
+     .write.parquet(out))

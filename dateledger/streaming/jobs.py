@@ -16,6 +16,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +45,10 @@ def ingest_dates(spark: SparkSession, rows: DataFrame, store: str, checkpoint: s
         try:
             if path_exists(spark, store):
                 held = held_loading_times(spark, store, new).withColumnRenamed("first_loaded_at", "_held")
-                new_or_earlier = new.join(held, DATE_KEYS, "left").filter(
-                    F.col("_held").isNull() | (F.col("first_loaded_at") < F.col("_held"))).drop("_held")
+                # null-safe, as dates without a known month are keys too
+                same = reduce(and_, [new[k].eqNullSafe(held[k]) for k in DATE_KEYS])
+                new_or_earlier = new.join(held, same, "left").filter(
+                    F.col("_held").isNull() | (F.col("first_loaded_at") < F.col("_held"))).select(*[new[c] for c in new.columns])
             else:
                 new_or_earlier = new
             # one file per district folder and batch; rows already held were
@@ -74,7 +79,8 @@ def held_loading_times(spark: SparkSession, store: str, keys: DataFrame) -> Data
     states = [r[0] for r in keys.select("state").distinct().collect() if r[0]]
     stored = spark.read.schema(STORE_SCHEMA).parquet(store)
     stored = stored.filter(F.col("state").isin(states) | F.col("state").isNull())
-    return stored.join(keys.select(*DATE_KEYS), DATE_KEYS, "left_semi").groupBy(*DATE_KEYS).agg(
+    same = reduce(and_, [stored[k].eqNullSafe(keys[k]) for k in DATE_KEYS])
+    return stored.join(keys, same, "left_semi").groupBy(*DATE_KEYS).agg(
         F.min("first_loaded_at").alias("first_loaded_at"))
 
 
