@@ -154,18 +154,19 @@ def listed_distance(labelled: DataFrame, date_rows: DataFrame, store_prefix: str
     district, at most one per calendar day, so districts with many facts cost no more.
     """
     is_real = whole_date("iso_date").isNotNull()
-    facts = (labelled.filter(F.col("label") != config.LABEL_MISSING)
-             .withColumn("_path", coded_path(store_prefix, "state_code", "district_code")))
+    # kept before they are filtered, as the optimizer would put the date parser into every filter
+    facts = materialize(labelled.filter(F.col("label") != config.LABEL_MISSING)
+                        .withColumn("_path", coded_path(store_prefix, "state_code", "district_code")))
     asked = materialize(facts.select("_path", "iso_date").distinct()).filter(is_real)
-    listed = listed_dates(date_rows).withColumnRenamed("path", "_path").filter(is_real)
+    listed = materialize(listed_dates(date_rows)).withColumnRenamed("path", "_path").filter(is_real)
     days = (asked.withColumn("listed", F.lit(None).cast("string"))
             .union(listed.select("_path", "iso_date", F.col("iso_date").alias("listed")))
             .groupBy("_path", "iso_date").agg(F.max("listed").alias("listed")))
-    by_day = Window.partitionBy("_path").orderBy("iso_date")
-    near = days.select(
-        "_path", "iso_date",
-        F.last("listed", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("previous_date"),
-        F.first("listed", ignorenulls=True).over(by_day.rowsBetween(0, Window.unboundedFollowing)).alias("next_date"))
+    # both look back, one from each end: a frame that looks ahead is computed anew for every row
+    latest = lambda order: F.last("listed", ignorenulls=True).over(
+        Window.partitionBy("_path").orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    near = days.select("_path", "iso_date", latest(F.asc("iso_date")).alias("previous_date"),
+                       latest(F.desc("iso_date")).alias("next_date"))
     away = lambda a, b: F.datediff(F.to_date(a), F.to_date(b))
     return (facts.join(near, ["_path", "iso_date"])
             .withColumn("days_away", F.least(away("iso_date", "previous_date"), away("next_date", "iso_date")))

@@ -48,7 +48,7 @@ def write_date_store(dates: DataFrame, paths: DataFrame, out: str) -> None:
      .write.partitionBy("file").option("lineSep", "\r\n").option("compression", "none").text(f"{staging}/lines"))
     dates.filter(month_name_number("month").isNull()).write.parquet(f"{staging}/store/{SET_ASIDE}")
     # one rename per district file, no data passes the driver
-    for row in lines.select("file", "path").distinct().toLocalIterator():
+    for row in lines.filter("place = 0").select("file", "path").collect():
         part = next(s.getPath() for s in files.listStatus(Path(f"{staging}/lines/file={row['file']}"))
                     if s.getPath().getName().startswith("part-"))
         target = Path(f"{staging}/store/{row['path']}")
