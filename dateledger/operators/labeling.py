@@ -221,7 +221,8 @@ def missing_by_entity(labelled: DataFrame) -> DataFrame:
 
     One row per district code pair, ranked with a distributed global rank.
     """
-    grouped = (
+    # kept, as the total and the ranks both read it: the facts are labelled once
+    grouped = materialize(
         labelled.filter(F.col("label") == config.LABEL_MISSING)
         .groupBy("state_code", "district_code")
         .agg(F.count(F.lit(1)).alias("rows"))
@@ -257,14 +258,18 @@ def missing_ranked(missing: DataFrame, store_prefix: str = config.STORE_PREFIX)
 
 
 def year_coverage(labelled: DataFrame) -> DataFrame:
-    """Per calendar year of real calendar dates: rows, ones, missing."""
-    return (
-        labelled.filter(is_calendar_date("iso_date"))
-        .groupBy(year_of_iso("iso_date").alias("year"))
-        .agg(F.count(F.lit(1)).alias("rows"),
-             F.count_if(F.col("label") == config.LABEL_HIT).alias("ones"),
-             F.count_if(F.col("label") == config.LABEL_MISSING).alias("missing"))
-    )
+    """Per calendar year of real calendar dates: rows, ones, missing.
+
+    Rows are counted per date first, so the calendar test runs once per distinct date.
+    """
+    def rows(label: str) -> Column:
+        return F.count_if(F.col("label") == label)
+
+    # kept before it is filtered, as the optimizer would put the date parser into the scan's filter
+    dates = materialize(labelled.groupBy("iso_date").agg(
+        F.count(F.lit(1)).alias("rows"), rows(config.LABEL_HIT).alias("ones"), rows(config.LABEL_MISSING).alias("missing")))
+    return (dates.filter(is_calendar_date("iso_date")).groupBy(year_of_iso("iso_date").alias("year"))
+            .agg(*[F.sum(c).alias(c) for c in ("rows", "ones", "missing")]))
 
 
 _RATE_COLS = ["state_code", "district_code", "hits", "total", "hit_rate"]
@@ -342,19 +347,23 @@ def listed_date_lift(labelled: DataFrame, date_rows: DataFrame,
     """Per district, hits beside the hits that dates drawn by chance would give.
 
     Each fact row expects the share of its year's days that its district lists.
-    Facts are counted per district and year before they meet the listed dates,
+    Facts are counted per district and date before they meet the listed dates,
     and only real calendar days of years 1 to 9999 count on either side.
     """
     year = year_of_iso("iso_date")
     real = is_calendar_date("iso_date") & year.between(1, 9999)
     leap = (F.col("year") % 4 == 0) & ((F.col("year") % 100 != 0) | (F.col("year") % 400 == 0))
+    # kept before they are filtered, as the optimizer would put the date parser into the scan's filter
+    per_date = materialize(
+        labelled.filter(F.col("label").isin(config.LABEL_HIT, config.LABEL_NO_HIT))
+        .groupBy("state_code", "district_code", "iso_date")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == config.LABEL_HIT).alias("hits")))
     per_year = (
-        labelled.filter(F.col("label").isin(config.LABEL_HIT, config.LABEL_NO_HIT) & real)
-        .groupBy("state_code", "district_code", year.alias("year"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == config.LABEL_HIT).alias("hits"))
+        per_date.filter(real).groupBy("state_code", "district_code", year.alias("year"))
+        .agg(F.sum("rows").alias("rows"), F.sum("hits").alias("hits"))
         .withColumn("path", coded_path(store_prefix, "state_code", "district_code"))
     )
-    listed = (listed_dates(date_rows).filter(real).groupBy("path", year.alias("year"))
+    listed = (materialize(listed_dates(date_rows)).filter(real).groupBy("path", year.alias("year"))
               .agg(F.count(F.lit(1)).alias("listed")))
     share = F.coalesce(F.col("listed"), F.lit(0)) / F.when(leap, 366).otherwise(365)
     out = per_year.join(listed, ["path", "year"], "left").groupBy("state_code", "district_code").agg(
