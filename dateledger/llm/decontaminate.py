@@ -6,8 +6,9 @@ exact multi-string search over the documents finds every candidate place.  Each
 place is verified with Myers' bit-parallel edit distance.  Case and runs of
 white space are levelled out on both sides.
 
-Items go to the workers in blocks of bounded size, so the number of items is
-not limited by a worker's memory.
+Items go to the workers in blocks of bounded size, so no message and no list in
+the driver grows with their number.  A worker builds the search of each block once
+and keeps it, so its memory grows with the benchmark, never with the documents.
 
 Defined results: null or blank items match nothing; null or empty documents
 match nothing; items with equal text are all reported; repeated document rows
@@ -16,6 +17,7 @@ are reported once each.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -103,7 +105,16 @@ class Finder:
         return [(self.items[n][0], d) for n, d in sorted(found.items())]
 
 
-_finders: dict[int, Finder] = {}
+_finders: dict[tuple[str, int], Finder] = {}
+
+
+def finder(run: str, block: int, items: list[tuple[int, str]], edit_share: float) -> Finder:
+    """The search of one block of items, built once per worker; those of other runs are let go."""
+    if (run, block) not in _finders:
+        for other in [key for key in _finders if key[0] != run]:
+            del _finders[other]
+        _finders[run, block] = Finder(items, edit_share)
+    return _finders[run, block]
 
 
 def item_blocks(benchmark: DataFrame, size: int = ITEMS_PER_BLOCK) -> Iterator[list[tuple[int, str]]]:
@@ -115,25 +126,26 @@ def item_blocks(benchmark: DataFrame, size: int = ITEMS_PER_BLOCK) -> Iterator[l
         yield [tuple(r) for r in part.collect()]
 
 
-def _search(text: Column, spark: SparkSession, block: list[tuple[int, str]], edit_share: float) -> Column:
-    shared = spark.sparkContext.broadcast((hash((edit_share, tuple(block))), block))
+def _search(text: Column, spark: SparkSession, run: str, block: int, items: list[tuple[int, str]],
+            edit_share: float) -> Column:
+    shared = spark.sparkContext.broadcast(items)
 
     @F.arrow_udf(HITS)
     def found(texts: pa.Array) -> pa.Array:
-        key, items = shared.value
-        if key not in _finders:
-            _finders.clear()
-            _finders[key] = Finder(items, edit_share)
-        rows = [[{"item_id": i, "edits": d} for i, d in _finders[key].find(t.as_py())] for t in texts]
+        search = finder(run, block, shared.value, edit_share)
+        rows = [[{"item_id": i, "edits": d} for i, d in search.find(t.as_py())] for t in texts]
         return pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())])))
 
     return found(text)
 
 
-def contained_items(text: Column, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> Column:
+def contained_items(text: Column, benchmark: DataFrame, edit_share: float = EDIT_SHARE,
+                    block_items: int = ITEMS_PER_BLOCK) -> Column:
     """Array of ``item_id, edits`` for the items that each text contains."""
-    return F.concat(F.array().cast(HITS), *[_search(text, benchmark.sparkSession, block, edit_share)
-                                            for block in item_blocks(benchmark)])
+    run = uuid.uuid4().hex
+    return F.concat(F.array().cast(HITS), *[
+        _search(text, benchmark.sparkSession, run, n, items, edit_share)
+        for n, items in enumerate(item_blocks(benchmark, block_items))])
 
 
 def find_contaminated(documents: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
