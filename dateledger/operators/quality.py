@@ -71,3 +71,10 @@ def enforce(checks: DataFrame, strict: bool = True) -> bool:
     if failed and strict:
         raise QualityCheckError("label checks failed: " + ", ".join(failed))
     return not failed
+
+
+def same_totals(totals: DataFrame, expected: dict[str, int]) -> None:
+    """Raise if the one row of ``totals`` differs from the counts taken elsewhere."""
+    found = totals.first().asDict()
+    if found != expected:
+        raise QualityCheckError(f"written rows differ from the labelled ones: {found} instead of {expected}")

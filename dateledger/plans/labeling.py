@@ -5,14 +5,17 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dateledger import config
+from dateledger.operators import codebook as C
 from dateledger.operators import labeling as L
 from dateledger.operators import nearest as N
 from dateledger.operators import quality as Q
+from dateledger.sinks.files import publish_csv
 from dateledger.sources.tables import read_table
+from dateledger.streaming.runtime import new_run_dir
 
 
 def _labelled(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,31 +136,34 @@ def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_labelling(spark: SparkSession, folder: str, out_path: str | None = None,
                   strict: bool = False, warn=print, facts: DataFrame | None = None) -> DataFrame:
-    """The whole labelling run: label, check, warn on unknown pairs, write.
+    """The whole labelling run: label, write, check, warn on unknown pairs, publish.
 
-    The labelled rows are computed once (persisted) and reused by the totals,
-    the checks and the write.  In strict mode a failed check stops the run
-    before anything is written.  ``facts`` takes the place of the folder's fact
+    Facts are labelled once, while they are written as CSV, and counted on the way.
+    The checks read the written files, whose counts must equal those; nothing appears
+    at ``out_path`` before that, nor if a check fails in strict mode.  Returns the
+    published rows.  ``out_path`` must not exist yet; it defaults to a new folder under
+    ``spark.checkpoint.dir``.  ``facts`` takes the place of the folder's fact
     table; its columns are found by their names and all written.  Without a
     usable code book the run goes on and says that pairs were not checked.
     """
-    from dateledger.operators import codebook as C
-    from dateledger.sinks.files import write_csv
-
-    labelled = (_labelled(spark, folder) if facts is None else L.label_facts(
-        facts, read_table(spark, folder, "file_inventory"), read_table(spark, folder, "date_rows"))).persist()
-    totals = L.label_totals(labelled).first()
-    warn(f"rows {totals['total']}: 1={totals['ones']} 0={totals['zeros']} missing={totals['missing']}")
-    checks = Q.label_checks(labelled, L.missing_by_entity(labelled))
-    Q.enforce(checks, strict=strict)
+    facts = read_table(spark, folder, "fact_rows") if facts is None else facts
+    labelled = L.label_facts(facts, read_table(spark, folder, "file_inventory"), read_table(spark, folder, "date_rows"))
+    counted = Observation()
+
+    def check(written: DataFrame) -> None:
+        totals = counted.get
+        warn(f"rows {totals['total']}: 1={totals['ones']} 0={totals['zeros']} missing={totals['missing']}")
+        Q.same_totals(L.label_totals(written), totals)
+        Q.enforce(Q.label_checks(written), strict=strict)
+        if text := _unknown_pairs_text(spark, folder, written):
+            warn(text)
+
+    return publish_csv(labelled.observe(counted, *L.total_counts()), out_path or new_run_dir(spark, "labelled"), check)
+
+
+def _unknown_pairs_text(spark: SparkSession, folder: str, labelled: DataFrame) -> str | None:
     try:
         book = read_table(spark, folder, "district_codes").select("state_code", "district_code")
     except AnalysisException:
-        text = "code pairs not checked: the code book is absent or lacks its code columns"
-    else:
-        text = C.warn_unknown_pairs(C.unknown_pairs(labelled, book))
-    if text:
-        warn(text)
-    if out_path:
-        write_csv(labelled, out_path)
-    return labelled
+        return "code pairs not checked: the code book is absent or lacks its code columns"
+    return C.warn_unknown_pairs(C.unknown_pairs(labelled, book))

@@ -1,6 +1,6 @@
 """File sinks.
 
-* labelled rows -> headered CSV without helper columns;
+* labelled rows -> headered CSV without helper columns, published only once checked;
 * date rows -> a store partitioned by state and district folder (append);
 * completion ledger -> text lines (append; repeats collapse on read);
 * summary counts -> one JSON object with keys in ascending order.
@@ -8,7 +8,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,32 @@ def write_csv(df: DataFrame, path: str, drop: Sequence[str] = (), mode: str = "o
     df.drop(*drop).write.mode(mode).option("header", True).csv(path)
 
 
+def publish_csv(df: DataFrame, path: str, check: Callable[[DataFrame], None]) -> DataFrame:
+    """Write ``df`` as headered CSV to the new folder ``path`` if ``check`` passes; return the rows read back.
+
+    The files are written to a folder beside ``path`` first.  ``check`` gets the rows
+    read from there and raises to stop.  Then the folder takes its final name in one step,
+    so a stopped or failed run leaves nothing at ``path``.  A ``path`` that exists already
+    stops the run before any work.
+    """
+    spark = df.sparkSession
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(Path(path)):
+        raise FileExistsError(path)
+    staging = f"{path.rstrip('/')}.writing-{uuid.uuid4().hex[:12]}"
+    # fields may hold line breaks
+    written = spark.read.schema(df.schema).option("header", True).option("multiLine", True)
+    try:
+        write_csv(df, staging, mode="error")
+        check(written.csv(staging))
+        if not files.rename(Path(staging), Path(path)):
+            raise OSError(f"cannot publish {path}")
+    finally:
+        files.delete(Path(staging), True)
+    return written.csv(path)
+
+
 def append_date_rows(rows: DataFrame, path: str, state_col: str = "state",
                      district_col: str = "district") -> None:
     """Append ``year, month, day`` rows to a store partitioned by state/district."""
