@@ -10,8 +10,8 @@
   fetched pages, with the number of responses that gave them; running counts in
   the stream's state, updated keys logged per batch id.
 * :func:`streak_alerts` - live bad-response streaks per fetch session: response
-  classes are landed batch by batch and scanned in chunks, so gaps and late rows
-  give the same result as the batch computation.
+  classes are landed, and each session's streak is kept in the stream's state, so a
+  batch reads its own rows only; gaps and late rows are counted in their place.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from dateledger import config
 from dateledger.functions.dates import month_name_number
 from dateledger.functions.paths import path_folder, path_stem
 from dateledger.operators.pages import class_streaks, stream_card_keys, with_outcomes
-from dateledger.streaming.runtime import path_exists, run_to_end, table_stream
+from dateledger.streaming.runtime import path_exists, run_to_end, session_setting, table_stream
+from dateledger.streaming.streaks import reached_limits
 
 DATE_KEYS = ["path", "year", "month_num", "day"]
 
@@ -140,29 +141,32 @@ def read_record_log(spark: SparkSession, log: str) -> DataFrame:
 
 # --- streak detection with session state ----------------------------------------
 
+CLASSES = "response_id long, session string, seq long, class string"
+KEYED_STATE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def streak_alerts(spark: SparkSession, pages: DataFrame, out: str, checkpoint: str,
-                  limit: int = config.STREAK_LIMIT) -> None:
-    """Land the class of every response in ``out/classes`` and, per batch, the alerts of its sessions in ``out/alerts``.
+                  limit: int = config.STREAK_LIMIT, max_files: int | None = None) -> None:
+    """Land the class of every response in ``out/classes``, then follow the sessions and write alerts to ``out/alerts``.
 
-    Late responses and gaps in ``seq`` need no state: a session's streaks are
-    computed from all of its landed classes.  A batch that runs again replaces
-    what it wrote.
+    The second stream reads the landed classes, ``max_files`` files a batch, and
+    keeps the sessions' streaks in its state.  An alert is the response that
+    brings its session's streak to ``limit``.
     """
     classes = with_outcomes(pages.select("response_id", "session", "seq", "html", "error")).select(
         "response_id", "session", "seq", "class")
+    _append(classes, f"{out}/classes", f"{checkpoint}/classes")
+    landed = table_stream(spark, f"{out}/classes", CLASSES, max_files)
+    with session_setting(spark, *KEYED_STATE):
+        _append(reached_limits(landed, limit), f"{out}/alerts", f"{checkpoint}/alerts")
 
-    def land(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/classes/batch={epoch}")
-        landed = spark.read.parquet(f"{out}/classes").drop("batch")
-        touched = spark.read.parquet(f"{out}/classes/batch={epoch}").select("session").distinct()
-        (class_streaks(landed.join(touched, "session", "left_semi"), limit).filter("alert")
-         .write.mode("overwrite").parquet(f"{out}/alerts/batch={epoch}"))
 
-    q = (classes.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    run_to_end(q)
+def _append(rows: DataFrame, folder: str, checkpoint: str) -> None:
+    run_to_end(rows.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).start())
 
 
 def read_streaks(spark: SparkSession, out: str, limit: int = config.STREAK_LIMIT) -> DataFrame:
     """The streak of every landed response."""
-    return class_streaks(spark.read.parquet(f"{out}/classes").drop("batch"), limit)
+    return class_streaks(spark.read.schema(CLASSES).parquet(f"{out}/classes"), limit)

@@ -1,6 +1,7 @@
 """Streaming jobs give the batch result whatever the batching, and survive re-runs."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from dateledger.functions.dates import month_name_number
 from dateledger.operators import pages as P
 from dateledger.streaming import jobs
-from dateledger.streaming.runtime import new_run_dir, table_stream
+from dateledger.streaming.runtime import new_run_dir, session_setting, table_stream
+from dateledger.streaming.streaks import reached_limits
 
 from conftest import rows
 
@@ -29,10 +31,44 @@ def test_streak_alerts_any_batching(spark, data_dir):
     run = new_run_dir(spark, "test-streaks")
     scatter(spark, pages, f"{run}/in")
     stream = table_stream(spark, f"{run}/in", pages.schema, max_files=1)
-    jobs.streak_alerts(spark, stream, f"{run}/out", f"{run}/ckpt", limit=3)
+    jobs.streak_alerts(spark, stream, f"{run}/out", f"{run}/ckpt", limit=3, max_files=2)
     got = rows(jobs.read_streaks(spark, f"{run}/out", 3))
     want = rows(P.response_streaks(pages, 3))
     assert got == want
+    alerted = {r.session for r in spark.read.parquet(f"{run}/out/alerts").collect()}
+    assert alerted >= {session for _, session, _, _, alert in want if alert}
+
+
+def reaching(events, limit):
+    """Responses that bring their session's streak to ``limit``, counted one by one."""
+    streaks, found = {}, []
+    for response_id, session, seq, kind in sorted(events, key=lambda e: (e[1], e[2], e[0])):
+        streaks[session] = {"good": 0, "bad": streaks.get(session, 0) + 1}.get(kind, streaks.get(session, 0))
+        if kind == "bad" and streaks[session] == limit:
+            found.append((response_id, session, seq))
+    return sorted(found)
+
+
+@pytest.mark.parametrize("late", [False, True])
+def test_session_state_over_batches(spark, late):
+    rng = random.Random(7)
+    kinds = ["bad"] * 6 + ["good", "neutral"]
+    events = [(i, f"s{i % 3}", 3 * i + (500 if i > 200 else 0), rng.choice(kinds)) for i in range(400)]
+    events += [(1000 + i, "never good", i, "bad") for i in range(60)]
+    arriving = rng.sample(events, len(events)) if late else events
+    run = new_run_dir(spark, "test-state")
+    given = []
+    for n in range(0, len(arriving), 80):                   # each round starts again from the checkpoint
+        spark.createDataFrame(arriving[n:n + 80], jobs.CLASSES).coalesce(1).write.mode("append").parquet(f"{run}/in")
+        with session_setting(spark, *jobs.KEYED_STATE):
+            stream = reached_limits(table_stream(spark, f"{run}/in", jobs.CLASSES), limit=4, block=50)
+            jobs._append(stream, f"{run}/alerts", f"{run}/ckpt")
+        given = rows(spark.read.parquet(f"{run}/alerts"), "response_id", "session", "seq")
+        seen = reaching(arriving[:n + 80], 4)
+        assert set(given) >= set(seen)                      # no batch ends with an alert outstanding
+    assert len(given) == len(set(given))
+    if not late:
+        assert sorted(given) == seen
 
 
 def test_page_records_any_batching(spark, data_dir):
