@@ -34,13 +34,37 @@ def lev_similarity(a: Column | str, b: Column | str) -> Column:
     )
 
 
-def ratio_upper_bound(a: Column | str, b: Column | str) -> Column:
-    """Largest ratio two strings of these lengths can reach: ``2*min/(la+lb)``.
+def numbered_letters(name: Column | str) -> Column:
+    """The characters of ``name``, each with its count so far, rare ones first.
 
-    Used to drop candidate pairs that cannot reach a threshold before scoring.
+    ``anna`` gives ``2n 2a 1n 1a``.  Two names have as many of these in common as
+    characters, repeats included.  An empty name gives one entry of its own.
     """
-    la, lb = F.length(_col(a)), F.length(_col(b))
-    return F.when(la + lb == 0, F.lit(1.0)).otherwise(2.0 * F.least(la, lb) / (la + lb))
+    letters = F.split(_col(name), "")
+    numbered = F.transform(letters, lambda c, i: F.struct(
+        F.size(F.filter(F.slice(letters, 1, i + 1), lambda x: x == c)).alias("n"), c.alias("c")))
+    return F.sort_array(numbered, asc=False)
+
+
+def letter_bound(a: Column | str, b: Column | str) -> Column:
+    """Largest Ratcliff-Obershelp ratio of two names, from their :func:`numbered_letters`.
+
+    Matching blocks cannot hold more characters than the names have in common.
+    """
+    x, y = _col(a), _col(b)
+    return 2.0 * F.size(F.array_intersect(x, y)) / (F.size(x) + F.size(y))
+
+
+def index_letters(letters: Column | str, threshold: float) -> Column:
+    """The first :func:`numbered_letters` of a name; names that can reach ``threshold`` (above 0) share one of them.
+
+    Such names have at least ``length * threshold / (2 - threshold)`` characters in
+    common, so they cannot differ in all of the first ones.
+    """
+    x = _col(letters)
+    # the small amount keeps rounding from asking for one character too many
+    common = F.ceil(F.size(x) * F.lit(threshold / (2 - threshold)) - 1e-9).cast("int")
+    return F.slice(x, 1, F.size(x) - common + 1)
 
 
 def py_sequence_ratio(a: str, b: str) -> float:

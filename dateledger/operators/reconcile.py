@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dateledger import config
-from dateledger.functions.similarity import lev_similarity, py_sequence_ratio, ratio_upper_bound, sequence_ratio
+from dateledger.functions.similarity import (
+    index_letters, letter_bound, lev_similarity, numbered_letters, py_sequence_ratio, sequence_ratio)
 from dateledger.functions.text import norm_name, report_name, strip_state_prefix
 from dateledger.operators.common import first_per_key, materialize
 from dateledger.operators.incremental import path_keys
@@ -50,18 +51,33 @@ def pool_candidates(forms: DataFrame) -> DataFrame:
     )
 
 
+def similar_names(sources: DataFrame, pool: DataFrame, threshold: float) -> DataFrame:
+    """``state_code, src_norm, norm_name`` of all names of a state that can reach ``threshold`` by their characters.
+
+    Names meet on an index of their rarest characters, so a state's names are not all paired.
+    """
+    def index(names: DataFrame, name: str, letters: str) -> DataFrame:
+        lettered = names.select("state_code", name).distinct().withColumn(letters, numbered_letters(name))
+        return lettered.withColumn("at", F.explode(index_letters(letters, threshold)))
+
+    met = index(sources, "src_norm", "_x").join(index(pool, "norm_name", "_y"), ["state_code", "at"])
+    return met.filter(letter_bound("_x", "_y") >= threshold).select("state_code", "src_norm", "norm_name").distinct()
+
+
 def best_matches(sources: DataFrame, pool: DataFrame, scorer: Scorer = sequence_ratio,
                  threshold: float | None = None, native: bool = False) -> DataFrame:
     """Top candidate of each source within its state.
 
-    With ``threshold`` (ratio scorer) pairs whose length bound is below it are
-    dropped before scoring, which cannot change any result at or above the
+    With ``threshold`` (ratio scorer) only pairs with enough characters in common
+    to reach it are scored, which cannot change any result at or above the
     threshold.  Python scorers run on distinct (source name, candidate name)
     pairs only.
     """
-    pairs = sources.join(pool, "state_code")
     if threshold is not None and not native:
-        pairs = pairs.filter(ratio_upper_bound("src_norm", "norm_name") >= threshold)
+        pairs = sources.join(similar_names(sources, pool, threshold), ["state_code", "src_norm"]).join(
+            pool, ["state_code", "norm_name"])
+    else:
+        pairs = sources.join(pool, "state_code")
     if native:
         scored = pairs.withColumn("score", scorer(F.col("src_norm"), F.col("norm_name")))
     else:
