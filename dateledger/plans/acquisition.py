@@ -19,31 +19,13 @@ from dateledger.functions.codes import strip_blanks
 from dateledger.functions.paths import coded_path
 from dateledger.operators import incremental as I
 from dateledger.operators import pages as P
-from dateledger.sinks.files import summary_json
+from dateledger.sinks.files import summary_json, write_once
 from dateledger.sources.tables import read_table
 from dateledger.streaming.runtime import new_run_dir, path_exists
 
 HEADER_BYTES = 16
 
 
-def _write_once(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` unless an earlier attempt finished it, and read it back.
-
-    An attempt writes to a folder of its own, which takes its final name at the end,
-    so what a stopped attempt left is never read.
-    """
-    spark = df.sparkSession
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        attempt = f"{path.rsplit('/', 2)[0]}/_attempt-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(attempt)
-        Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        files = Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        files.mkdirs(Path(path).getParent())
-        if not files.rename(Path(attempt), Path(path)):
-            raise OSError(f"cannot write {path}")
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def _grown(spark: SparkSession, folder: str, store: str, name: str) -> DataFrame:
     """Table ``name`` of the data folder with the rows that finished runs added."""
     table = read_table(spark, folder, name)
@@ -70,8 +52,8 @@ def _findings(spark: SparkSession, folder: str, store: str, out: str) -> DataFra
     found = P.ingest_page_dates(pages, districts.select("geoname_id", "state", "district")).filter("month_num is not null")
     new = (found.join(districts.select("geoname_id", "path"), "geoname_id").join(stored, key, "left_anti")
            .select("geoname_id", *key, "month"))
-    new = _write_once(new, f"{out}/dates")
-    return _write_once(_per_district(spark, folder, store, districts, stored, new, pages), f"{out}/districts")
+    new = write_once(new, f"{out}/dates")
+    return write_once(_per_district(spark, folder, store, districts, stored, new, pages), f"{out}/districts")
 
 
 def _per_district(spark: SparkSession, folder: str, store: str, districts: DataFrame, stored: DataFrame,
@@ -111,19 +93,19 @@ def acquire(spark: SparkSession, folder: str, store: str, run: str | None = None
         old = I.latest_summary(summary).join(report, "key", "left_anti").select("key", "count")
         last = summary.agg(F.coalesce(F.max("snapshot_id"), F.lit(0)).alias("last"))
         # two one-row tables
-        _write_once(summary_json(old.union(report.select("key", "count"))).join(last).select(
+        write_once(summary_json(old.union(report.select("key", "count"))).join(last).select(
             (F.col("last") + 1).alias("snapshot_id"), F.current_timestamp().alias("written_at"),
             F.col("value").alias("body")), f"{found}/summary")
     new, report, body = (spark.read.parquet(f"{found}/{part}") for part in ("dates", "districts", "summary"))
 
     now = F.current_timestamp()
-    _write_once(new.select("path", "year", "month", "day").distinct().withColumn("loaded_at", now),
+    write_once(new.select("path", "year", "month", "day").distinct().withColumn("loaded_at", now),
                 f"{store}/date_rows/{run}")
-    _write_once(report.filter("created").select("path").distinct().withColumns(
+    write_once(report.filter("created").select("path").distinct().withColumns(
         {"length": F.lit(HEADER_BYTES).cast("long"), "modification_time": now}), f"{store}/file_inventory/{run}")
-    _write_once(body, f"{store}/summary_docs/{run}")
+    write_once(body, f"{store}/summary_docs/{run}")
     # the ledger comes last: a district is finished once its dates and count are kept
-    _write_once(report.filter("finished").select(F.col("geoname_id").alias("value")), f"{store}/ledger_lines/{run}")
+    write_once(report.filter("finished").select(F.col("geoname_id").alias("value")), f"{store}/ledger_lines/{run}")
     return report.drop("key")
 
 

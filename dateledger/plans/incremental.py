@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from dateledger import config
 from dateledger.operators import incremental as I
 from dateledger.operators import pages as P
+from dateledger.operators import statistics
 from dateledger.sources.tables import read_table
+from dateledger.streaming.runtime import new_run_dir
 
 
 def _active(spark: SparkSession, folder: str, keep_order: bool = False) -> DataFrame:
@@ -164,6 +166,17 @@ def approx_distinct_dates(spark: SparkSession, folder: str) -> DataFrame:
     return I.approx_distinct_dates(read_table(spark, folder, "date_rows"))
 
 
+def load_statistics(spark: SparkSession, folder: str, cut: str = config.LOAD_CUT) -> DataFrame:
+    """Rows, distinct dates and latest date per date file and year, merged from statistics kept per load.
+
+    The rows loaded before ``cut`` are one load, the later ones another.
+    """
+    store = new_run_dir(spark, "statistics")
+    for load, rows in zip(("stored", "new"), I.split_by_load(read_table(spark, folder, "date_rows"), cut)):
+        statistics.add_load(rows, store, load)
+    return statistics.file_statistics(spark, store)
+
+
 def safe_names(spark: SparkSession, folder: str) -> DataFrame:
     """File-safe forms of worklist state and district names, for naming the date files."""
     from dateledger.functions.text import sanitize_filename, underscore_blanks

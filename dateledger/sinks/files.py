@@ -14,6 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dateledger.streaming.runtime import path_exists
+
 
 def write_csv(df: DataFrame, path: str, drop: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Headered CSV of ``df`` without the ``drop`` columns (absent names ignored)."""
@@ -70,3 +72,21 @@ def summary_json(counts: DataFrame, key: str = "key", count: str = "count") -> D
 def write_summary_json(counts: DataFrame, path: str) -> None:
     """Replace the summary file at ``path`` with the current counts."""
     summary_json(counts).coalesce(1).write.mode("overwrite").text(path)
+
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` unless an earlier attempt finished it, and read it back.
+
+    An attempt writes to a folder of its own, which takes its final name at the end,
+    so what a stopped attempt left is never read.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        attempt = f"{path.rsplit('/', 2)[0]}/_attempt-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(attempt)
+        Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        files = Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files.mkdirs(Path(path).getParent())
+        if not files.rename(Path(attempt), Path(path)):
+            raise OSError(f"cannot write {path}")
+    return spark.read.schema(df.schema).parquet(path)

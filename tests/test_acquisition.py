@@ -75,7 +75,7 @@ def kept(spark, store):
 
 def test_a_stopped_run_goes_on(spark, folder, tmp_path, monkeypatch):
     acquisition.acquire(spark, folder, f"{tmp_path}/whole", "r")
-    write, left = acquisition._write_once, [0]
+    write, left = acquisition.write_once, [0]
 
     def stopping(df, path):
         already = acquisition.path_exists(spark, f"{path}/_SUCCESS")
@@ -85,7 +85,7 @@ def test_a_stopped_run_goes_on(spark, folder, tmp_path, monkeypatch):
             raise KeyboardInterrupt
         return out
 
-    monkeypatch.setattr(acquisition, "_write_once", stopping)
+    monkeypatch.setattr(acquisition, "write_once", stopping)
     while True:
         try:
             acquisition.acquire(spark, folder, f"{tmp_path}/stopped", "r")
