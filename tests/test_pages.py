@@ -54,6 +54,7 @@ def test_pages_without_container_skip_the_parser(spark):
 
 PAGE_JOBS = {
     "stream_card_keys": P.stream_card_keys,
+    "page_outcomes": P.page_outcomes,
 }
 
 
