@@ -55,6 +55,9 @@ def test_pages_without_container_skip_the_parser(spark):
 PAGE_JOBS = {
     "stream_card_keys": P.stream_card_keys,
     "page_outcomes": P.page_outcomes,
+    "page_store_check": lambda pages: P.page_store_check(
+        pages, pages.selectExpr("gid", "'01' state_code", "'02' district_code"),
+        pages.selectExpr("gid path", "year", "'May' month", "1 day")),
 }
 
 
