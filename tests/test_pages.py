@@ -58,6 +58,7 @@ PAGE_JOBS = {
     "page_store_check": lambda pages: P.page_store_check(
         pages, pages.selectExpr("gid", "'01' state_code", "'02' district_code"),
         pages.selectExpr("gid path", "year", "'May' month", "1 day")),
+    "response_streaks": P.response_streaks,
 }
 
 
