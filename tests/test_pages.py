@@ -59,6 +59,8 @@ PAGE_JOBS = {
         pages, pages.selectExpr("gid", "'01' state_code", "'02' district_code"),
         pages.selectExpr("gid path", "year", "'May' month", "1 day")),
     "response_streaks": P.response_streaks,
+    "ingest_page_dates": lambda pages: P.ingest_page_dates(
+        pages, pages.selectExpr("gid geoname_id", "'s' state", "'d' district")),
 }
 
 
