@@ -61,6 +61,7 @@ PAGE_JOBS = {
     "response_streaks": P.response_streaks,
     "ingest_page_dates": lambda pages: P.ingest_page_dates(
         pages, pages.selectExpr("gid geoname_id", "'s' state", "'d' district")),
+    "outcome_rates": P.outcome_rates,
 }
 
 
