@@ -24,6 +24,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def keep_table(df: DataFrame, name: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: for large results, read back by the column."""
+    from dateledger.streaming.runtime import new_run_dir
+
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Add a 1-based position ``name`` over the whole frame in ``order``.

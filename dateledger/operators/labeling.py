@@ -31,7 +31,7 @@ from dateledger.functions.dates import (
     year_of_iso,
 )
 from dateledger.functions.paths import coded_path
-from dateledger.operators.common import global_rank, materialize
+from dateledger.operators.common import global_rank, keep_table, materialize
 
 
 #: Word that the name of each part's column contains, in any case.
@@ -154,9 +154,10 @@ def listed_distance(labelled: DataFrame, date_rows: DataFrame, store_prefix: str
     district, at most one per calendar day, so districts with many facts cost no more.
     """
     is_real = whole_date("iso_date").isNotNull()
-    # kept before they are filtered, as the optimizer would put the date parser into every filter
-    facts = materialize(labelled.filter(F.col("label") != config.LABEL_MISSING)
-                        .withColumn("_path", coded_path(store_prefix, "state_code", "district_code")))
+    # kept before they are filtered, as the optimizer would put the date parser into every filter;
+    # as Parquet, since all facts are kept and the distinct dates need two of their columns only
+    facts = keep_table(labelled.filter(F.col("label") != config.LABEL_MISSING)
+                       .withColumn("_path", coded_path(store_prefix, "state_code", "district_code")), "dated-facts")
     asked = materialize(facts.select("_path", "iso_date").distinct()).filter(is_real)
     listed = materialize(listed_dates(date_rows)).withColumnRenamed("path", "_path").filter(is_real)
     days = (asked.withColumn("listed", F.lit(None).cast("string"))
@@ -168,7 +169,8 @@ def listed_distance(labelled: DataFrame, date_rows: DataFrame, store_prefix: str
     near = days.select("_path", "iso_date", latest(F.asc("iso_date")).alias("previous_date"),
                        latest(F.desc("iso_date")).alias("next_date"))
     away = lambda a, b: F.datediff(F.to_date(a), F.to_date(b))
-    return (facts.join(near, ["_path", "iso_date"])
+    # one row per district and day, so its parts fit in memory and the facts need no sorting
+    return (facts.join(near.hint("shuffle_hash"), ["_path", "iso_date"])
             .withColumn("days_away", F.least(away("iso_date", "previous_date"), away("next_date", "iso_date")))
             .select(*labelled.columns, "previous_date", "next_date", "days_away"))
 

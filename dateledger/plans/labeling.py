@@ -50,8 +50,8 @@ def label_by_nearest(spark: SparkSession, folder: str) -> DataFrame:
 
 def listed_date_distance(spark: SparkSession, folder: str) -> DataFrame:
     """For every fact of a district with a date file, the nearest listed dates before and after it."""
-    return L.listed_distance(_labelled(spark, folder), read_table(spark, folder, "date_rows")).select(
-        "row_id", "state_code", "district_code", "iso_date", "previous_date", "next_date", "days_away")
+    labelled = _labelled(spark, folder).select("row_id", "state_code", "district_code", "iso_date", "label")
+    return L.listed_distance(labelled, read_table(spark, folder, "date_rows")).drop("label")
 
 
 def label_files(files: dict[str, DataFrame], inventory: DataFrame, date_rows: DataFrame) -> DataFrame:

@@ -45,6 +45,19 @@ def test_recovery_without_a_dump_warns(spark, data_dir, tmp_path):
     assert said == ["districts not recovered: the gazetteer dump is absent"]
 
 
+def test_listed_distance_keeps_facts_by_column_and_unsorted(spark):
+    """Every fact is kept and joined, so neither step may cost more than it has to."""
+    from dateledger.operators.labeling import listed_distance
+
+    facts = spark.createDataFrame([(1, "01", "02", "2000-05-04", "0"), (2, "01", "02", None, "0"), (3, "01", "09", "2000-05-04", "missing")],
+                                  "row_id int, state_code string, district_code string, iso_date string, label string")
+    dates = spark.createDataFrame([("muhurat_dates/01/02.csv", 2000, "May", 1)], "path string, year int, month string, day int")
+    near = listed_distance(facts, dates)
+    assert [tuple(r)[-3:] for r in near.collect()] == [("2000-05-01", None, 3)]
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_listed_date_distance(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     listed = {}
