@@ -22,20 +22,25 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dateledger.llm.common import portions
+
 #: Split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: One letter for each byte value.
 BYTE_CHARS = [chr(0x100 + b) for b in range(256)]
 
-#: UTF-8 never holds this byte, so it can part the matches; the model has no piece with its letter.
-BREAK = b"\xff"
+#: Stands for the byte 255, which UTF-8 never holds, so it can part the matches; the model has no piece with its letter.
+BREAK = "\udcff"
 MODEL_CHARS = "".join(BYTE_CHARS[:255]) + "\x01"
 
 #: Matches that go to the model in one call.
-TOGETHER = 1000
+TOGETHER = 50
 
+#: Bytes of text split at once, and words whose ids a worker keeps; longer words aren't kept.
+TEXT_BYTES = 1 << 20
 CACHED_WORDS = 500_000
+LONGEST_CACHED = 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -95,25 +100,27 @@ class Codec:
                                for i in range(self.model.get_piece_size() - 1)], pa.binary())
         self.seen: dict[str, bytes] = {}
 
-    def _split(self, part: str) -> list[str]:
-        """The matches of the pattern; a blank and letters are one match."""
-        return [part] if part[1:].isalpha() and part[0] == " " else self.matches(part)
-
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
         """The ids of each part as 32-bit integers; every match of the pattern is encoded on its own.
 
         Matches go to the model together, parted by a sign that no piece holds,
         so no merge crosses it; it comes back as the unknown id.
         """
-        found = [self._split(p) if p else [] for p in parts]
-        matches = [m.encode() for ms in found for m in ms]
+        matches, counts = [], []
+        for part in parts:
+            # a blank and letters are one match
+            found = (part,) if part[1:].isalpha() and part[0] == " " else self.matches(part)
+            matches += found
+            counts.append(len(found))
         unknown = self.model.get_piece_size() - 1
-        ids = np.array([i for at in range(0, len(matches), TOGETHER) for i in self.model.encode(
-            charmap_decode(BREAK.join(matches[at:at + TOGETHER]) + BREAK, "strict", MODEL_CHARS)[0])], np.int32)
+        ids = [np.array(self.model.encode(charmap_decode(
+            (BREAK.join(matches[at:at + TOGETHER]) + BREAK).encode("utf-8", "surrogateescape"),
+            "strict", MODEL_CHARS)[0]), np.int32) for at in range(0, len(matches), TOGETHER)]
+        ids = np.concatenate([np.empty(0, np.int32), *ids])
         is_break = ids == unknown
         # where each match ends among the ids proper
         ends = np.concatenate([[0], np.flatnonzero(is_break) - np.arange(len(matches))])
-        at = (4 * ends[np.cumsum([0, *map(len, found)])]).tolist()
+        at = (4 * ends[np.cumsum([0, *counts])]).tolist()
         whole = ids[~is_break].tobytes()
         return [whole[a:b] for a, b in zip(at, at[1:])]
 
@@ -124,13 +131,24 @@ class Codec:
             first, *words = [text or ""] if self.crosses(text or "") else (text or "").split(" ")
             heads.append(first)
             tails.append(words)
-        new = list(set().union(*tails).difference(self.seen))
+        words = set().union(*tails)
+        new = list(words.difference(self.seen))
         if len(self.seen) + len(new) > CACHED_WORDS:
-            new = list(set().union(*tails))
-            self.seen.clear()
+            # the words in use stay: the common ones are among them
+            self.seen = {w: self.seen[w] for w in words.intersection(self.seen)}
         self.seen.update(zip(new, self._encode_parts([" " + w for w in new])))
-        return [np.frombuffer(head + b"".join(map(self.seen.__getitem__, words)), np.int32)
+        rows = [np.frombuffer(head + b"".join(map(self.seen.__getitem__, words)), np.int32)
                 for head, words in zip(self._encode_parts(heads), tails)]
+        for w in new:
+            if len(w) > LONGEST_CACHED:
+                del self.seen[w]
+        return rows
+
+    def encode_column(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of a whole column, of which a small part at a time is split into words."""
+        rows = [ids for part in portions(texts, TEXT_BYTES) for ids in self.encode(part.to_pylist())]
+        offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *rows]))
 
     def decode(self, rows: pa.ListArray) -> pa.BinaryArray:
         """The bytes that each list of ids stands for."""
@@ -166,10 +184,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def ids(texts: pa.Array) -> pa.Array:
-            codec = _codec(shared)
-            rows = codec.encode(texts.to_pylist())
-            offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *rows]))
+            return _codec(shared).encode_column(texts)
 
         return ids(text)
 

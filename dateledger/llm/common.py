@@ -7,6 +7,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
@@ -72,6 +73,14 @@ def shingle_set(text: str | None, width: int = 5) -> np.ndarray:
     return mixed[np.r_[True, mixed[1:] != mixed[:-1]]]
 
 
+def portions(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """The column in slices of about ``size`` bytes, of one text at least."""
+    part = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // size
+    starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+    for lo, hi in zip(starts, [*starts[1:], len(texts)]):
+        yield texts.slice(lo, hi - lo)
+
+
 def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Tables of rows with equal ``keys``, from batches in which such rows follow each other."""
     held: list[pa.RecordBatch] = []
