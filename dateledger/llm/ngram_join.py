@@ -49,6 +49,8 @@ FREQUENT_SHARE = 0.0003
 MAX_FREQUENT = 65_536
 SAMPLE = 16
 MAX_PASSAGES = 1 << 22
+LONG = 1024
+MAX_BITS = 26
 
 
 def group_counts(shingles: np.ndarray) -> np.ndarray:
@@ -56,9 +58,11 @@ def group_counts(shingles: np.ndarray) -> np.ndarray:
 
     The number of groups, a power of two, grows with the set, so that long
     unrelated sets stay apart; sets that can link differ by a factor of two at most.
-    A group holds four shingles or fewer on average, so a byte is enough for its count.
+    A group holds four shingles or fewer on average, or eight in sets of ``LONG`` shingles
+    or more, whose counts vary less.  So a byte is enough for its count.
     """
-    groups = max(GROUPS, 1 << (len(shingles) // 4).bit_length())
+    n = len(shingles)
+    groups = max(GROUPS, 1 << (min(n, LONG - 1) // 4).bit_length(), 1 << (n // 8).bit_length())
     counts = np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
     if counts.max(initial=0) > 255:
         raise OverflowError("too many shingles share a hash group")
@@ -316,12 +320,33 @@ def shared_shingles(documents: DataFrame, common: tuple[np.ndarray, np.ndarray],
         documents, lambda s: in_common_order(s, order.value)[:len(s) + len(s) * -percent // 100 + 1])
 
 
+def likely_rows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id, text`` of all documents whose id is in ``wanted``, and of few others.
+
+    The hashes of the wanted ids are marked in a bit map of bounded size, which every
+    task gets.  So the other texts are left out where they are read.
+    """
+    bits = 1 << min(MAX_BITS, max(10, (16 * wanted.count()).bit_length()))
+    at = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(bits))
+    word, bit = F.shiftright(at, 6), at.bitwiseAND(63).cast("int")
+    marks = wanted.groupBy(word.alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("marks"))
+    return (documents.select("doc_id", "text", word.alias("word")).join(F.broadcast(marks), "word")
+            .filter(F.getbit("marks", bit) == 1).select("doc_id", "text"))
+
+
+def texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``wanted`` with the texts of their documents; only texts that are likely wanted are shuffled."""
+    return likely_rows(documents, wanted).join(wanted, "doc_id")
+
+
 def _distinct_blocks(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Blocks of different membership: ``shingle, node`` of small ones and ``shingle, first`` of large ones."""
+    """Blocks of different membership, the small ones and the large ones: a ``shingle`` and the ``first`` set of each."""
     blocks = shared.groupBy("shingle").agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor("node").alias("mix"), F.first("first").alias("first"))
-    one = blocks.groupBy("n", "mix", "first").agg(F.min("shingle").alias("shingle"))
-    return one.filter(F.col("n") < BLOCK), one.filter(F.col("n") >= BLOCK)
+    one = save_table(blocks.groupBy("n", "mix", "first").agg(F.min("shingle").alias("shingle")), "blocks")
+    # the few large ones get a table of their own, so that Spark knows their size and can broadcast them
+    return one.filter(F.col("n") < BLOCK), save_table(one.filter(F.col("n") >= BLOCK), "large-blocks")
 
 
 def _near_links(shared: DataFrame, small: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -347,14 +372,15 @@ def possible_links(shared: DataFrame, sets: DataFrame, documents: DataFrame, per
     The sets of blocks beyond ``BLOCK`` are dealt into blocks by equal parts of several
     shingles.  What is still large then shares so much that it is connected whole.
     """
-    small, large = (save_table(x, "blocks") for x in _distinct_blocks(shared))
+    small, large = _distinct_blocks(shared)
     near = _near_links(shared, small, sets, percent)
     if large.isEmpty():
         return near.distinct()
-    crowded = (shared.join(large.select("shingle"), "shingle").select("node").union(large.select(F.col("first")))
-               .distinct().join(sets.select("node", "doc_id"), "node").select("doc_id"))
-    alike = save_table(shared_keys(documents.join(crowded, "doc_id"), lambda s: equal_parts(s, percent)), "equal-parts")
-    small, large = (save_table(x, "blocks") for x in _distinct_blocks(alike))
+    crowded = save_table(
+        shared.join(large.select("shingle"), "shingle").select("node").union(large.select(F.col("first")))
+        .distinct().join(sets.select("node", "doc_id"), "node").select("doc_id"), "crowded")
+    alike = save_table(shared_keys(texts_of(documents, crowded), lambda s: equal_parts(s, percent)), "equal-parts")
+    small, large = _distinct_blocks(alike)
     whole = alike.join(large.select("shingle"), "shingle").select(F.col("node").alias("a"), F.col("first").alias("b"))
     return near.union(_near_links(alike, small, sets, percent)).union(whole).distinct()
 
@@ -432,10 +458,9 @@ def linked_sets(documents: DataFrame, percent: int = 80) -> tuple[DataFrame, Dat
     family = save_table(components(possible_links(shared, sets, documents, percent)), "families")
     sizes = save_table(family.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles")),
                        "family-sizes")
-    wanted = (family.join(sizes, "root").join(sets.select("node", "doc_id"), "node")
-              .select("doc_id", "node", F.col("root").alias("family"), "tiles"))
-    texts = save_table(documents.select("doc_id", "text").join(wanted, "doc_id").withColumn("known", F.col("node")),
-                       "family-texts")
+    wanted = save_table(family.join(sizes, "root").join(sets.select("node", "doc_id"), "node")
+                        .select("doc_id", "node", F.col("root").alias("family"), "tiles"), "family-members")
+    texts = save_table(texts_of(documents, wanted).withColumn("known", F.col("node")), "family-texts")
     links = save_table(_link_tiles(texts.filter("tiles = 1").withColumn("tile", F.lit(0)), percent), "links")
     split = texts.filter("tiles > 1")
     return docs, links if split.isEmpty() else links.union(_link_split(split, sets, percent))

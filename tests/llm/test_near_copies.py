@@ -88,3 +88,25 @@ def test_one_document_of_each_group_stays(spark):
     kept = ngram_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(least.values()))
+
+
+def test_few_texts_are_shuffled_for_a_few_wanted_documents(spark):
+    docs = spark.range(5000).selectExpr("cast(id - 50 as int) doc_id", "concat('text ', id) text").union(
+        spark.createDataFrame([(7, "again"), (None, "no id")], "doc_id int, text string"))
+    wanted = spark.createDataFrame([(i * 97 - 50, i) for i in range(50)] + [(7, 99), (99_999, 0)], "doc_id long, family int")
+    likely = {r.doc_id for r in ngram_join.likely_rows(docs, wanted).collect()}
+    assert {i * 97 - 50 for i in range(50)} | {7} <= likely and len(likely) < 700
+    got = ngram_join.texts_of(docs, wanted).collect()
+    assert sorted((r.doc_id, r.text, r.family) for r in got) == sorted(
+        [(i * 97 - 50, f"text {i * 97}", i) for i in range(50)] + [(7, "text 57", 99), (7, "again", 99)])
+    assert ngram_join.texts_of(docs, wanted.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [1000, 1030, 1150, 1270, 2040, 2300, 5000])
+def test_points_of_long_sets_are_short_and_find_links(size):
+    r = np.random.default_rng(size)
+    a = np.unique(r.integers(0, 1 << 64, size, np.uint64))
+    others = [a[: size * 4 // 5 + 1], np.unique(r.integers(0, 1 << 64, size, np.uint64))]
+    points = [ngram_join.group_counts(s) for s in (a, *others)]
+    assert len(points[0]) <= max(256, size // 4)
+    assert ngram_join.link_groups(points, 80).tolist() == [0, 0, 2]
