@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dateledger.llm.common import runs, save_table, shingle_set
-from dateledger.llm.components import components
+from dateledger.llm.components import components, contract
 
 GROUPS = 32
 LEAF = 16
@@ -349,11 +349,14 @@ def _distinct_blocks(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
     return one.filter(F.col("n") < BLOCK), save_table(one.filter(F.col("n") >= BLOCK), "large-blocks")
 
 
-def _near_links(shared: DataFrame, small: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Edges ``a, b`` within blocks of bounded size, where the points allow a link."""
-    members = shared.join(small.select("shingle"), "shingle").select("shingle", "node").union(
-        small.select("shingle", F.col("first").alias("node")))
+def _members(shared: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``shingle, node``: all sets of the given blocks."""
+    return shared.join(blocks.select("shingle"), "shingle").select("shingle", "node").union(
+        blocks.select("shingle", F.col("first").alias("node")))
+
 
+def _near_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Edges ``a, b`` within blocks of bounded size, where the points allow a link."""
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in runs(batches, ["shingle"]):
             nodes = block["node"].to_numpy()
@@ -361,9 +364,9 @@ def _near_links(shared: DataFrame, small: DataFrame, sets: DataFrame, percent: i
             label = link_groups(points, percent)
             yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[label])], ["a", "b"])
 
-    near = (members.join(sets.select("node", "counts"), "node").select("shingle", "node", "counts")
-            .repartition("shingle").sortWithinPartitions("shingle").mapInArrow(connect, "a long, b long"))
-    return near.filter("a <> b")
+    return (members.join(sets.select("node", "counts"), "node").select("shingle", "node", "counts")
+            .repartition("shingle").sortWithinPartitions("shingle")
+            .mapInArrow(lambda batches: contract(connect(batches)), "a long, b long"))
 
 
 def possible_links(shared: DataFrame, sets: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
@@ -373,16 +376,17 @@ def possible_links(shared: DataFrame, sets: DataFrame, documents: DataFrame, per
     shingles.  What is still large then shares so much that it is connected whole.
     """
     small, large = _distinct_blocks(shared)
-    near = _near_links(shared, small, sets, percent)
+    members = _members(shared, small)
     if large.isEmpty():
-        return near.distinct()
+        return _near_links(members, sets, percent)
     crowded = save_table(
         shared.join(large.select("shingle"), "shingle").select("node").union(large.select(F.col("first")))
         .distinct().join(sets.select("node", "doc_id"), "node").select("doc_id"), "crowded")
     alike = save_table(shared_keys(texts_of(documents, crowded), lambda s: equal_parts(s, percent)), "equal-parts")
     small, large = _distinct_blocks(alike)
-    whole = alike.join(large.select("shingle"), "shingle").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    return near.union(_near_links(alike, small, sets, percent)).union(whole).distinct()
+    whole = (alike.join(large.select("shingle"), "shingle").select(F.col("node").alias("a"), F.col("first").alias("b"))
+             .distinct())
+    return _near_links(members.union(_members(alike, small)), sets, percent).union(whole)
 
 
 def _link_tiles(rows: DataFrame, percent: int) -> DataFrame:
@@ -441,10 +445,12 @@ def _meetings(members: DataFrame, percent: int) -> DataFrame:
                 found = found[home[found] & (known[found] != known[row])]
                 stays[found] = True
                 stays[row] |= len(found) > 0
-            yield from tile.select(["family", "tile", "node", "known"]).filter(pa.array(stays)).to_batches()
+            rows = np.flatnonzero(stays)
+            once = rows[np.unique(tile["node"].to_numpy()[rows], return_index=True)[1]]
+            yield from tile.select(["family", "tile", "node", "known"]).take(pa.array(once)).to_batches()
 
     return (rows.repartition("family", "tile").sortWithinPartitions("family", "tile")
-            .mapInArrow(meet, "family long, tile long, node long, known long").distinct())
+            .mapInArrow(meet, "family long, tile long, node long, known long"))
 
 
 def linked_sets(documents: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFrame]:
@@ -455,11 +461,12 @@ def linked_sets(documents: DataFrame, percent: int = 80) -> tuple[DataFrame, Dat
                       .agg(F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts"),
                            F.first("n_shingles").alias("n_shingles")), "distinct-sets")
     shared = save_table(shared_shingles(documents, common_shingles(documents, indexed), percent), "shared")
-    family = save_table(components(possible_links(shared, sets, documents, percent)), "families")
-    sizes = save_table(family.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles")),
-                       "family-sizes")
-    wanted = save_table(family.join(sizes, "root").join(sets.select("node", "doc_id"), "node")
-                        .select("doc_id", "node", F.col("root").alias("family"), "tiles"), "family-members")
+    family = components(possible_links(shared, sets, documents, percent))
+    # at most one family in TILE sets is large, so their list can be sent to every task
+    large = family.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles")).filter("tiles > 1")
+    wanted = save_table(family.join(F.broadcast(large), "root", "left").join(sets.select("node", "doc_id"), "node")
+                        .select("doc_id", "node", F.col("root").alias("family"), F.coalesce("tiles", F.lit(1)).alias("tiles")),
+                        "family-members")
     texts = save_table(texts_of(documents, wanted).withColumn("known", F.col("node")), "family-texts")
     links = save_table(_link_tiles(texts.filter("tiles = 1").withColumn("tile", F.lit(0)), percent), "links")
     split = texts.filter("tiles > 1")
@@ -481,7 +488,7 @@ def _link_split(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     meetings = save_table(_meetings(members, percent), "meetings")
     second = _link_tiles(meetings.join(split.select("node", "text"), "node"), percent)
     every = first.union(second).union(so_far.select("node", F.col("known").alias("root")))
-    return save_table(components(every.select(F.col("node").alias("a"), F.col("root").alias("b"))), "links")
+    return components(every.select(F.col("node").alias("a"), F.col("root").alias("b")))
 
 
 def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:

@@ -81,6 +81,18 @@ def test_components_of_hubs_and_chains(spark, monkeypatch):
     assert components.components(spark.createDataFrame([], "a long, b long")).collect() == []
 
 
+def test_components_take_few_rounds(spark, monkeypatch):
+    save, saved = components.save_table, []
+    monkeypatch.setattr(components, "save_table", lambda df, name: saved.append(name) or save(df, name))
+    stars = spark.range(1, 400).selectExpr("id a", "id % 7 - 7 b")
+    assert {(r.node, r.root) for r in components.components(stars).collect()} == {
+        (i, i % 7 - 7) for i in range(1, 400)} | {(i, i) for i in range(-7, 0)}
+    assert len(saved) == 1  # nothing moves
+    chain = spark.range(300).selectExpr("id a", "id + 1 b").coalesce(1)
+    assert {(r.node, r.root) for r in components.components(chain).collect()} == {(i, 0) for i in range(301)}
+    assert len(saved) == 3  # one task connects the whole chain
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = shared_passages(4, 60) | {90: None, 91: None, 92: "", 93: "one two", 94: "One two"}
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, node string")
