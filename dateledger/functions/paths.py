@@ -45,6 +45,12 @@ def coded_path(root: str, state_code: Column | str, district_code: Column | str)
     return F.concat(F.lit(root + "/"), _col(state_code), F.lit("/"), _col(district_code), F.lit(".csv"))
 
 
+def path_codes(path: Column | str) -> tuple[Column, Column]:
+    """State and district code in the path of a coded file: the folder, and the file name without ``.csv``."""
+    name = F.substring_index(_col(path), "/", -1)
+    return F.substring_index(F.substring_index(_col(path), "/", -2), "/", 1), F.left(name, F.length(name) - 4)
+
+
 def composite_key(*parts: Column | str) -> Column:
     """``a/b/c`` key of the per-district summary."""
     return F.concat_ws("/", *[_col(p) for p in parts])

@@ -7,9 +7,10 @@ Every fact row gets ``label``:
 * ``0``       - the file exists (even with no rows) but does not list the date.
 
 Plan: facts -> join to the (small) file listing -> equi-join to the
-distinct listed dates on one (path|date) key.  Rows that cannot match (no file
-or no date) get a unique never-matching key so they spread over all tasks
-instead of piling onto the null key's task.
+distinct listed dates on the codes and the date that the result holds anyway,
+so no key travels beside them.  Rows without a code or a date get unique
+never-matching values for the join, so they spread over all tasks instead of
+piling onto the null key's task.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from dateledger.functions.dates import (
     with_iso_date,
     year_of_iso,
 )
-from dateledger.functions.paths import coded_path
+from dateledger.functions.paths import coded_path, path_codes
 from dateledger.operators.common import global_rank, keep_table, materialize
 
 
@@ -68,6 +69,8 @@ def with_codes(df: DataFrame, state: str = "state", district: str = "district")
 
 
 DATE_PARTS = ("year_num", "month_num", "day_num")
+#: Begins the values that stand for null in a join; no code, date or path begins so.
+NO_VALUE = "\u0000"
 
 
 def with_fact_keys(df: DataFrame, cols: dict[str, str] | None = None, keep_parts: bool = False) -> DataFrame:
@@ -121,7 +124,10 @@ def label_keyed(facts: DataFrame, inventory: DataFrame, date_rows: DataFrame,
     files = inventory.select(F.col("path").alias("_path")).distinct().withColumn("_file", F.lit(True))
     keyed = keyed.join(files, "_path", "left")
 
-    joined = with_hits(keyed, F.when(F.col("_file").isNotNull(), F.col("_path")), date_rows)
+    state, district = path_codes("path")
+    dates = (listed_dates(date_rows).withColumns({"state_code": state, "district_code": district})
+             .filter(F.col("path") == coded_path(store_prefix, "state_code", "district_code")))
+    joined = with_hits(keyed, dates, ["state_code", "district_code"])
     label = (
         F.when(F.col("_file").isNull(), F.lit(config.LABEL_MISSING))
         .when(F.col("_hit").isNotNull(), F.lit(config.LABEL_HIT))
@@ -130,20 +136,16 @@ def label_keyed(facts: DataFrame, inventory: DataFrame, date_rows: DataFrame,
     return joined.withColumn("label", label).select(*facts.columns, "label")
 
 
-def with_hits(rows: DataFrame, path: Column, date_rows: DataFrame) -> DataFrame:
-    """Add ``_hit``: true where the file ``path`` lists the row's ``iso_date``, else null.
+def with_hits(rows: DataFrame, dates: DataFrame, file_keys: Sequence[str]) -> DataFrame:
+    """Add ``_hit``: true where ``dates`` holds the row's ``file_keys`` and ``iso_date``, else null.
 
-    Rows without a path or a date get keys of their own, so they don't meet in one task.
+    Nulls in these columns get values of their own for the join, so such rows don't meet in one task.
     """
-    keyed = rows.withColumn(
-        "_k",
-        F.when(path.isNotNull() & F.col("iso_date").isNotNull(), F.concat(path, F.lit("|"), F.col("iso_date")))
-        .otherwise(F.concat(F.lit("\u0000"), F.xxhash64(*rows.columns).cast("string"))),
-    )
-    dates = listed_dates(date_rows).select(
-        F.concat("path", F.lit("|"), "iso_date").alias("_k")
-    ).distinct().withColumn("_hit", F.lit(True))
-    return keyed.join(dates, "_k", "left").drop("_k")
+    keys = ["iso_date", *file_keys]
+    apart = F.concat(F.lit(NO_VALUE), F.xxhash64(*rows.columns).cast("string"))
+    hits = dates.select(*keys).distinct().withColumn("_hit", F.lit(True))
+    joined = rows.withColumns({k: F.coalesce(k, apart) for k in keys}).join(hits, keys, "left")
+    return joined.withColumns({k: F.when(~F.startswith(k, F.lit(NO_VALUE)), F.col(k)) for k in keys})
 
 
 def listed_distance(labelled: DataFrame, date_rows: DataFrame, store_prefix: str = config.STORE_PREFIX) -> DataFrame:
@@ -189,7 +191,7 @@ def label_by_standin(labelled: DataFrame, nearest: DataFrame, date_rows: DataFra
         "standin_path": F.when(missing, F.col("_near.nearest_path")),
         "distance_km": F.when(missing, F.col("_near.distance_km"))}).drop("_near")
     by_standin = F.when(F.col("_hit").isNotNull(), config.LABEL_HIT).otherwise(config.LABEL_NO_HIT)
-    return (with_hits(rows, F.col("standin_path"), date_rows)
+    return (with_hits(rows, listed_dates(date_rows).withColumnRenamed("path", "standin_path"), ["standin_path"])
             .withColumn("label", F.when(F.col("standin_path").isNotNull(), by_standin).otherwise(F.col("label")))
             .select(*labelled.columns, "standin_path", "distance_km"))
 

@@ -1,6 +1,7 @@
 """Tri-state labelling on a small hand-made store (values invented for the test)."""
 
 import datetime
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from dateledger.operators import codebook as C
 from dateledger.operators import labeling as L
 from dateledger.operators import quality as Q
+from dateledger.streaming.runtime import session_setting
 
 from conftest import rows
 
@@ -51,6 +53,31 @@ def test_labels(spark, store):
     assert out.count() == len(FACTS)
 
 
+def test_facts_meet_the_dates_without_a_key_of_their_own(spark, store):
+    """Nearly all bytes that labelling moves are fact rows, so these hold nothing beyond the result's columns."""
+    facts, inv, dates = store
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = L.label_facts(facts, inv, dates)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(iso_date#\d+, state_code#\d+, district_code#\d+, ", plan)) == 2
+
+
+def test_rows_without_codes_or_dates_and_files_without_codes(spark):
+    keyed = spark.createDataFrame(
+        [(1, "01", "02", "1990-05-05"), (1, "01", "02", "1990-05-05"), (2, "01", "02", None), (2, "01", "02", None),
+         (3, None, "02", "1990-05-05"), (4, "01", None, None), (5, None, None, None), (6, "01", "03", "1990-05-05"),
+         (7, "01", "04", "1990-05-05")],
+        "row_id long, state_code string, district_code string, iso_date string")
+    files = ["muhurat_dates/01/02.csv", "muhurat_dates/01/03.csv", "muhurat_dates/01/03_77.csv", "old/01/03.csv", "03.csv", None]
+    inv = spark.createDataFrame([(f,) for f in files * 2], "path string")
+    # 01/04 has dates but isn't listed as a file; of 01/03 only files with other names have dates
+    dates = spark.createDataFrame([(f, 1990, "May", 5) for f in files if f != "muhurat_dates/01/03.csv"]
+                                  + [("muhurat_dates/01/04.csv", 1990, "May", 5)], "path string, year int, month string, day int")
+    out = L.label_keyed(keyed, inv, dates)
+    assert rows(out.drop("label")) == rows(keyed)
+    assert rows(out, "row_id", "label") == [(1, "1"), (1, "1"), (2, "0"), (2, "0"), (3, "missing"), (4, "missing"),
+                                            (5, "missing"), (6, "0"), (7, "missing")]
+
+
 def test_diagnostics(spark, store):
     facts, inv, dates = store
     lab = L.label_facts(facts, inv, dates)
