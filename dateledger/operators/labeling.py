listed_date_distance: keep facts without looking up their dates first

Symptom: For 90 MB of input with 8,000,000 facts the job shuffled 656 MB.
Evidence: All facts were joined to the listed dates to tell label 1 from 0, though only missing or not was asked, and shuffled again for the search. The distinct dates were shuffled twice and written to the checkpoint folder.
Fix: The label is now built so that Spark leaves out the date join when only missing is tested. The asked and the listed dates meet in one join on the partitioning that made them distinct, and days that no fact asks for are dropped before the last join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2204 -> 1184 s, shuffle 5.37 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.32 GB, longest task 38 -> 41 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 9787 -> 7550 s, shuffle 27.56 -> 13.02 GB, spill 0.00 -> 0.00 GB, read 7.61 -> 8.08 GB, longest task 43 -> 58 s, peak JVM execution memory of a task 471 -> 671 MB; with hot keys, at 1 GB of input CPU 2147 -> 1642 s, shuffle 5.29 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.21 GB, longest task 41 -> 50 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -108,6 +108,14 @@ def listed_dates(date_rows: DataFrame) -> DataFrame:
         .select("path", "iso_date").distinct()
 
 
+def coded_dates(date_rows: DataFrame, store_prefix: str = config.STORE_PREFIX) -> DataFrame:
+    """Distinct ``(state_code, district_code, iso_date)`` of the stored rows whose file is named by codes."""
+    state, district = path_codes("path")
+    return (listed_dates(date_rows).withColumns({"state_code": state, "district_code": district})
+            .filter(F.col("path") == coded_path(store_prefix, "state_code", "district_code"))
+            .select("state_code", "district_code", "iso_date").distinct())
+
+
 def label_facts(facts: DataFrame, inventory: DataFrame, date_rows: DataFrame,
                 store_prefix: str = config.STORE_PREFIX,
                 cols: dict[str, str] | None = None) -> DataFrame:
@@ -124,15 +132,10 @@ def label_keyed(facts: DataFrame, inventory: DataFrame, date_rows: DataFrame,
     files = inventory.select(F.col("path").alias("_path")).distinct().withColumn("_file", F.lit(True))
     keyed = keyed.join(files, "_path", "left")
 
-    state, district = path_codes("path")
-    dates = (listed_dates(date_rows).withColumns({"state_code": state, "district_code": district})
-             .filter(F.col("path") == coded_path(store_prefix, "state_code", "district_code")))
-    joined = with_hits(keyed, dates, ["state_code", "district_code"])
-    label = (
-        F.when(F.col("_file").isNull(), F.lit(config.LABEL_MISSING))
-        .when(F.col("_hit").isNotNull(), F.lit(config.LABEL_HIT))
-        .otherwise(F.lit(config.LABEL_NO_HIT))
-    )
+    joined = with_hits(keyed, coded_dates(date_rows, store_prefix), ["state_code", "district_code"])
+    # nested, so that Spark sees that a test for ``missing`` needs no dates, and then leaves out their join
+    found = F.when(F.col("_hit").isNotNull(), config.LABEL_HIT).otherwise(config.LABEL_NO_HIT)
+    label = F.when(F.col("_file").isNull(), config.LABEL_MISSING).otherwise(found)
     return joined.withColumn("label", label).select(*facts.columns, "label")
 
 
@@ -155,25 +158,25 @@ def listed_distance(labelled: DataFrame, date_rows: DataFrame, store_prefix: str
     date or a date file have no row.  The search runs on the distinct dates of each
     district, at most one per calendar day, so districts with many facts cost no more.
     """
-    is_real = whole_date("iso_date").isNotNull()
-    # kept before they are filtered, as the optimizer would put the date parser into every filter;
-    # as Parquet, since all facts are kept and the distinct dates need two of their columns only
-    facts = keep_table(labelled.filter(F.col("label") != config.LABEL_MISSING)
-                       .withColumn("_path", coded_path(store_prefix, "state_code", "district_code")), "dated-facts")
-    asked = materialize(facts.select("_path", "iso_date").distinct()).filter(is_real)
-    listed = materialize(listed_dates(date_rows)).withColumnRenamed("path", "_path").filter(is_real)
-    days = (asked.withColumn("listed", F.lit(None).cast("string"))
-            .union(listed.select("_path", "iso_date", F.col("iso_date").alias("listed")))
-            .groupBy("_path", "iso_date").agg(F.max("listed").alias("listed")))
+    key = ["state_code", "district_code", "iso_date"]
+    # of the given label only ``missing`` is read, so Spark leaves out the join that tells 1 from 0;
+    # kept as Parquet, since all facts are kept and the distinct dates need three of their columns only
+    facts = keep_table(labelled.filter(F.col("label") != config.LABEL_MISSING).drop("label"), "dated-facts")
+    asked = facts.select(*key).distinct().withColumn("asked", F.lit(True))
+    listed = coded_dates(date_rows, store_prefix).withColumn("listed", F.lit(True))
+    # one row per district and day in either table, so its parts fit in memory and nothing needs sorting
+    days = asked.join(listed.hint("shuffle_hash"), key, "full")
+    # made null, not filtered, as the optimizer would put a filter's date parser into the scan of all facts
+    days = days.withColumn("iso_date", F.when(whole_date("iso_date").isNotNull(), F.col("iso_date")))
     # both look back, one from each end: a frame that looks ahead is computed anew for every row
-    latest = lambda order: F.last("listed", ignorenulls=True).over(
-        Window.partitionBy("_path").orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
-    near = days.select("_path", "iso_date", latest(F.asc("iso_date")).alias("previous_date"),
-                       latest(F.desc("iso_date")).alias("next_date"))
+    latest = lambda order: F.last(F.when(F.col("listed"), F.col("iso_date")), ignorenulls=True).over(
+        Window.partitionBy("state_code", "district_code").orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    near = days.select(*key, "asked", latest(F.asc("iso_date")).alias("previous_date"),
+                       latest(F.desc("iso_date")).alias("next_date")).filter("asked").drop("asked")
     away = lambda a, b: F.datediff(F.to_date(a), F.to_date(b))
-    # one row per district and day, so its parts fit in memory and the facts need no sorting
-    return (facts.join(near.hint("shuffle_hash"), ["_path", "iso_date"])
+    return (facts.join(near.hint("shuffle_hash"), key)
             .withColumn("days_away", F.least(away("iso_date", "previous_date"), away("next_date", "iso_date")))
+            .withColumn("label", F.when(F.col("days_away") == 0, config.LABEL_HIT).otherwise(config.LABEL_NO_HIT))
             .select(*labelled.columns, "previous_date", "next_date", "days_away"))
 
 

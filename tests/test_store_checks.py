@@ -58,6 +58,30 @@ def test_listed_distance_keeps_facts_by_column_and_unsorted(spark):
     assert "FileScan parquet" in plan and "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_listed_distance_reads_of_the_label_only_whether_a_file_is_missing(spark, monkeypatch):
+    """All facts are kept, so labelling them must not move them to the listed dates first."""
+    from dateledger.operators import labeling as L
+
+    facts = spark.createDataFrame(
+        [(1, "01", "02", "2000-05-04"), (1, "01", "02", "2000-05-04"), (2, "01", "02", "2000-05-01"), (3, "01", "02", None),
+         (4, "01", "02", "2000-02-31"), (5, "01", "03", "2000-05-04"), (6, "01", "04", "2000-05-04"), (7, None, "02", "2000-05-04"),
+         (8, "01", "02", "1999-01-01"), (9, "01", "05", "2000-05-04")],
+        "row_id int, state_code string, district_code string, iso_date string")
+    inventory = spark.createDataFrame([(f"muhurat_dates/01/0{d}.csv",) for d in (2, 3, 5)], "path string")
+    dates = spark.createDataFrame(
+        [(f"muhurat_dates/01/0{d}.csv", 2000, month, day)
+         for d, month, day in ((2, "May", 1), (2, "May", 1), (2, "June", 1), (2, "February", 31), (4, "May", 4), (5, "February", 30))],
+        "path string, year int, month string, day int")
+    kept = []
+    monkeypatch.setattr(L, "keep_table", lambda df, name, keep=L.keep_table: kept.append(df) or keep(df, name))
+    near = L.listed_distance(L.label_keyed(facts, inventory, dates), dates)
+    assert near.columns == [*facts.columns, "label", "previous_date", "next_date", "days_away"]
+    assert sorted(tuple(r)[:1] + tuple(r)[4:] for r in near.collect()) == [
+        (1, "0", "2000-05-01", "2000-06-01", 3), (1, "0", "2000-05-01", "2000-06-01", 3), (2, "1", "2000-05-01", "2000-05-01", 0),
+        (5, "0", None, None, None), (8, "0", None, "2000-05-01", 486), (9, "0", None, None, None)]
+    assert kept[0]._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
 def test_listed_date_distance(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     listed = {}
