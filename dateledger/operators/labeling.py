label_by_nearest: look up each fact once, in its own file or its stand-in's

Symptom: For 90 MB of input with 8,000,000 facts the job shuffled 917 MB.
Evidence: All facts were shuffled twice, first to the dates of their own file (444 MB) and then to those of a stand-in (357 MB), though only one of the two lookups decides a label. The listed dates were also shuffled twice.
Fix: The file that decides is chosen first, so one join with the listed dates labels every fact. The stand-ins are kept as a table of their own, so that Spark knows their size and picks the join by it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1850 -> 1440 s, shuffle 9.65 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 42 -> 47 s, peak JVM execution memory of a task 339 -> 369 MB; at 6 GB of input CPU 8763 -> 6511 s, shuffle 56.70 -> 18.46 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 4.01 GB, longest task 49 -> 42 s, peak JVM execution memory of a task 706 -> 471 MB; with hot keys, at 1 GB of input CPU 1721 -> 1368 s, shuffle 9.83 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 43 -> 42 s, peak JVM execution memory of a task 308 -> 336 MB.

@@ -180,22 +180,29 @@ def listed_distance(labelled: DataFrame, date_rows: DataFrame, store_prefix: str
             .select(*labelled.columns, "previous_date", "next_date", "days_away"))
 
 
-def label_by_standin(labelled: DataFrame, nearest: DataFrame, date_rows: DataFrame) -> DataFrame:
+def label_by_standin(labelled: DataFrame, nearest: DataFrame, date_rows: DataFrame,
+                     store_prefix: str = config.STORE_PREFIX) -> DataFrame:
     """Label ``missing`` rows by the dates of the nearest dated district.
 
     ``nearest`` comes from :func:`~dateledger.operators.nearest.nearest_dated`.  Of
     several places with one code pair the closest to its stand-in counts.  Adds
     ``standin_path`` and ``distance_km``, null where the own file decides or none is near.
+    Each row is looked up once, in its own file or in its stand-in's.
     """
-    standins = (nearest.filter(F.col("nearest_path").isNotNull()).groupBy("state_code", "district_code")
-                .agg(F.min(F.struct("distance_km", "gid", "nearest_path")).alias("_near")))
-    missing = F.col("label") == config.LABEL_MISSING
-    rows = labelled.join(standins, ["state_code", "district_code"], "left").withColumns({
-        "standin_path": F.when(missing, F.col("_near.nearest_path")),
+    # kept as Parquet, as Spark then knows its size and shuffles no facts for it while it is small
+    standins = keep_table(
+        nearest.filter(F.col("nearest_path").isNotNull()).groupBy("state_code", "district_code")
+        .agg(F.min(F.struct("distance_km", "gid", "nearest_path")).alias("_near")), "standins")
+    # of the given label only ``missing`` is read, so Spark leaves out the join that tells 1 from 0
+    missing = F.col("_missing")
+    rows = labelled.withColumn("_missing", F.col("label") == config.LABEL_MISSING).drop("label")
+    rows = rows.join(standins, ["state_code", "district_code"], "left").withColumns({
+        "_path": F.when(missing, F.col("_near.nearest_path")).otherwise(coded_path(store_prefix, "state_code", "district_code")),
         "distance_km": F.when(missing, F.col("_near.distance_km"))}).drop("_near")
-    by_standin = F.when(F.col("_hit").isNotNull(), config.LABEL_HIT).otherwise(config.LABEL_NO_HIT)
-    return (with_hits(rows, listed_dates(date_rows).withColumnRenamed("path", "standin_path"), ["standin_path"])
-            .withColumn("label", F.when(F.col("standin_path").isNotNull(), by_standin).otherwise(F.col("label")))
+    found = F.when(F.col("_hit").isNotNull(), config.LABEL_HIT).otherwise(config.LABEL_NO_HIT)
+    return (with_hits(rows, listed_dates(date_rows).withColumnRenamed("path", "_path"), ["_path"])
+            .withColumns({"label": F.when(F.col("_path").isNull(), config.LABEL_MISSING).otherwise(found),
+                          "standin_path": F.when(missing, F.col("_path"))})
             .select(*labelled.columns, "standin_path", "distance_km"))
 
 

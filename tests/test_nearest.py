@@ -68,6 +68,31 @@ def test_missing_rows_take_the_dates_of_the_standin(spark):
         (5, "0", "s/02/01.csv", 3.0)]
 
 
+def test_each_fact_is_looked_up_once(spark):
+    """In its own file or in its stand-in's: facts without a code, a date, a file or a stand-in and repeated facts included."""
+    keyed = spark.createDataFrame(
+        [(1, "01", "01", "1990-05-05"), (1, "01", "01", "1990-05-05"), (2, "01", "01", None), (3, "01", "02", "1990-05-05"),
+         (4, "01", "02", "1991-05-05"), (5, None, "01", "1990-05-05"), (6, "01", "03", None), (7, "01", "02", None),
+         (8, "01", "04", "1990-05-05")],
+        "row_id long, state_code string, district_code string, iso_date string")
+    near = spark.createDataFrame(
+        [("a", "01", "01", "m", "muhurat_dates/02/01.csv", 3.0), ("b", "01", "02", "m", "muhurat_dates/02/01.csv", 1.0),
+         ("c", "01", "03", None, None, None), ("d", None, "01", "m", "muhurat_dates/02/01.csv", 1.0)],
+        "gid string, state_code string, district_code string, nearest_gid string, nearest_path string, distance_km double")
+    dates = spark.createDataFrame([("muhurat_dates/02/01.csv", 1990, "May", 5), ("muhurat_dates/01/02.csv", 1991, "May", 5),
+                                   ("muhurat_dates/01/04.csv", 1990, "May", 5)], "path string, year int, month string, day int")
+    inventory = spark.createDataFrame([("muhurat_dates/01/02.csv",), ("muhurat_dates/02/01.csv",)], "path string")
+    got = labeling.label_by_standin(labeling.label_keyed(keyed, inventory, dates), near, dates)
+    assert got.columns == [*keyed.columns, "label", "standin_path", "distance_km"]
+    assert rows(got.drop("label", "standin_path", "distance_km")) == rows(keyed)
+    standin = ("muhurat_dates/02/01.csv", 3.0)
+    assert rows(got, "row_id", "label", "standin_path", "distance_km") == [
+        (1, "1", *standin), (1, "1", *standin), (2, "0", *standin), (3, "0", None, None), (4, "1", None, None),
+        (5, "missing", None, None), (6, "missing", None, None), (7, "0", None, None), (8, "missing", None, None)]
+    # the file listing, the stand-ins and the dates
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 3
+
+
 def test_columns_are_found_by_name(spark):
     find = lambda *names: labeling.fact_columns(spark.createDataFrame([], ", ".join(f"`{n}` string" for n in names)))
     assert find("State_CD", "DISTRICT_no", "FactYear", "FactMonth", "DAY", "old_district") == {
